@@ -8,6 +8,8 @@ offset order, the form a file-stream source consumes batch by batch.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,8 @@ ENVELOPE = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("ts", T.TimestampType()),
 ])
+NUTRITION_FEED_SCHEMA = ENVELOPE
+RESULT_FEED_SCHEMA = ENVELOPE
 
 DRINK_FEED_SCHEMA = T.StructType(ENVELOPE.fields + [T.StructField("producer", T.StringType())])
 
@@ -62,6 +66,22 @@ def read_result_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RESULT_FEED)
 
 
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``<folder>/<name>.parquet`` as a stream: existing files first, new files as they land.
+
+    A table stored as one file is picked out of its folder with a file-name
+    filter; a table stored as a folder of files is streamed directly.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
+
+
 def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType = DRINK_FEED_SCHEMA,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of feed Parquet files as a stream (earliest first, then new files)."""
