@@ -9,7 +9,7 @@ non-JSON text all land there, and so does an empty string as a null struct).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,18 +76,25 @@ def as_json_string(text: Column) -> Column:
     return text
 
 
-def decode_drink_columns(value: Column | str = "value") -> list[Column]:
-    """Typed drink columns plus ``is_object``, from one parse of the payload."""
-    p = parse_payload(value, DRINK_FIELDS)
-    return [is_object(p).alias("is_object"),
-            as_json_string(p["product_name"]).alias("product_name"),
-            as_json_string(p["size"]).alias("size")] + [
-        as_int(p[f]).alias(f) for f in DRINK_INT_FIELDS]
+def parsed_once(df: DataFrame, value: str, fields: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the parsed payload as struct column ``_p``.
 
+    The struct comes out of a one-element generator, so it is computed once
+    per row: filters on decoded fields cannot be pushed below it and re-parse
+    the JSON, as they would if the parse were inlined into each predicate.
+    """
+    parsed = F.struct(parse_payload(F.col(value), fields).alias("_p"))
+    return df.select(*keep, F.inline(F.array(parsed)))
 
-def decode_nutrition_columns(value: Column | str = "value") -> list[Column]:
-    """Typed nutrition columns plus ``is_object``, from one parse of the payload."""
-    p = parse_payload(value, NUTRITION_FIELDS)
+
+def drink_columns(p: Column) -> list[Column]:
+    """Typed drink columns plus ``is_object`` from a parsed payload struct."""
+    return [is_object(p).alias("is_object"), as_json_string(p["product_name"]).alias("product_name"),
+            as_json_string(p["size"]).alias("size")] + [as_int(p[f]).alias(f) for f in DRINK_INT_FIELDS]
+
+
+def nutrition_columns(p: Column) -> list[Column]:
+    """Typed nutrition columns plus ``is_object`` from a parsed payload struct."""
     cols = [is_object(p).alias("is_object"), as_json_string(p["product_name"]).alias("product_name")]
     for f in NUTRITION_FIELDS[1:]:
         cols.append((as_int(p[f]) if f in NUTRITION_INT_FIELDS else as_double(p[f])).alias(f))

@@ -10,20 +10,33 @@ from roastery.functions import decode as D
 ENVELOPE_COLS = ["partition", "offset", "ts", "key"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan has fewer splits than
+    cores, so CPU-heavy JSON parsing of a small input is not single-threaded.
+    Large inputs (more splits than cores) and streams are left as they are."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def decode_drinks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every feed row with its typed drink columns and an ``is_object`` flag.
 
     Rows are not filtered here, so callers choose whether undecodable rows are
     dropped (tolerant use) or kept (counting every message, quarantining).
+    The payload is parsed once per row.
     """
     keep = keep if keep is not None else feed.columns
-    return feed.select(*keep, *D.decode_drink_columns("value"))
+    parsed = D.parsed_once(spread(feed), "value", D.DRINK_FIELDS, keep)
+    return parsed.select(*keep, *D.drink_columns(F.col("_p")))
 
 
 def decode_nutrition(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every nutrition feed row with its typed nutrition columns and ``is_object``."""
     keep = keep if keep is not None else feed.columns
-    return feed.select(*keep, *D.decode_nutrition_columns("value"))
+    parsed = D.parsed_once(spread(feed), "value", D.NUTRITION_FIELDS, keep)
+    return parsed.select(*keep, *D.nutrition_columns(F.col("_p")))
 
 
 def drink_decode(feed: DataFrame) -> DataFrame:
@@ -45,11 +58,13 @@ def drink_reject_reasons(feed: DataFrame) -> DataFrame:
     A record fails when its value is null, not a JSON object, or when milk or
     calories does not decode to a 32-bit integer.
     """
-    p = D.parse_payload(F.col("value"), ["milk", "calories"])
+    keep = ["partition", "offset", "ts", "key", "value"]
+    p = F.col("_p")
     ok_obj = D.is_object(p)
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
                .when(~ok_obj, F.lit("value is not a JSON object"))
                .when(D.as_int(p["milk"]).isNull(), F.lit("milk is missing or not a 32-bit number"))
                .when(D.as_int(p["calories"]).isNull(), F.lit("calories is missing or not a 32-bit number")))
-    return (feed.select("partition", "offset", "ts", "key", "value", reason.alias("reason"))
+    parsed = D.parsed_once(spread(feed), "value", ["milk", "calories"], keep)
+    return (parsed.select(*keep, reason.alias("reason"))
                 .where(F.col("reason").isNotNull()))

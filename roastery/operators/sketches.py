@@ -41,12 +41,13 @@ def approx_top_products(feed: DataFrame, k: int = 20, min_share: float = 0.01) -
 
     Counts are exact: a distributed aggregate with map-side combining, so a
     hot key costs one partial row per task. Top-k is a per-task take-ordered
-    merged on the driver (k rows), never a global sort.
+    merged on the driver (k rows), never a global sort; the total is a
+    scalar subquery.
     """
     d = feed.where(F.col("key").isNotNull())
     counts = d.groupBy("key").agg(F.count(F.lit(1)).alias("estimated_count"))
-    total = d.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    top = counts.orderBy(F.col("estimated_count").desc(), F.col("key")).limit(k).withColumn("_one", F.lit(1))
-    top = top.join(F.broadcast(total), "_one").where(F.col("estimated_count") >= F.col("_total") * min_share)
+    total = d.agg(F.count(F.lit(1))).scalar()
+    top = counts.orderBy(F.col("estimated_count").desc(), F.col("key")).limit(k) \
+        .where(F.col("estimated_count") >= total * min_share)
     w = Window.orderBy(F.col("estimated_count").desc(), F.col("key"))
     return top.select("key", "estimated_count", F.row_number().over(w).cast("int").alias("rank"))
