@@ -34,6 +34,9 @@ def running(df: DataFrame, group_cols: list[str], block: Column, order_cols: lis
     d = df.withColumn(blk, block)
     for name, (_, value) in specs.items():
         d = d.withColumn(f"_v_{name}", value)
+    # One exchange on (group, block) serves both the window and the block
+    # totals, so the input is computed once and the exchange is reused.
+    d = d.repartition(*group_cols, blk)
 
     within = Window.partitionBy(*group_cols, blk)
     if range_order is not None:

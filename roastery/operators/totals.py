@@ -53,12 +53,12 @@ def running_totals_changelog(feed: DataFrame, threshold: int = HIGH_CALORIE_DRIN
     high-calorie record on ``high_calorie_count``, a no-milk record on
     ``no_milk_calories_sum``; a record can emit both.
     """
+    width = block_ms or time_block_ms(feed)
     d = decode_drinks(feed, ["partition", "offset", "ts"])
     is_high = F.coalesce(F.col("calories") > threshold, F.lit(False))
     is_nm = F.coalesce((F.col("milk") == NO_MILK_CODE) & F.col("calories").isNotNull(), F.lit(False))
     d = d.where(is_high | is_nm).select("partition", "offset", "ts",
                                         is_high.alias("_hi"), is_nm.alias("_nm"), "calories")
-    width = block_ms or time_block_ms(d)
     scanned = running(
         d, [], F.floor(epoch_ms("ts") / width), [F.col("ts"), F.col("partition"), F.col("offset")],
         {"_hi_run": ("sum", F.col("_hi").cast("bigint")),

@@ -43,17 +43,17 @@ def parse_menu_lines(lines: DataFrame) -> DataFrame:
     d = lines.where(F.col("line_no") != 1).withColumn("_clean", clean_line(F.col("line")))
     well_formed = F.col("_clean").rlike(_LINE)
     raw = F.regexp_extract_all(F.col("_clean"), F.lit(rf"(?:^|,)({_FIELD})"), 1)
-    d = d.withColumn("_fields", F.when(well_formed, raw))
+    unquoted = F.transform(raw, lambda r: F.when(
+        r.startswith('"'), F.regexp_replace(F.regexp_replace(r, r'^"|"$', ""), '""', '"')).otherwise(r))
+    # The field array is produced once per line by a one-element generator,
+    # so the per-field expressions below read a column instead of re-parsing.
+    d = d.select("file_name", "line_no", "line", "_clean", F.inline(F.array(F.struct(
+        F.when(well_formed, unquoted).alias("_fields")))))
     d = d.withColumn("_n", F.size("_fields"))
-    fields = {}
-    for i, name in enumerate(MENU_COLUMNS):
-        r = F.col("_fields")[i]
-        unquoted = F.regexp_replace(F.regexp_replace(r, r'^"|"$', ""), '""', '"')
-        fields[name] = F.when(r.startswith('"'), unquoted).otherwise(r)
     typed = {}
     checks = []
-    for name in MENU_COLUMNS:
-        v = fields[name]
+    for i, name in enumerate(MENU_COLUMNS):
+        v = F.get(F.col("_fields"), i)
         if name in INT_COLUMNS:
             t = F.when(v.rlike(_INT), v.try_cast("int"))
             checks.append((t.isNull(), f"{name} is not a 32-bit integer"))
@@ -64,7 +64,7 @@ def parse_menu_lines(lines: DataFrame) -> DataFrame:
             t = v
         typed[name] = t
     reason = F.when(F.trim(F.col("_clean")) == "", F.lit("blank line")) \
-        .when(~well_formed, F.lit("malformed CSV quoting")) \
+        .when(F.col("_fields").isNull(), F.lit("malformed CSV quoting")) \
         .when(F.col("_n") != len(MENU_COLUMNS),
               F.format_string("expected %d fields, found %d", F.lit(len(MENU_COLUMNS)), F.col("_n")))
     for cond, msg in checks:
