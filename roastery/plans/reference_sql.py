@@ -91,7 +91,10 @@ FROM d WHERE is_object""",
 SELECT "partition", "offset", ts, key, product_name, calories, total_fat_g, saturated_fat_g, trans_fat_g,
        cholesterol_mg, sodium_mg, total_carbs_g, fiber_g, sugar_g, caffeine_mg FROM d WHERE is_object""",
     "drink_decode_strict": f"""WITH d AS ({DECODED_DRINKS})
-SELECT "partition", "offset", ts, key, value, 'rejected' AS reason FROM d
+SELECT "partition", "offset", ts, key, value,
+       CASE WHEN value IS NULL THEN 'null value' WHEN NOT is_object THEN 'value is not a JSON object'
+            WHEN milk IS NULL THEN 'milk is missing or not a 32-bit number'
+            ELSE 'calories is missing or not a 32-bit number' END AS reason FROM d
 WHERE value IS NULL OR NOT is_object OR milk IS NULL OR calories IS NULL""",
     "high_calorie_filter": f"""WITH d AS ({DECODED_DRINKS})
 SELECT "partition", "offset", ts, key, milk, calories FROM d WHERE calories > 200""",

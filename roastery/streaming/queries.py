@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roastery.functions.timecols import epoch_ms
+from roastery.functions.timecols import epoch_ms, floor_to
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.routing import HIGH_CALORIE_DRINK, NO_MILK_CODE, high_calorie_routing, milk_type
 from roastery.operators.routing import nutrition_split
@@ -139,7 +139,7 @@ def staging_queries(stream: DataFrame, checkpoint: str, table_path: str, quarant
     exactly-once through its own checkpoint."""
     d = decode_drinks(stream, ["partition", "offset", "ts", "key", "producer", "value"])
     good = d.where("is_object").select(
-        F.date_trunc("hour", F.col("ts")).alias("hour"), "partition", "offset", "ts", "key", "producer",
+        F.timestamp_millis(floor_to(epoch_ms("ts"), 3_600_000)).alias("hour"), "partition", "offset", "ts", "key", "producer",
         "product_name", "size", "milk", "whip", "serv_size_m_l", "calories")
     bad = d.where("NOT is_object").select("partition", "offset", "ts", "key", "producer", "value")
     return [_start(good, f"{checkpoint}/staged", table_path, partition_by=["hour"], trigger=trigger),

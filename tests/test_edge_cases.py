@@ -1,4 +1,7 @@
-"""Hand-built inputs for boundary behaviour of the operators."""
+"""Hand-built inputs for boundary behaviour of the operators.
+
+All rows here (product names, payloads, times) are made up for the tests.
+"""
 
 import datetime as dt
 

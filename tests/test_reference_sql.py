@@ -11,8 +11,7 @@ QUERY_FUNCTIONS = {name: getattr(batch, name, None) or getattr(jobs, name) for n
                    if name != "menu_table_reload"}
 QUERY_FUNCTIONS["menu_table_reload"] = batch.menu_reload_rows
 
-# Free-text columns whose wording is open.
-IGNORED_COLUMNS = {"reason"}
+IGNORED_COLUMNS: set[str] = set()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

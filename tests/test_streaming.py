@@ -42,6 +42,6 @@ def test_join_stream_equals_batch(spark, data_dir, scratch):
 def test_staging_partitions_by_hour(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     staged = stream_jobs.drink_feed_stage(spark, folder, scratch)
-    assert staged.where(F.col("hour") != F.date_trunc("hour", "ts")).count() == 0
+    assert staged.where(F.unix_millis("hour") != F.unix_millis("ts") - F.unix_millis("ts") % 3600000).count() == 0
     quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
     assert staged.count() + quarantined == feeds.read_drink_feed(spark, folder).count()
