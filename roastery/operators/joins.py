@@ -21,19 +21,27 @@ JOIN_INTERVAL_MS = 300_000
 
 
 def calorie_pairs(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS) -> DataFrame:
-    """Every (high, low) pair within the interval, with both sides' columns."""
+    """Every (high, low) pair within the interval, with both sides' columns.
+
+    Readings are decoded once and tagged with their join buckets (three for a
+    high reading, one for a low one), then shuffled once on (key, bucket);
+    both join sides read that one exchange.
+    """
     s = nutrition_split(feed).where(F.col("key").isNotNull()).withColumn("ms", epoch_ms("ts"))
-    bucket = F.floor(F.col("ms") / interval_ms)
-    high = s.where("high").select(
+    b = F.floor(F.col("ms") / interval_ms)
+    tagged = s.select("partition", "offset", "key", "ts", "ms", "product_name", "calories", "high",
+                      F.explode(F.when(F.col("high"), F.array(b - 1, b, b + 1)).otherwise(F.array(b)))
+                      .alias("bucket")).repartition("key", "bucket")
+    high = tagged.where("high").select(
         F.col("partition").alias("high_partition"), F.col("offset").alias("high_offset"),
         F.col("key").alias("h_key"), F.col("ts").alias("high_ts"), F.col("ms").alias("h_ms"),
         F.col("product_name").alias("high_calorie_product"), F.col("calories").alias("high_calorie_value"),
-        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("h_bucket"))
-    low = s.where(~F.col("high")).select(
+        F.col("bucket").alias("h_bucket"))
+    low = tagged.where(~F.col("high")).select(
         F.col("partition").alias("low_partition"), F.col("offset").alias("low_offset"),
         F.col("key").alias("l_key"), F.col("ts").alias("low_ts"), F.col("ms").alias("l_ms"),
         F.col("product_name").alias("low_calorie_product"), F.col("calories").alias("low_calorie_value"),
-        bucket.alias("l_bucket"))
+        F.col("bucket").alias("l_bucket"))
     cond = ((F.col("h_key") == F.col("l_key")) & (F.col("h_bucket") == F.col("l_bucket"))
             & (F.abs(F.col("h_ms") - F.col("l_ms")) <= interval_ms))
     return high.join(low, cond, "inner").select(
