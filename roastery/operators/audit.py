@@ -100,3 +100,22 @@ def resume_from_offsets(feed: DataFrame, group_offsets: DataFrame, group: str =
     j = feed.join(r, "partition", "left")
     return j.where(F.col("offset") >= F.coalesce(F.col("resume_offset"), F.lit(0))) \
         .select(*feed.columns)
+
+
+def commit_regressions(group_offsets: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
+    """Commits that move a group's position backwards (a rebalance or reset),
+    with the previous position and how many records will be read again.
+
+    Commits are ordered by (commit_ts, committed_offset) per group, topic and
+    partition. The previous commit is the running max of that ordering key
+    over earlier commits, computed with the block scan, so a long commit log
+    is not ordered in one task.
+    """
+    g = group_offsets.select("group_id", "topic", "partition", "commit_ts", "committed_offset")
+    order = F.struct("commit_ts", "committed_offset")
+    prev = running(g, ["group_id", "topic", "partition"], F.floor(F.unix_millis("commit_ts") / block_ms),
+                   [F.col("commit_ts"), F.col("committed_offset")], {"_prev": ("max", order)}, inclusive=False)
+    back = prev.where(F.col("committed_offset") < F.col("_prev.committed_offset"))
+    return back.select("group_id", "topic", "partition", "commit_ts", "committed_offset",
+                       F.col("_prev.committed_offset").alias("previous_offset"),
+                       (F.col("_prev.committed_offset") - F.col("committed_offset")).alias("reread_records"))

@@ -67,3 +67,32 @@ def join_pairs_by_product(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pair_count"),
         F.count_distinct("high_partition", "high_offset").alias("high_matched"),
         F.count_distinct("low_partition", "low_offset").alias("low_matched"))
+
+
+def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS) -> DataFrame:
+    """Per key: high and low readings, and how many find no partner within the interval.
+
+    Readings are decoded once and tagged with the three buckets where a
+    partner can sit; one exchange on (key, bucket) feeds a left-semi join that
+    stops at the first partner, so a hot product never materialises its pairs.
+    """
+    s = nutrition_split(feed).where(F.col("key").isNotNull()).withColumn("ms", epoch_ms("ts"))
+    b = F.floor(F.col("ms") / interval_ms)
+    tagged = s.select("partition", "offset", "key", "ms", "high", b.alias("bucket"),
+                      F.explode(F.array(b - 1, b, b + 1)).alias("jb")).repartition("key", "jb")
+    own = tagged.where(F.col("jb") == F.col("bucket"))
+    target = own.select(F.col("key").alias("o_key"), F.col("jb").alias("o_jb"), F.col("ms").alias("o_ms"),
+                        F.col("high").alias("o_high"))
+    cond = ((F.col("key") == F.col("o_key")) & (F.col("jb") == F.col("o_jb"))
+            & (F.col("high") != F.col("o_high")) & (F.abs(F.col("ms") - F.col("o_ms")) <= interval_ms))
+    matched = tagged.join(target, cond, "left_semi").select("key", "high", "partition", "offset").distinct()
+    readings = own.groupBy("key").agg(F.count(F.when(F.col("high"), 1)).alias("high_readings"),
+                                      F.count(F.when(~F.col("high"), 1)).alias("low_readings"))
+    found = matched.groupBy("key").agg(F.count(F.when(F.col("high"), 1)).alias("_hm"),
+                                       F.count(F.when(~F.col("high"), 1)).alias("_lm"))
+    out = readings.join(found, "key", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("key", "high_readings",
+                      (F.col("high_readings") - F.coalesce(F.col("_hm"), zero)).alias("high_unmatched"),
+                      "low_readings",
+                      (F.col("low_readings") - F.coalesce(F.col("_lm"), zero)).alias("low_unmatched"))

@@ -80,3 +80,15 @@ def lateness_profile(feed: DataFrame, threshold_ms: int = 5_000) -> DataFrame:
         F.count("lateness").alias("late_records"),
         F.max("lateness").alias("max_lateness_ms"),
         F.count(F.when(F.col("lateness") > threshold_ms, 1)).alias("late_over_5s"))
+
+
+def late_records_by_producer(feed: DataFrame, size_ms: int = TUMBLE_MS) -> DataFrame:
+    """Per producer and tumbling window of event time: records, records behind
+    their partition's stream time, and the worst lateness in ms."""
+    d = with_stream_time(feed.select("producer", "partition", "offset", "ts"))
+    lateness = F.when(F.col("ms") < F.col("stream_ms"), F.col("stream_ms") - F.col("ms"))
+    agg = d.groupBy("producer", tumbling_start(F.col("ms"), size_ms).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("message_count"), F.count(lateness).alias("late_count"),
+        F.max(lateness).alias("max_lateness_ms"))
+    return agg.select("producer", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
+                      "message_count", "late_count", "max_lateness_ms")

@@ -51,3 +51,21 @@ def approx_top_products(feed: DataFrame, k: int = 20, min_share: float = 0.01) -
         .where(F.col("estimated_count") >= total * min_share)
     w = Window.orderBy(F.col("estimated_count").desc(), F.col("key"))
     return top.select("key", "estimated_count", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def hot_key_window_share(feed: DataFrame, size_ms: int = 30_000) -> DataFrame:
+    """Per tumbling window, the busiest product key and its share of the
+    window's non-null-key records, to watch skew over time.
+
+    Exact: counts per (window, key) are a distributed aggregate with map-side
+    combining; the busiest key per window is a max over (count, key) structs,
+    ties going to the larger key text.
+    """
+    d = feed.where(F.col("key").isNotNull()).select(
+        tumbling_start(epoch_ms("ts"), size_ms).alias("window_start"), "key")
+    per_key = d.groupBy("window_start", "key").agg(F.count(F.lit(1)).alias("n"))
+    agg = per_key.groupBy("window_start").agg(F.sum("n").alias("message_count"),
+                                              F.max(F.struct("n", "key")).alias("_top"))
+    return agg.select("window_start", (F.col("window_start") + size_ms).alias("window_end"), "message_count",
+                      F.col("_top.key").alias("top_key"), F.col("_top.n").alias("top_count"),
+                      (F.col("_top.n") / F.col("message_count")).alias("top_share"))

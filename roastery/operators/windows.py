@@ -161,3 +161,25 @@ def product_calorie_summary(feed: DataFrame, threshold: int = 200) -> DataFrame:
         F.min("calories").alias("min_calories"), F.max("calories").alias("max_calories"),
         F.avg(F.col("calories").cast("double")).alias("avg_calories"),
         F.count(F.when(F.col("calories") > threshold, 1)).alias("high_count"))
+
+
+def session_gap_profile(feed: DataFrame, gap_ms: int = SESSION_GAP_MS, block_ms: int = 600_000,
+                        accuracy: int = 10_000) -> DataFrame:
+    """Per milk type, the gaps between consecutive records in event-time order:
+    how many, how many exceed the session gap (session breaks), the largest,
+    and approximate median and 90th percentile. Helps choose the inactivity gap.
+
+    The previous record's time is an exclusive running max over time blocks,
+    so a milk type holding most records is still scanned in parallel blocks.
+    """
+    d = decode_drinks(feed, ["ts"]).where(F.col("milk").isNotNull() & F.col("calories").isNotNull())
+    rows = d.select(milk_type(F.col("milk")).alias("milk_type"), epoch_ms("ts").alias("ms"))
+    prev = running(rows, ["milk_type"], F.floor(F.col("ms") / block_ms), [F.col("ms")],
+                   {"prev_ms": ("max", F.col("ms"))}, inclusive=False)
+    gaps = prev.where(F.col("prev_ms").isNotNull()).select("milk_type", (F.col("ms") - F.col("prev_ms")).alias("gap"))
+    return gaps.groupBy("milk_type").agg(
+        F.count(F.lit(1)).alias("gap_count"),
+        F.count(F.when(F.col("gap") > gap_ms, 1)).alias("session_breaks"),
+        F.max("gap").alias("max_gap_ms"),
+        F.percentile_approx("gap", 0.5, accuracy).alias("median_gap_ms"),
+        F.percentile_approx("gap", 0.9, accuracy).alias("p90_gap_ms"))

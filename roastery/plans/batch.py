@@ -308,3 +308,30 @@ def menu_split_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def menu_reload_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Product rows with ids restarted at 1 (not yet written)."""
     return product_table.reload_rows(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS))
+
+
+# Further reports over the same feeds.
+
+def nutrition_join_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: high and low readings with no partner within five minutes."""
+    return joins.unmatched_readings(_nutrition(spark, folder))
+
+
+def late_records_by_producer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer and 30-second window: records arriving behind stream time."""
+    return lateness.late_records_by_producer(_drinks(spark, folder))
+
+
+def session_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per milk type: the distribution of gaps between consecutive drink records."""
+    return windows.session_gap_profile(_drinks(spark, folder))
+
+
+def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer-group commits that move backwards, with the records read again."""
+    return audit.commit_regressions(feeds.read_table(spark, folder, feeds.GROUP_OFFSETS))
+
+
+def hot_key_window_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 30-second window: the busiest product key and its share of records."""
+    return sketches.hot_key_window_share(_drinks(spark, folder))

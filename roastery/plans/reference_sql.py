@@ -242,4 +242,31 @@ FROM result_feed WHERE topic IN ('high_calorie_count', 'no_milk_calories_sum') G
     "menu_table_reload": """SELECT row_number() OVER (ORDER BY id) AS id, product_name, size, milk, whip, serv_size_m_l,
        calories, total_fat_g, saturated_fat_g, trans_fat_g, cholesterol_mg, sodium_mg, total_carbs_g, fiber_g,
        sugar_g, caffeine_mg FROM menu_products""",
+    "nutrition_join_unmatched": f"""WITH n AS ({DECODED_NUTRITION}),
+r AS (SELECT * FROM n WHERE calories IS NOT NULL AND key IS NOT NULL),
+f AS (SELECT r.key, r.calories >= 200 AS high,
+             EXISTS (SELECT 1 FROM r o WHERE o.key = r.key AND (o.calories >= 200) <> (r.calories >= 200)
+                     AND abs(o.ms - r.ms) <= 300000) AS matched FROM r)
+SELECT key, count(*) FILTER (WHERE high) AS high_readings,
+       count(*) FILTER (WHERE high AND NOT matched) AS high_unmatched,
+       count(*) FILTER (WHERE NOT high) AS low_readings,
+       count(*) FILTER (WHERE NOT high AND NOT matched) AS low_unmatched
+FROM f GROUP BY key""",
+    "late_records_by_producer": f"""WITH d AS (SELECT *, epoch_ms(ts) AS ms FROM drink_feed), s AS ({STREAM_TIME})
+SELECT producer, ms // 30000 * 30000 AS window_start, ms // 30000 * 30000 + 30000 AS window_end,
+       count(*) AS message_count, count(*) FILTER (WHERE ms < stream_ms) AS late_count,
+       max(stream_ms - ms) FILTER (WHERE ms < stream_ms) AS max_lateness_ms
+FROM s GROUP BY 1, 2, 3""",
+    "commit_regressions": """WITH o AS (SELECT group_id, topic, "partition", commit_ts, committed_offset,
+         lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY commit_ts, committed_offset) AS previous_offset
+       FROM group_offsets)
+SELECT group_id, topic, "partition", commit_ts, committed_offset, previous_offset,
+       previous_offset - committed_offset AS reread_records
+FROM o WHERE committed_offset < previous_offset""",
+    "hot_key_window_share": """WITH c AS (SELECT epoch_ms(ts) // 30000 * 30000 AS window_start, key, count(*) AS n
+       FROM drink_feed WHERE key IS NOT NULL GROUP BY 1, 2)
+SELECT window_start, window_start + 30000 AS window_end, sum(n) AS message_count,
+       arg_max(key, (n, key)) AS top_key, max(n) AS top_count, max(n) / sum(n) AS top_share
+FROM c GROUP BY window_start""",
 }

@@ -166,3 +166,15 @@ def test_metrics_payload(spark, every):
     vals = [json.loads(r["value"]) for r in rec]
     assert list(vals[0]) == ["timestamp", "total_messages", "total_bytes", "messages_per_second"]
     assert vals[0]["timestamp"] == "1970-01-01T00:00:09.000Z"
+
+
+def test_commit_regressions(spark):
+    from roastery.operators import audit
+    rows = [("g", "coffee_products", 0, 10, at(1000), None), ("g", "coffee_products", 0, 30, at(2000), None),
+            ("g", "coffee_products", 0, 30, at(2000), None), ("g", "coffee_products", 0, 12, at(3000), None),
+            ("g", "coffee_products", 1, 5, at(1000), None), ("h", "coffee_products", 0, 1, at(9000), None)]
+    df = spark.createDataFrame(rows, "group_id string, topic string, partition int, committed_offset bigint, "
+                                     "commit_ts timestamp, metadata string")
+    got = [(r["group_id"], r["partition"], r["committed_offset"], r["previous_offset"], r["reread_records"])
+           for r in audit.commit_regressions(df, block_ms=1500).collect()]
+    assert got == [("g", 0, 12, 30, 18)]

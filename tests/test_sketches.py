@@ -50,3 +50,22 @@ def test_top_products_exact_heads(spark, data_dir):
             assert k in got and abs(got[k]["estimated_count"] - c) <= 0.001 * total
     assert all(r["estimated_count"] >= 0.005 * total for r in got.values())
     assert sorted(r["rank"] for r in got.values()) == list(range(1, len(got) + 1))
+
+
+def test_session_gap_profile_brute_force(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    d = decode_drinks(feeds.read_drink_feed(spark, folder), ["ts"]).where("milk IS NOT NULL AND calories IS NOT NULL")
+    by_type = {}
+    for r in d.select("milk", epoch_ms("ts").alias("ms")).collect():
+        t = "no_milk" if r["milk"] == 0 else "coconut_milk" if r["milk"] == 5 else "other_milk"
+        by_type.setdefault(t, []).append(r["ms"])
+    got = {r["milk_type"]: r for r in batch.session_gap_profile(spark, folder).collect()}
+    for t, ms in by_type.items():
+        ms.sort()
+        gaps = sorted(b - a for a, b in zip(ms, ms[1:]))
+        g = got[t]
+        assert g["gap_count"] == len(gaps) and g["max_gap_ms"] == gaps[-1]
+        assert g["session_breaks"] == sum(1 for x in gaps if x > 5000)
+        n = len(gaps)
+        ranks = [i + 1 for i, x in enumerate(gaps) if x == g["median_gap_ms"]]
+        assert ranks and min(abs(rk - 0.5 * n) for rk in ranks) <= max(1, 0.01 * n) + 1
