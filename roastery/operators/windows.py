@@ -76,20 +76,25 @@ def sessionize(rows: DataFrame, key_col: str, gap_ms: int = SESSION_GAP_MS) -> D
 
     A session ends where the next row is more than ``gap_ms`` later. Rows are
     first folded into buckets of width ``gap_ms``: two rows of one bucket are
-    less than ``gap_ms`` apart, so a bucket never splits. Only bucket summaries
-    (bounded by time span / gap per key, not by row count) are then scanned in
-    order; a hot key costs one map-side combine, not one task holding its rows.
+    less than ``gap_ms`` apart, so a bucket never splits, and a row within
+    ``gap_ms`` before a bucket's first row can only sit in the bucket just
+    before it. So a bucket starts a session exactly when the previous bucket
+    is empty or ends more than ``gap_ms`` before it: an equi-join on
+    ``bucket - 1``, no ordering needed. Each bucket's session is then the
+    latest start at or before it, one block scan over bucket summaries
+    (bounded by time span / gap per key, not by row count); a hot key costs
+    one map-side combine, not one task holding its rows.
     """
     b = (rows.groupBy(key_col, F.floor(F.col("ms") / gap_ms).alias("bucket"))
              .agg(F.min("ms").alias("b_first"), F.max("ms").alias("b_last"),
                   F.count(F.lit(1)).alias("b_count"),
                   F.min("calories").alias("b_min"), F.max("calories").alias("b_max")))
-    # Last time of all earlier buckets of the key: a start flag where the gap exceeds the limit.
-    prev_last = running(b, [key_col], F.floor(F.col("bucket") / 4096), [F.col("bucket")],
-                        {"_prev_last": ("max", F.col("b_last"))}, inclusive=False)
-    flagged = prev_last.withColumn(
-        "_start", F.when(F.col("_prev_last").isNull() | (F.col("b_first") - F.col("_prev_last") > gap_ms),
-                         F.col("b_first")))
+    before = b.select(F.col(key_col).alias("_pk"), (F.col("bucket") + 1).alias("_pb"),
+                      F.col("b_last").alias("_prev_last"))
+    flagged = b.join(before, (F.col(key_col) == F.col("_pk")) & (F.col("bucket") == F.col("_pb")), "left") \
+        .select(*b.columns, F.when(F.col("_prev_last").isNull()
+                                   | (F.col("b_first") - F.col("_prev_last") > gap_ms), F.col("b_first"))
+                .alias("_start"))
     sess = running(flagged, [key_col], F.floor(F.col("bucket") / 4096), [F.col("bucket")],
                    {"session_start": ("max", F.col("_start"))}, inclusive=True)
     return sess.groupBy(key_col, "session_start").agg(
