@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roastery.functions import decode as D
 
 ENVELOPE_COLS = ["partition", "offset", "ts", "key"]
+DECODED_DRINK_COLUMNS = ["is_object"] + D.DRINK_FIELDS
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -27,7 +28,10 @@ def decode_drinks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     dropped (tolerant use) or kept (counting every message, quarantining).
     The payload is parsed once per row.
     """
-    keep = keep if keep is not None else feed.columns
+    keep = keep if keep is not None else [c for c in feed.columns if c not in DECODED_DRINK_COLUMNS]
+    if set(DECODED_DRINK_COLUMNS) <= set(feed.columns):
+        # Rows staged by an earlier decode: selecting is enough.
+        return feed.select(*keep, *DECODED_DRINK_COLUMNS)
     parsed = D.parsed_once(spread(feed), "value", D.DRINK_FIELDS, keep)
     return parsed.select(*keep, *D.drink_columns(F.col("_p")))
 

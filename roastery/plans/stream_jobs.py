@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastery.functions import payloads
 from roastery.session import job_dir
 from roastery.sources import feeds, sinks
 from roastery.streaming import queries as Q
 
+DEFAULT_PRODUCER_ID = "drink-producer"
+
 
 def _drink_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     return feeds.read_table_stream(spark, folder, feeds.DRINK_FEED, feeds.DRINK_FEED_SCHEMA, max_files)
@@ -160,31 +163,32 @@ def producer_progress_stream(spark: SparkSession, folder: str, out_dir: str | No
 
 def drink_stream_analytics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The main streaming application: routing, both running totals and the
-    three window feeds run together over one drink feed stream. Returns every
-    record written, as (topic, key, value)."""
+    three window feeds run together over the drink feed. Returns every record
+    written, as (topic, key, value).
+
+    The feed is decoded once by a staging query into an exactly-once file
+    sink; the six queries stream that staged folder, so JSON is parsed once
+    however many queries run.
+    """
     out = out_dir or job_dir(spark, "drink-analytics")
-    s = _drink_stream(spark, folder)
+    _run(Q.decoded_stage_query(_drink_stream(spark, folder), f"{out}/checkpoint/stage", f"{out}/decoded"))
+    s = feeds.read_feed_stream(spark, f"{out}/decoded", spark.read.parquet(f"{out}/decoded").schema)
     _run(Q.milk_routing_query(s, f"{out}/checkpoint/routing", f"{out}/routing"),
          Q.high_calorie_count_query(s, f"{out}/checkpoint/count", f"{out}/count"),
          Q.no_milk_sum_query(s, f"{out}/checkpoint/sum", f"{out}/sum"),
          Q.tumbling_count_query(s, f"{out}/checkpoint/tumbling", f"{out}/tumbling"),
          Q.hopping_avg_query(s, f"{out}/checkpoint/hopping", f"{out}/hopping"),
          Q.session_stats_query(s, f"{out}/checkpoint/session", f"{out}/session"))
-    from roastery.functions import payloads
-    parts = [spark.read.parquet(f"{out}/routing").select("topic", "key", "value")]
+    parts = [_read_or_empty(spark, f"{out}/routing", "topic string, key string, value string")]
     for name in ("count", "sum"):
-        try:
-            parts.append(spark.read.parquet(f"{out}/{name}").select("topic", "key", "value"))
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
+        parts.append(_read_or_empty(spark, f"{out}/{name}/batch_id=*", "topic string, key string, value string"))
     tumbling = _read_or_empty(spark, f"{out}/tumbling", "window_start bigint, window_end bigint, message_count bigint")
     hopping = _read_or_empty(spark, f"{out}/hopping", "window_start bigint, window_end bigint, total_calories double, "
                              "message_count int, avg_calories_per_drink double")
     session = _read_or_empty(spark, f"{out}/session", _SESSION_COLS)
-    parts += [payloads.tumbling_records(tumbling, "drink-producer"),
-              payloads.hopping_records(hopping, "drink-producer"),
-              payloads.session_records(session, "drink-producer")]
+    parts += [payloads.tumbling_records(tumbling, DEFAULT_PRODUCER_ID),
+              payloads.hopping_records(hopping, DEFAULT_PRODUCER_ID),
+              payloads.session_records(session, DEFAULT_PRODUCER_ID)]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -132,6 +132,14 @@ def nutrition_join_query(high_stream: DataFrame, low_stream: DataFrame, checkpoi
     return _start(out, checkpoint, path, trigger=trigger)
 
 
+def decoded_stage_query(stream: DataFrame, checkpoint: str, path: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Every feed row with its decoded drink columns, into a Parquet folder
+    (exactly-once file sink). Queries reading that folder as a stream skip
+    JSON parsing, so an application running several queries parses once."""
+    return _start(decode_drinks(stream), checkpoint, path, trigger=trigger)
+
+
 def staging_queries(stream: DataFrame, checkpoint: str, table_path: str, quarantine_path: str,
                     trigger: dict | None = None) -> list[StreamingQuery]:
     """Decoded rows into a table partitioned by event hour; rows whose value is

@@ -45,3 +45,16 @@ def test_staging_partitions_by_hour(spark, data_dir, scratch):
     assert staged.where(F.unix_millis("hour") != F.unix_millis("ts") - F.unix_millis("ts") % 3600000).count() == 0
     quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
     assert staged.count() + quarantined == feeds.read_drink_feed(spark, folder).count()
+
+
+def test_stream_application_matches_batch(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    d = feeds.read_drink_feed(spark, folder)
+    out = stream_jobs.drink_stream_analytics(spark, folder, scratch)
+    routed = out.where(F.col("topic").endswith("_drinks")).select("topic", "key", "value")
+    want = routing.high_calorie_routing(d).select("topic", "key", "value")
+    assert routed.exceptAll(want).count() == 0 and want.exceptAll(routed).count() == 0
+    counts = [int(r["value"]) for r in out.where("topic = 'high_calorie_count'").collect()]
+    assert max(counts) == totals.high_calorie_count(d).first()["count"]
+    sums = [int(r["value"]) for r in out.where("topic = 'no_milk_calories_sum'").collect()]
+    assert max(sums) == totals.no_milk_calories_sum(d).first()["total_calories"]
