@@ -58,3 +58,22 @@ def test_stream_application_matches_batch(spark, data_dir, scratch):
     assert max(counts) == totals.high_calorie_count(d).first()["count"]
     sums = [int(r["value"]) for r in out.where("topic = 'no_milk_calories_sum'").collect()]
     assert max(sums) == totals.no_milk_calories_sum(d).first()["total_calories"]
+
+
+def test_staging_resumes_without_loss_or_duplicates(spark, data_dir, scratch):
+    from roastery.operators.decoding import drink_decode
+    from roastery.streaming import queries as Q
+    folder = f"{data_dir}/sf0.001"
+    feed = feeds.read_drink_feed(spark, folder)
+    slices = feeds.land_feed(feed, f"{scratch}/landed", 4)
+    source = f"{scratch}/source"
+    for phase in ([0, 1], [2, 3]):
+        for i in phase:
+            spark.read.parquet(slices[i]).write.mode("append").parquet(source)
+        stream = feeds.read_feed_stream(spark, source, feeds.DRINK_FEED_SCHEMA, max_files_per_trigger=2)
+        for q in Q.staging_queries(stream, f"{scratch}/checkpoint", f"{scratch}/staged", f"{scratch}/quarantine"):
+            q.awaitTermination()
+    staged = spark.read.parquet(f"{scratch}/staged").drop("hour")
+    want = drink_decode(feed)
+    assert staged.count() == want.count()
+    assert staged.select(*want.columns).exceptAll(want).count() == 0
