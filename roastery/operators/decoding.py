@@ -12,13 +12,15 @@ DECODED_DRINK_COLUMNS = ["is_object"] + D.DRINK_FIELDS
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the scan has fewer splits than
-    cores, so CPU-heavy JSON parsing of a small input is not single-threaded.
-    Large inputs (more splits than cores) and streams are left as they are."""
+    """Round-robin the rows over more tasks (up to 8 per split, at most one
+    per core) when the scan has fewer splits than cores, so CPU-heavy JSON
+    parsing of a small input is not single-threaded. Large inputs (more
+    splits than cores) and streams are left as they are."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(min(cores, max(splits, 1) * 8)) if splits < cores else df
 
 
 def decode_drinks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:

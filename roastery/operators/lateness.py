@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from roastery.functions.timecols import epoch_ms
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.scan import running
-from roastery.operators.windows import (HOP_ADVANCE_MS, HOP_SIZE_MS, TUMBLE_MS, hopping_aggregate,
-                                        hopping_starts, tumbling_start)
+from roastery.operators.windows import HOP_ADVANCE_MS, HOP_SIZE_MS, TUMBLE_MS, round_half_up_2, tumbling_start
 
 OFFSET_BLOCK = 1 << 20
 HOPPING_GRACE_MS = 5_000
@@ -58,14 +57,34 @@ def hopping_grace(feed: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: int =
                   grace_ms: int = HOPPING_GRACE_MS) -> DataFrame:
     """Hopping calorie windows with a grace judged per window: a (record,
     window) pair is dropped when the window ended ``grace_ms`` or more before
-    the record's stream time. Every record advances stream time, decodable or not."""
+    the record's stream time. Every record advances stream time, decodable or not.
+
+    Each record gets a mask of which of its windows keep it; records are
+    aggregated per (pane, mask), and pane summaries are added into the kept
+    windows, so records are not repeated per window.
+    """
+    if size_ms % advance_ms:
+        raise ValueError("pane aggregation needs the window size to be a multiple of the advance")
+    n = size_ms // advance_ms
     d = decode_drinks(feed, ["partition", "offset", "ts"]).select("partition", "offset", "ts", "calories")
     d = with_stream_time(d).where(F.col("calories").isNotNull())
-    pairs = d.select(F.explode(hopping_starts(F.col("ms"), size_ms, advance_ms)).alias("window_start"),
-                     "calories", "stream_ms")
-    kept = pairs.where(F.col("stream_ms").isNull()
-                       | (F.col("window_start") + size_ms > F.col("stream_ms") - grace_ms))
-    return hopping_aggregate(kept.select("window_start", "calories"), size_ms)
+    pane = F.col("ms") - F.pmod(F.col("ms"), F.lit(advance_ms))
+    kept = [F.col("stream_ms").isNull() | (pane - k * advance_ms + size_ms > F.col("stream_ms") - grace_ms)
+            for k in range(n)]
+    mask = sum(F.when(c, F.lit(1 << k)).otherwise(F.lit(0)) for k, c in enumerate(kept))
+    panes = d.groupBy(pane.alias("pane"), mask.alias("mask")).agg(
+        F.sum(F.col("calories").cast("double")).alias("total_calories"),
+        F.count(F.lit(1)).alias("message_count"))
+    windows = panes.select(F.inline(F.filter(F.array(*[
+        F.struct((F.col("pane") - k * advance_ms).alias("window_start"),
+                 ((F.col("mask").bitwiseAND(1 << k)) != 0).alias("keep")) for k in range(n)]),
+        lambda w: w["keep"])), "total_calories", "message_count")
+    agg = windows.groupBy("window_start").agg(F.sum("total_calories").alias("total_calories"),
+                                              F.sum("message_count").cast("int").alias("message_count"))
+    return agg.select("window_start", (F.col("window_start") + size_ms).alias("window_end"),
+                      "total_calories", "message_count",
+                      round_half_up_2(F.col("total_calories") / F.col("message_count"))
+                      .alias("avg_calories_per_drink"))
 
 
 def lateness_profile(feed: DataFrame, threshold_ms: int = 5_000) -> DataFrame:

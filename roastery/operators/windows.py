@@ -53,24 +53,33 @@ def tumbling_count(feed: DataFrame, size_ms: int = TUMBLE_MS) -> DataFrame:
 
 def hopping_avg_calories(feed: DataFrame, size_ms: int = HOP_SIZE_MS,
                          advance_ms: int = HOP_ADVANCE_MS) -> DataFrame:
-    """Sum, count and average of decoded calories per hopping window."""
-    d = decode_drinks(feed, ["ts"]).where(F.col("calories").isNotNull())
-    d = d.select(F.explode(hopping_starts(epoch_ms("ts"), size_ms, advance_ms)).alias("window_start"),
-                 "calories")
-    return hopping_aggregate(d, size_ms)
-
+    """Sum, count and average of decoded calories per hopping window.
 
-def hopping_aggregate(pairs: DataFrame, size_ms: int) -> DataFrame:
-    """Aggregate (window_start, calories) pairs into the hopping report."""
-    agg = pairs.groupBy("window_start").agg(
+    Rows are aggregated once per pane (one advance wide); each window is then
+    the sum of the panes it covers. Sums and counts combine exactly, and only
+    pane summaries, not rows, are repeated into the overlapping windows.
+    """
+    d = decode_drinks(feed, ["ts"]).where(F.col("calories").isNotNull())
+    panes = d.groupBy(floor_to(epoch_ms("ts"), advance_ms).alias("pane")).agg(
         F.sum(F.col("calories").cast("double")).alias("total_calories"),
-        F.count(F.lit(1)).cast("int").alias("message_count"))
+        F.count(F.lit(1)).alias("message_count"))
+    windows = panes.select(F.explode(_pane_windows(F.col("pane"), size_ms, advance_ms)).alias("window_start"),
+                           "total_calories", "message_count")
+    agg = windows.groupBy("window_start").agg(F.sum("total_calories").alias("total_calories"),
+                                              F.sum("message_count").cast("int").alias("message_count"))
     return agg.select("window_start", (F.col("window_start") + size_ms).alias("window_end"),
                       "total_calories", "message_count",
                       round_half_up_2(F.col("total_calories") / F.col("message_count"))
                       .alias("avg_calories_per_drink"))
 
 
+def _pane_windows(pane: Column, size_ms: int, advance_ms: int) -> Column:
+    """Starts of the hopping windows covering a pane (size a multiple of advance)."""
+    if size_ms % advance_ms:
+        raise ValueError("pane aggregation needs the window size to be a multiple of the advance")
+    return F.array(*[pane - F.lit(k * advance_ms) for k in range(size_ms // advance_ms)])
+
+
 def sessionize(rows: DataFrame, key_col: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions per key over rows ``(key, ms, calories)``.
 
@@ -126,10 +135,16 @@ def windowed_calories(feed: DataFrame, size_ms: int = KEYED_TUMBLE_MS) -> DataFr
 
 def windowed_count(feed: DataFrame, size_ms: int = KEYED_HOP_SIZE_MS,
                    advance_ms: int = KEYED_HOP_ADVANCE_MS) -> DataFrame:
-    """Records per key per hopping window; every non-null-key row counts."""
-    d = feed.where(F.col("key").isNotNull()).select(
-        "key", F.explode(hopping_starts(epoch_ms("ts"), size_ms, advance_ms)).alias("window_start"))
-    agg = d.groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("message_count"))
+    """Records per key per hopping window; every non-null-key row counts.
+
+    Counted once per (key, pane); pane counts are then added into the windows
+    covering them, so rows are never repeated five times.
+    """
+    panes = feed.where(F.col("key").isNotNull()).groupBy(
+        "key", floor_to(epoch_ms("ts"), advance_ms).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    windows = panes.select("key", F.explode(_pane_windows(F.col("pane"), size_ms, advance_ms)).alias("window_start"),
+                           "n")
+    agg = windows.groupBy("key", "window_start").agg(F.sum("n").alias("message_count"))
     return agg.select("key", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
                       "message_count", F.concat_ws("@", "key", F.col("window_start").cast("string"))
                       .alias("result_key"))
