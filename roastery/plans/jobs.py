@@ -89,18 +89,21 @@ def nutrition_join_app(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def menu_csv_load(spark: SparkSession, folder: str, strict: bool = False, table_path: str | None = None,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
     """Load menu CSV lines into the product table.
 
     All lines are validated before the table is touched: invalid lines go to a
     quarantine table with file, line number and reason. In strict mode any
     invalid line fails the load and leaves the table unchanged. Otherwise the
     valid lines, numbered 1..n by file name then line number, replace the
-    table in one overwrite.
+    table in one overwrite. Lines come from the ``menu_csv`` table of
+    ``folder``, or from raw export files under ``csv_path`` when given.
     """
     out = _out(spark, "menu-load", out_dir)
     target = table_path or f"{out}/coffee_products"
-    parsed = menu_csv.parse_menu_lines(feeds.read_table(spark, folder, feeds.MENU_CSV))
+    lines = (menu_csv.read_menu_csv_files(spark, csv_path) if csv_path
+             else feeds.read_table(spark, folder, feeds.MENU_CSV))
+    parsed = menu_csv.parse_menu_lines(lines)
     sinks.write_table(parsed.where(F.col("reason").isNotNull())
                       .select("file_name", "line_no", "line", "reason"), f"{out}/quarantine")
     if strict:

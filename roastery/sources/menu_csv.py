@@ -9,7 +9,7 @@ number pattern before casting. Every fault gets a reason; nothing is guessed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roastery.operators.scan import running
@@ -28,6 +28,24 @@ _DEC = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 LINE_BLOCK = 1 << 20
 
 
+def read_menu_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw CSV export files as ``(file_name, line_no, line)`` rows.
+
+    Each file is read whole by one task so its lines can be numbered exactly
+    (Spark's line reader does not expose positions); menu exports are bounded
+    by the size of the product catalogue. Lines split on ``\n`` and keep any
+    ``\r``, which the parser drops.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("text"))
+    lines = files.select("file_name", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    # A final newline ends the last line; it does not start an empty one.
+    last = F.max("pos").over(Window.partitionBy("file_name"))
+    return (lines.withColumn("_last", last)
+                 .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
+                 .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+
+
 def clean_line(line: Column) -> Column:
     """Drop a byte-order mark at line start and one trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")

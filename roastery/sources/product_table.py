@@ -38,9 +38,9 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | Non
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                     num_partitions: int = 8) -> DataFrame:
     """Full scan of the table, split into ``num_partitions`` ranges of ``id``."""
-    bounds = (spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b",
-                              properties=properties or {}).first())
-    lo, hi = (bounds["LO"] if "LO" in bounds else bounds[0]), (bounds["HI"] if "HI" in bounds else bounds[1])
+    bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b",
+                             properties=properties or {}).first()
+    lo, hi = bounds[0], bounds[1]
     if lo is None:
         return spark.read.jdbc(url, table, properties=properties or {})
     return spark.read.jdbc(url, table, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,

@@ -101,3 +101,21 @@ def test_strict_load_refuses_and_keeps_table(spark, data_dir, scratch):
     with pytest.raises(jobs.RejectedInputError):
         jobs.menu_csv_load(spark, folder, strict=True, table_path=target, out_dir=f"{scratch}/out")
     assert spark.read.parquet(target).count() == 3
+
+
+def test_raw_csv_files_round_trip(spark, scratch):
+    import os
+    header = ",".join(menu_csv.MENU_COLUMNS)
+    # Two made-up export files: one with a byte-order mark and CRLF endings.
+    a = "﻿" + header + "\r\n" + '"A ""x""",tall,0,1,350,201,1.5,0.5,0.0,10,100,30.0,1.0,20.0,150\r\n'
+    b = header + "\n" + '"B, y",short,5,0,200,99,1.0,0.5,0.0,1,2,3.0,1.0,2.0,3\n' + "bad,line\n"
+    os.makedirs(f"{scratch}/csv")
+    for name, text in (("a.csv", a), ("b.csv", b)):
+        with open(f"{scratch}/csv/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    lines = menu_csv.read_menu_csv_files(spark, f"{scratch}/csv")
+    got = sorted((r["file_name"], r["line_no"]) for r in lines.collect())
+    assert got == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("b.csv", 2), ("b.csv", 3)]
+    rows = menu_csv.valid_menu_rows(lines).orderBy("id").collect()
+    assert [(r["id"], r["product_name"]) for r in rows] == [(1, 'A "x"'), (2, "B, y")]
+    assert [r["line_no"] for r in menu_csv.menu_csv_rejects(lines).collect()] == [3]
