@@ -20,28 +20,42 @@ def drink_feed_dedup(feed: DataFrame) -> DataFrame:
 
 def duplicate_delivery_audit(feed: DataFrame, offset_block: int = OFFSET_BLOCK) -> DataFrame:
     """Redeliveries (one offset delivered several times) and resends (a record
-    equal to the one at the previous offset in key, value, ts and producer)."""
+    equal to the one at the previous offset in key, value, ts and producer).
+
+    Comparing each record with its predecessor would shuffle every full
+    record a second time. Instead 64-bit hashes of the records are compared
+    first (a few bytes per row shuffled), and only hash-equal candidates, a
+    small fraction, are checked byte for byte, so the result stays exact.
+    """
+    fields = ("key", "value", "ts", "producer")
     counted = feed.groupBy("partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("key").alias("key"), F.first("value").alias("value"),
-        F.first("ts").alias("ts"), F.first("producer").alias("producer"))
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in fields])
     redelivery = counted.where(F.col("copies") > 1).select(
         F.lit("redelivery").alias("kind"), "partition", "offset", "copies")
 
-    cur = counted.select("partition", "offset", "key", "value", "ts", "producer")
-    prev = cur.select("partition", (F.col("offset") + 1).alias("offset"),
-                      *[F.col(c).alias(f"p_{c}") for c in ("key", "value", "ts", "producer")])
+    hashed = counted.select("partition", "offset", F.xxhash64(*fields).alias("h"))
+    prev_h = hashed.select("partition", (F.col("offset") + 1).alias("offset"), F.col("h").alias("p_h"))
+    candidates = hashed.join(prev_h, ["partition", "offset"]).where(F.col("h") == F.col("p_h")) \
+        .select("partition", "offset")
+    cur = counted.join(candidates, ["partition", "offset"], "left_semi").select("partition", "offset", *fields)
+    prev = counted.select("partition", (F.col("offset") + 1).alias("offset"),
+                          *[F.col(c).alias(f"p_{c}") for c in fields]) \
+        .join(candidates, ["partition", "offset"], "left_semi")
     same = None
-    for c in ("key", "value", "ts", "producer"):
+    for c in fields:
         e = F.col(c).eqNullSafe(F.col(f"p_{c}"))
         same = e if same is None else same & e
-    j = cur.join(prev, ["partition", "offset"], "left").select(
-        "partition", "offset", F.coalesce(same, F.lit(False)).alias("same"))
-    # Run start: the last offset at or before this one whose record differs from its predecessor.
-    runs = running(j, ["partition"], F.floor(F.col("offset") / offset_block), [F.col("offset")],
-                   {"_run_start": ("max", F.when(~F.col("same"), F.col("offset")))}, inclusive=True)
-    resend = runs.where("same").select(
-        F.lit("resend").alias("kind"), "partition", "offset",
-        (F.col("offset") - F.col("_run_start") + 1).alias("copies"))
+    resent = cur.join(prev, ["partition", "offset"]).where(same).select("partition", "offset")
+
+    # Runs: resends at consecutive offsets continue one run, which began at
+    # the record just before the first of them. Only resends are scanned.
+    after_resend = resent.select("partition", (F.col("offset") + 1).alias("offset"),
+                                 F.lit(True).alias("_continues"))
+    islands = resent.join(after_resend, ["partition", "offset"], "left")
+    runs = running(islands, ["partition"], F.floor(F.col("offset") / offset_block), [F.col("offset")],
+                   {"_island": ("max", F.when(F.col("_continues").isNull(), F.col("offset")))}, inclusive=True)
+    resend = runs.select(F.lit("resend").alias("kind"), "partition", "offset",
+                         (F.col("offset") - F.col("_island") + 2).alias("copies"))
     return redelivery.unionByName(resend)
 
 

@@ -178,3 +178,12 @@ def test_commit_regressions(spark):
     got = [(r["group_id"], r["partition"], r["committed_offset"], r["previous_offset"], r["reread_records"])
            for r in audit.commit_regressions(df, block_ms=1500).collect()]
     assert got == [("g", 0, 12, 30, 18)]
+
+
+def test_resend_runs_and_redeliveries(spark):
+    from roastery.operators import audit
+    vals = ["A", "A", "A", "B", "B", "C"]
+    rows = [drink(v, ms=1000, offset=i, key=None if v == "B" else "k") for i, v in enumerate(vals)]
+    rows.append(drink("C", ms=1000, offset=5, key="k"))  # offset 5 delivered twice
+    got = sorted(tuple(r) for r in audit.duplicate_delivery_audit(feed(spark, rows)).collect())
+    assert got == [("redelivery", 0, 5, 2), ("resend", 0, 1, 2), ("resend", 0, 2, 3), ("resend", 0, 4, 2)]
