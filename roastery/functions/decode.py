@@ -1,8 +1,9 @@
 """Tolerant and strict decoding of JSON feed payloads into typed columns.
 
-Payload fields are parsed once with ``from_json`` as text, so a JSON number,
-a numeric string and a boolean all arrive as their text; a decimal pattern
-then decides what counts as a number. A value is a JSON object when it parses
+Payload fields are parsed once with ``from_json``: numeric fields as text, so
+a JSON number, a numeric string and a boolean all arrive as their text and a
+decimal pattern decides what counts as a number; string fields as VARIANT,
+so only a JSON string is accepted. A value is a JSON object when it parses
 without landing in the corrupt-record column (arrays, literals, truncated or
 non-JSON text all land there, and so does an empty string as a null struct).
 """
@@ -34,10 +35,15 @@ NUTRITION_INT_FIELDS = ["calories", "cholesterol_mg", "sodium_mg", "caffeine_mg"
 NUTRITION_DOUBLE_FIELDS = ["total_fat_g", "saturated_fat_g", "trans_fat_g", "total_carbs_g", "fiber_g", "sugar_g"]
 
 
+# Payload fields that must hold a JSON string.
+STRING_FIELDS = {"product_name", "size"}
+
+
 def text_schema(fields: list[str]) -> T.StructType:
-    """Every payload field as text, plus the corrupt-record column."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
+    """Payload fields for one parse: string fields as VARIANT (so the JSON
+    type is kept), the others as text, plus the corrupt-record column."""
+    return T.StructType([T.StructField(f, T.VariantType() if f in STRING_FIELDS else T.StringType())
+                         for f in fields] + [T.StructField(CORRUPT, T.StringType())])
 
 
 def parse_payload(value: Column | str, fields: list[str]) -> Column:
@@ -71,9 +77,10 @@ def as_double(text: Column) -> Column:
     return as_number_text(text).try_cast("double")
 
 
-def as_json_string(text: Column) -> Column:
-    """A field that must be a JSON string; the parser hands it over as is."""
-    return text
+def as_json_string(value: Column) -> Column:
+    """A VARIANT field's text when it holds a JSON string, unchanged; else null
+    (numbers, booleans, objects, arrays and JSON null all give null)."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def parsed_once(df: DataFrame, value: str, fields: list[str], keep: list[str]) -> DataFrame:

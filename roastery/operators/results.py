@@ -102,19 +102,27 @@ ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1
 
 def _typed(value: Column, schema: T.StructType) -> Column:
     """Parse a JSON object with typed fields; wrong-typed fields become null,
-    and a non-object value gives a null struct."""
-    with_marker = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
+    and a non-object value gives a null struct. String fields are parsed as
+    VARIANT; read them with ``_string``."""
+    fields = [T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f
+              for f in schema.fields]
+    with_marker = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
     p = F.from_json(value, with_marker, {**_TYPED_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
     obj = F.ltrim(value).startswith("{")
     return F.when(obj & p.isNotNull(), p)
 
 
+def _string(v: Column) -> Column:
+    """A VARIANT field's text when it holds a JSON string, else null."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
 def window_result_decode(results: DataFrame) -> DataFrame:
     """Typed rows of the tumbling, hopping and session metric feeds."""
     r = results.where(F.col("topic").isin(WINDOW_METRIC_TOPICS))
     p = _typed(F.col("value"), _WINDOW_SCHEMA)
     return r.select("topic", "partition", "offset", "key",
-                    p["window_type"].alias("window_type"), p["milk_type"].alias("milk_type"),
+                    _string(p["window_type"]).alias("window_type"), _string(p["milk_type"]).alias("milk_type"),
                     F.coalesce(p["window_start"], p["session_start"]).alias("window_start"),
                     F.coalesce(p["window_end"], p["session_end"]).alias("window_end"),
                     p["message_count"].alias("message_count"), p["total_calories"].alias("total_calories"),
@@ -126,14 +134,16 @@ def joined_result_decode(results: DataFrame) -> DataFrame:
     """Typed joined-pair records; a null or non-object value gives null columns."""
     r = results.where(F.col("topic") == JOINED_TOPIC)
     p = _typed(F.col("value"), _JOINED_SCHEMA)
-    return r.select("partition", "offset", "ts", "key", *[p[f.name].alias(f.name) for f in _JOINED_SCHEMA])
+    cols = [(_string(p[f.name]) if isinstance(f.dataType, T.StringType) else p[f.name]).alias(f.name)
+            for f in _JOINED_SCHEMA]
+    return r.select("partition", "offset", "ts", "key", *cols)
 
 
 def producer_metrics_decode(results: DataFrame) -> DataFrame:
     """Typed producer metric reports; the report time keeps microseconds."""
     r = results.where(F.col("topic") == METRICS_TOPIC)
     p = _typed(F.col("value"), _METRICS_SCHEMA)
-    txt = p["timestamp"]
+    txt = _string(p["timestamp"])
     report_time = F.when(txt.rlike(ISO_INSTANT), txt.try_cast("timestamp"))
     return r.select("partition", "offset", "ts", report_time.alias("report_time"),
                     p["total_messages"].alias("total_messages"), p["total_bytes"].alias("total_bytes"),
