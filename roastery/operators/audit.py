@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.operators.scan import running
+from roastery.session import materialize
 
 DRINK_TOPIC = "coffee_products"
 NUTRITION_TOPIC = "nutrition-info"
@@ -22,30 +23,36 @@ def duplicate_delivery_audit(feed: DataFrame, offset_block: int = OFFSET_BLOCK)
     """Redeliveries (one offset delivered several times) and resends (a record
     equal to the one at the previous offset in key, value, ts and producer).
 
-    Comparing each record with its predecessor would shuffle every full
-    record a second time. Instead 64-bit hashes of the records are compared
-    first (a few bytes per row shuffled), and only hash-equal candidates, a
-    small fraction, are checked byte for byte, so the result stays exact.
+    Each row is hashed where it is read (copies of one offset are identical
+    rows, so any copy's hash stands for the record), and only narrow rows of
+    (partition, offset, copies, hash) are shuffled and written once. Records
+    whose 64-bit hash equals their predecessor's are candidates; for those
+    alone both records are fetched in one join and compared byte for byte,
+    so the result stays exact.
     """
     fields = ("key", "value", "ts", "producer")
-    counted = feed.groupBy("partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in fields])
+    counted = materialize(feed.groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.xxhash64(*fields)).alias("h")))
     redelivery = counted.where(F.col("copies") > 1).select(
         F.lit("redelivery").alias("kind"), "partition", "offset", "copies")
 
-    hashed = counted.select("partition", "offset", F.xxhash64(*fields).alias("h"))
-    prev_h = hashed.select("partition", (F.col("offset") + 1).alias("offset"), F.col("h").alias("p_h"))
-    candidates = hashed.join(prev_h, ["partition", "offset"]).where(F.col("h") == F.col("p_h")) \
-        .select("partition", "offset")
-    cur = counted.join(candidates, ["partition", "offset"], "left_semi").select("partition", "offset", *fields)
-    prev = counted.select("partition", (F.col("offset") + 1).alias("offset"),
-                          *[F.col(c).alias(f"p_{c}") for c in fields]) \
-        .join(candidates, ["partition", "offset"], "left_semi")
+    prev_h = counted.select("partition", (F.col("offset") + 1).alias("offset"), F.col("h").alias("p_h"))
+    candidates = counted.join(prev_h, ["partition", "offset"]).where(F.col("h") == F.col("p_h")) \
+        .select("partition", F.col("offset").alias("c_offset"))
+    # Each candidate needs its own record and its predecessor's.
+    wanted = candidates.select("partition", "c_offset",
+                               F.explode(F.array(F.col("c_offset"), F.col("c_offset") - 1)).alias("offset"))
+    recs = feed.select("partition", "offset", *fields).join(wanted, ["partition", "offset"])
+    own = F.col("offset") == F.col("c_offset")
+    pairs = recs.groupBy("partition", "c_offset").agg(
+        F.first(F.when(own, F.struct(*fields)), ignorenulls=True).alias("cur"),
+        F.first(F.when(~own, F.struct(*fields)), ignorenulls=True).alias("prev"))
     same = None
     for c in fields:
-        e = F.col(c).eqNullSafe(F.col(f"p_{c}"))
+        e = F.col(f"cur.{c}").eqNullSafe(F.col(f"prev.{c}"))
         same = e if same is None else same & e
-    resent = cur.join(prev, ["partition", "offset"]).where(same).select("partition", "offset")
+    # Written once: the run scan below reads the resends several times.
+    resent = materialize(pairs.where(same).select("partition", F.col("c_offset").alias("offset")))
 
     # Runs: resends at consecutive offsets continue one run, which began at
     # the record just before the first of them. Only resends are scanned.

@@ -66,8 +66,10 @@ def hopping_grace(feed: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: int =
     if size_ms % advance_ms:
         raise ValueError("pane aggregation needs the window size to be a multiple of the advance")
     n = size_ms // advance_ms
-    d = decode_drinks(feed, ["partition", "offset", "ts"]).select("partition", "offset", "ts", "calories")
-    d = with_stream_time(d).where(F.col("calories").isNotNull())
+    # Stream time first, on the raw envelope (its two passes never parse the
+    # payload); then each record's payload is parsed once.
+    timed = with_stream_time(feed.select("partition", "offset", "ts", "value"))
+    d = decode_drinks(timed, ["ms", "stream_ms"]).where(F.col("calories").isNotNull())
     pane = F.col("ms") - F.pmod(F.col("ms"), F.lit(advance_ms))
     kept = [F.col("stream_ms").isNull() | (pane - k * advance_ms + size_ms > F.col("stream_ms") - grace_ms)
             for k in range(n)]

@@ -3,22 +3,25 @@ every tenth message and once at the end, with lifetime throughput."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.timecols import epoch_ms, iso_utc_millis
 from roastery.operators.scan import running
-from roastery.operators.totals import time_block_ms
+from roastery.operators.totals import TIME_GRAIN_MS, TIME_SCAN_LEVELS
 
 REPORT_EVERY = 10
 METRICS_TOPIC = "producer_metrics"
 
 
-def producer_progress(feed: DataFrame, every: int = REPORT_EVERY, block_ms: int | None = None) -> DataFrame:
+def producer_progress(feed: DataFrame, every: int = REPORT_EVERY, grain_ms: int = TIME_GRAIN_MS,
+                      block: Column | None = None) -> DataFrame:
     """Report rows per producer, ordered by (ts, partition, offset).
 
     ``total_messages`` and ``total_bytes`` (UTF-8 length of value, null as 0)
-    are running totals from a per-producer block scan; a row is reported when
+    are running totals from a per-producer block scan over one-second
+    blocks of event time (or ``block``, any column non-decreasing in that
+    order, such as offset ranges when all rows share one time); a row is reported when
     the count is a multiple of ``every`` and once more, flagged final, after
     the producer's last message. Throughput is messages over seconds since the
     producer's first message, null when no time has elapsed.
@@ -26,11 +29,10 @@ def producer_progress(feed: DataFrame, every: int = REPORT_EVERY, block_ms: int
     d = feed.select("producer", "partition", "offset", "ts",
                     F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("bytes"),
                     epoch_ms("ts").alias("ms"))
-    width = block_ms or time_block_ms(d)
-    scanned = running(d, ["producer"], F.floor(F.col("ms") / width),
+    scanned = running(d, ["producer"], F.floor(F.col("ms") / grain_ms) if block is None else block,
                       [F.col("ts"), F.col("partition"), F.col("offset")],
                       {"total_messages": ("sum", F.lit(1).cast("bigint")),
-                       "total_bytes": ("sum", F.col("bytes"))})
+                       "total_bytes": ("sum", F.col("bytes"))}, levels=TIME_SCAN_LEVELS)
     per_producer = feed.groupBy("producer").agg(F.count(F.lit(1)).alias("_n"),
                                                 F.min(epoch_ms("ts")).alias("_first_ms"))
     s = scanned.join(per_producer, "producer")

@@ -4,9 +4,11 @@
 order is cut into blocks: a window runs inside each (group, block), the small
 table of per-block totals is scanned on its own, and each block's carry (the
 total of all earlier blocks) is joined back. Rows per window partition are
-bounded by the block size; the block table is bounded by rows / block size
-(or by time span / block width for time blocks), and AQE broadcasts it when
-its measured size is small.
+bounded by the block size. The table of block totals is scanned the same
+way, one level up, as many times as ``levels`` asks: with fine blocks (one
+second of event time, say) the totals table can be long, and each level
+divides it by ``fanout`` before the last level orders what is left in one
+window. AQE broadcasts a carries table when its measured size is small.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 def running(df: DataFrame, group_cols: list[str], block: Column, order_cols: list[Column | str],
             specs: dict[str, tuple[str, Column]], inclusive: bool = True,
-            range_order: str | None = None) -> DataFrame:
+            range_order: str | None = None, levels: int = 0, fanout: int = 4096) -> DataFrame:
     """Add running aggregates in the order ``group_cols`` + ``order_cols``.
 
     ``block`` must be non-decreasing in that order within a group (for example
@@ -29,8 +31,10 @@ def running(df: DataFrame, group_cols: list[str], block: Column, order_cols: lis
     ``inclusive`` counts the current row; otherwise only rows strictly before
     it. With ``range_order`` naming a single integral order column, "before"
     means a strictly smaller value of it, so tied rows never see each other.
+    ``levels`` > 0 scans the block totals with this same function, grouping
+    ``fanout`` consecutive blocks (an integral ``block`` is needed then).
     """
-    blk = "_scan_block"
+    blk = f"_scan_block{levels}"
     d = df.withColumn(blk, block)
     for name, (_, value) in specs.items():
         d = d.withColumn(f"_v_{name}", value)
@@ -50,18 +54,26 @@ def running(df: DataFrame, group_cols: list[str], block: Column, order_cols: lis
 
     totals = d.groupBy(*group_cols, blk).agg(
         *[_AGG[kind](f"_v_{name}").alias(f"_t_{name}") for name, (kind, _) in specs.items()])
-    w2 = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy(blk) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(*group_cols, blk, *[
-        _AGG[kind](f"_t_{name}").over(w2).alias(f"_c_{name}") for name, (kind, _) in specs.items()])
+    if levels > 0:
+        # Carry of a block = exclusive running total over earlier blocks,
+        # itself a block scan over groups of ``fanout`` consecutive blocks.
+        upper = running(totals, group_cols, F.floor(F.col(blk) / fanout), [F.col(blk)],
+                        {f"_c_{name}": (kind, F.col(f"_t_{name}")) for name, (kind, _) in specs.items()},
+                        inclusive=False, levels=levels - 1, fanout=fanout)
+        carries = upper.select(*group_cols, blk, *[f"_c_{name}" for name in specs])
+    else:
+        w2 = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy(blk) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        carries = totals.select(*group_cols, blk, *[
+            _AGG[kind](f"_t_{name}").over(w2).alias(f"_c_{name}") for name, (kind, _) in specs.items()])
 
     out = d.join(carries, on=[*group_cols, blk], how="left")
     for name, (kind, _) in specs.items():
         inner, carry = F.col(f"_in_{name}"), F.col(f"_c_{name}")
         if kind == "sum":
-            val = F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0))
-            if not inclusive:
-                val = F.when(carry.isNull() & inner.isNull(), F.lit(None)).otherwise(val)
+            # As SQL's sum: null while every value so far is null.
+            val = F.when(carry.isNull() & inner.isNull(), F.lit(None)) \
+                .otherwise(F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0)))
         else:
             val = F.coalesce(_COMBINE[kind](carry, inner), carry, inner)
         out = out.withColumn(name, val)

@@ -10,6 +10,7 @@ from roastery.functions.timecols import epoch_ms
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.routing import HIGH_CALORIE_DRINK, NO_MILK_CODE
 from roastery.operators.scan import running
+from roastery.session import materialize
 
 TOTAL_KEY = "total"
 
@@ -31,38 +32,32 @@ def no_milk_calories_sum(feed: DataFrame) -> DataFrame:
         F.sum(F.col("calories").cast("bigint")).alias("total_calories"))
 
 
-def time_block_ms(df: DataFrame, target_rows: int = 1 << 20, ts_col: str = "ts") -> int:
-    """A block width in ms giving about ``target_rows`` rows per block on average.
-
-    Runs one small aggregate (row count and time span) so that ordered scans
-    keep their per-task windows bounded as the data grows.
-    """
-    r = df.agg(F.count(F.lit(1)).alias("n"),
-               (F.max(epoch_ms(ts_col)) - F.min(epoch_ms(ts_col))).alias("span")).first()
-    n, span = (r["n"] or 0), (r["span"] or 0)
-    if n <= target_rows or span <= 0:
-        return max(span + 1, 1)
-    return max(1, int(span * target_rows // n))
+# Ordered scans in event-time order use blocks of one second: a block holds
+# what the feed carries in one second (bounded by its peak rate, not by its
+# size), and the per-second totals are scanned once more in groups of 4,096.
+TIME_GRAIN_MS = 1_000
+TIME_SCAN_LEVELS = 1
 
 
 def running_totals_changelog(feed: DataFrame, threshold: int = HIGH_CALORIE_DRINK,
-                             block_ms: int | None = None) -> DataFrame:
+                             grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
     """Each successive value of both totals, in (ts, partition, offset) order.
 
     Every qualifying record emits the total up to and including itself: a
     high-calorie record on ``high_calorie_count``, a no-milk record on
     ``no_milk_calories_sum``; a record can emit both.
     """
-    width = block_ms or time_block_ms(feed)
     d = decode_drinks(feed, ["partition", "offset", "ts"])
     is_high = F.coalesce(F.col("calories") > threshold, F.lit(False))
     is_nm = F.coalesce((F.col("milk") == NO_MILK_CODE) & F.col("calories").isNotNull(), F.lit(False))
-    d = d.where(is_high | is_nm).select("partition", "offset", "ts",
-                                        is_high.alias("_hi"), is_nm.alias("_nm"), "calories")
+    # Decoded once: the block totals and the in-block values both read these rows.
+    d = materialize(d.where(is_high | is_nm).select("partition", "offset", "ts",
+                                                    is_high.alias("_hi"), is_nm.alias("_nm"), "calories"))
     scanned = running(
-        d, [], F.floor(epoch_ms("ts") / width), [F.col("ts"), F.col("partition"), F.col("offset")],
+        d, [], F.floor(epoch_ms("ts") / grain_ms), [F.col("ts"), F.col("partition"), F.col("offset")],
         {"_hi_run": ("sum", F.col("_hi").cast("bigint")),
-         "_nm_run": ("sum", F.when(F.col("_nm"), F.col("calories").cast("bigint")).otherwise(F.lit(0).cast("bigint")))})
+         "_nm_run": ("sum", F.when(F.col("_nm"), F.col("calories").cast("bigint")).otherwise(F.lit(0).cast("bigint")))},
+        levels=TIME_SCAN_LEVELS)
     events = F.filter(F.array(
         F.struct(F.lit("high_calorie_count").alias("topic"), F.col("_hi").alias("emit"),
                  F.col("_hi_run").alias("value")),

@@ -15,6 +15,7 @@ from roastery.functions.timecols import epoch_ms, floor_to
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.routing import milk_type
 from roastery.operators.scan import running
+from roastery.session import materialize
 
 TUMBLE_MS = 30_000
 HOP_SIZE_MS = 30_000
@@ -94,10 +95,13 @@ def sessionize(rows: DataFrame, key_col: str, gap_ms: int = SESSION_GAP_MS) -> D
     (bounded by time span / gap per key, not by row count); a hot key costs
     one map-side combine, not one task holding its rows.
     """
-    b = (rows.groupBy(key_col, F.floor(F.col("ms") / gap_ms).alias("bucket"))
-             .agg(F.min("ms").alias("b_first"), F.max("ms").alias("b_last"),
-                  F.count(F.lit(1)).alias("b_count"),
-                  F.min("calories").alias("b_min"), F.max("calories").alias("b_max")))
+    # Bucket summaries are read three times below (the join with the bucket
+    # before, block totals, in-block values); they are written once, so the
+    # rows are decoded once. Their size is bounded by time span / gap per key.
+    b = materialize(rows.groupBy(key_col, F.floor(F.col("ms") / gap_ms).alias("bucket"))
+                    .agg(F.min("ms").alias("b_first"), F.max("ms").alias("b_last"),
+                         F.count(F.lit(1)).alias("b_count"),
+                         F.min("calories").alias("b_min"), F.max("calories").alias("b_max")))
     before = b.select(F.col(key_col).alias("_pk"), (F.col("bucket") + 1).alias("_pb"),
                       F.col("b_last").alias("_prev_last"))
     flagged = b.join(before, (F.col(key_col) == F.col("_pk")) & (F.col("bucket") == F.col("_pb")), "left") \
@@ -183,19 +187,21 @@ def product_calorie_summary(feed: DataFrame, threshold: int = 200) -> DataFrame:
         F.count(F.when(F.col("calories") > threshold, 1)).alias("high_count"))
 
 
-def session_gap_profile(feed: DataFrame, gap_ms: int = SESSION_GAP_MS, block_ms: int = 600_000,
+def session_gap_profile(feed: DataFrame, gap_ms: int = SESSION_GAP_MS, grain_ms: int = 1_000,
                         accuracy: int = 10_000) -> DataFrame:
     """Per milk type, the gaps between consecutive records in event-time order:
     how many, how many exceed the session gap (session breaks), the largest,
     and approximate median and 90th percentile. Helps choose the inactivity gap.
 
-    The previous record's time is an exclusive running max over time blocks,
-    so a milk type holding most records is still scanned in parallel blocks.
+    The previous record's time is an exclusive running max over one-second
+    blocks, whose totals are scanned in two more levels, so a milk type
+    holding most records is still scanned in parallel blocks.
     """
     d = decode_drinks(feed, ["ts"]).where(F.col("milk").isNotNull() & F.col("calories").isNotNull())
-    rows = d.select(milk_type(F.col("milk")).alias("milk_type"), epoch_ms("ts").alias("ms"))
-    prev = running(rows, ["milk_type"], F.floor(F.col("ms") / block_ms), [F.col("ms")],
-                   {"prev_ms": ("max", F.col("ms"))}, inclusive=False)
+    # Decoded once: the block totals and the in-block values both read these rows.
+    rows = materialize(d.select(milk_type(F.col("milk")).alias("milk_type"), epoch_ms("ts").alias("ms")))
+    prev = running(rows, ["milk_type"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
+                   {"prev_ms": ("max", F.col("ms"))}, inclusive=False, levels=2)
     gaps = prev.where(F.col("prev_ms").isNotNull()).select("milk_type", (F.col("ms") - F.col("prev_ms")).alias("gap"))
     return gaps.groupBy("milk_type").agg(
         F.count(F.lit(1)).alias("gap_count"),

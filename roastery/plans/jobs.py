@@ -141,11 +141,13 @@ def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = N
     recs = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS))
     sinks.append_to_feeds(recs, f"{out}/feeds")
     sent = sinks.read_feeds(spark, f"{out}/feeds", [publish.DRINK_TOPIC])
-    # Progress of the publisher over the records it sent, in id order.
+    # Progress of the publisher over the records it sent, in id order. All
+    # records share one send time, so the scan is cut into id ranges.
     sent_as_feed = sent.select("topic", "key", "value", F.lit(0).alias("partition"),
                                F.col("id").alias("offset"), F.current_timestamp().alias("ts"),
                                F.lit(producer_id).alias("producer"))
-    metrics = producer.producer_metrics_records(producer.producer_progress(sent_as_feed, block_ms=1))
+    metrics = producer.producer_metrics_records(producer.producer_progress(
+        sent_as_feed, block=F.floor(F.col("offset") / audit.OFFSET_BLOCK)))
     sinks.append_to_feeds(metrics.select("topic", "key", "value"), f"{out}/feeds")
     return sent.select("id", "topic", "key", "value")
 

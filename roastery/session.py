@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for rendered times, AQE for runtime
 # re-planning (partition coalescing, skew splitting, broadcast conversion
@@ -39,13 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a local test session, a fresh private folder is
-    created and registered as the checkpoint dir.
+    when neither is set in a local-mode session, as in tests, a fresh private
+    folder is created and registered as the checkpoint dir; a cluster session
+    without one is refused, since a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="roastery-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -56,3 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, run-unique folder under the checkpoint root for one job's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back, cutting lineage.
+
+    Used where two passes read the same expensive rows (a block scan reads its
+    decoded input once for block totals and once for in-block values): the
+    rows are computed once, and a lost executor re-reads the written files
+    instead of decoding the source again. A reliable checkpoint, never a local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -74,7 +74,7 @@ def test_changelog_sequence(spark):
     rows = [drink(cal(300, 0), ms=1000, offset=0), drink(cal(100, 0), ms=2000, offset=1),
             drink(cal(250, 1), ms=3000, offset=2)]
     got = sorted((r["topic"], r["offset"], r["value"])
-                 for r in totals.running_totals_changelog(feed(spark, rows), block_ms=1500).collect())
+                 for r in totals.running_totals_changelog(feed(spark, rows), grain_ms=1500).collect())
     assert got == [("high_calorie_count", 0, 1), ("high_calorie_count", 2, 2),
                    ("no_milk_calories_sum", 0, 300), ("no_milk_calories_sum", 1, 400)]
 
