@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.timecols import epoch_ms
 from roastery.operators.routing import nutrition_split
+from roastery.session import materialize
 
 JOIN_INTERVAL_MS = 300_000
 
@@ -73,10 +74,13 @@ def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS) ->
     """Per key: high and low readings, and how many find no partner within the interval.
 
     Readings are decoded once and tagged with the three buckets where a
-    partner can sit; one exchange on (key, bucket) feeds a left-semi join that
+    partner can sit; an exchange on (key, bucket) feeds a left-semi join that
     stops at the first partner, so a hot product never materialises its pairs.
     """
-    s = nutrition_split(feed).where(F.col("key").isNotNull()).withColumn("ms", epoch_ms("ts"))
+    # Decoded once and written: the semi-join's two sides and the reading
+    # counts all read these narrow rows.
+    s = materialize(nutrition_split(feed).where(F.col("key").isNotNull())
+                    .select("partition", "offset", "key", epoch_ms("ts").alias("ms"), "high"))
     b = F.floor(F.col("ms") / interval_ms)
     tagged = s.select("partition", "offset", "key", "ms", "high", b.alias("bucket"),
                       F.explode(F.array(b - 1, b, b + 1)).alias("jb")).repartition("key", "jb")

@@ -100,16 +100,20 @@ _TYPED_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
 
 
-def _typed(value: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object with typed fields; wrong-typed fields become null,
-    and a non-object value gives a null struct. String fields are parsed as
-    VARIANT; read them with ``_string``."""
+def _typed(df: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
+    """``keep`` columns plus ``_p``, the ``value`` column parsed as a JSON
+    object with typed fields: wrong-typed fields become null, and a non-object
+    value gives a null struct. String fields are parsed as VARIANT; read them
+    with ``_string``. The struct comes out of a one-element generator, so each
+    payload is parsed once however many fields are read from it."""
     fields = [T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f
               for f in schema.fields]
     with_marker = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
+    value = F.col("value")
     p = F.from_json(value, with_marker, {**_TYPED_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
     obj = F.ltrim(value).startswith("{")
-    return F.when(obj & p.isNotNull(), p)
+    parsed = F.struct(F.when(obj & p.isNotNull(), p).alias("_p"))
+    return df.select(*keep, F.inline(F.array(parsed)))
 
 
 def _string(v: Column) -> Column:
@@ -119,8 +123,9 @@ def _string(v: Column) -> Column:
 
 def window_result_decode(results: DataFrame) -> DataFrame:
     """Typed rows of the tumbling, hopping and session metric feeds."""
-    r = results.where(F.col("topic").isin(WINDOW_METRIC_TOPICS))
-    p = _typed(F.col("value"), _WINDOW_SCHEMA)
+    r = _typed(results.where(F.col("topic").isin(WINDOW_METRIC_TOPICS)),
+               ["topic", "partition", "offset", "key"], _WINDOW_SCHEMA)
+    p = F.col("_p")
     return r.select("topic", "partition", "offset", "key",
                     _string(p["window_type"]).alias("window_type"), _string(p["milk_type"]).alias("milk_type"),
                     F.coalesce(p["window_start"], p["session_start"]).alias("window_start"),
@@ -132,8 +137,8 @@ def window_result_decode(results: DataFrame) -> DataFrame:
 
 def joined_result_decode(results: DataFrame) -> DataFrame:
     """Typed joined-pair records; a null or non-object value gives null columns."""
-    r = results.where(F.col("topic") == JOINED_TOPIC)
-    p = _typed(F.col("value"), _JOINED_SCHEMA)
+    r = _typed(results.where(F.col("topic") == JOINED_TOPIC), ["partition", "offset", "ts", "key"], _JOINED_SCHEMA)
+    p = F.col("_p")
     cols = [(_string(p[f.name]) if isinstance(f.dataType, T.StringType) else p[f.name]).alias(f.name)
             for f in _JOINED_SCHEMA]
     return r.select("partition", "offset", "ts", "key", *cols)
@@ -141,8 +146,8 @@ def joined_result_decode(results: DataFrame) -> DataFrame:
 
 def producer_metrics_decode(results: DataFrame) -> DataFrame:
     """Typed producer metric reports; the report time keeps microseconds."""
-    r = results.where(F.col("topic") == METRICS_TOPIC)
-    p = _typed(F.col("value"), _METRICS_SCHEMA)
+    r = _typed(results.where(F.col("topic") == METRICS_TOPIC), ["partition", "offset", "ts"], _METRICS_SCHEMA)
+    p = F.col("_p")
     txt = _string(p["timestamp"])
     report_time = F.when(txt.rlike(ISO_INSTANT), txt.try_cast("timestamp"))
     return r.select("partition", "offset", "ts", report_time.alias("report_time"),
