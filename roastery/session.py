@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for rendered times, AQE for runtime
 # re-planning (partition coalescing, skew splitting, broadcast conversion
-# from measured sizes), and the RocksDB state store for streaming state.
+# from measured sizes), the RocksDB state store for streaming state, and
+# cleaning of checkpointed intermediate rows.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Checkpointed intermediate rows are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
