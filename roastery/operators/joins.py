@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from roastery.functions.timecols import epoch_ms
 from roastery.operators.routing import nutrition_split
+from roastery.operators.scan import running
+from roastery.operators.totals import TIME_GRAIN_MS, TIME_SCAN_LEVELS
 from roastery.session import materialize
 
 JOIN_INTERVAL_MS = 300_000
@@ -70,33 +72,37 @@ def join_pairs_by_product(pairs: DataFrame) -> DataFrame:
         F.count_distinct("low_partition", "low_offset").alias("low_matched"))
 
 
-def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS) -> DataFrame:
+def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
+                       grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
     """Per key: high and low readings, and how many find no partner within the interval.
 
-    Readings are decoded once and tagged with the three buckets where a
-    partner can sit; an exchange on (key, bucket) feeds a left-semi join that
-    stops at the first partner, so a hot product never materialises its pairs.
+    A reading has a partner exactly when the nearest opposite reading of the
+    same key, before or after it in time, is within the interval. Both
+    nearest times come from block scans in time order per key (a running max
+    of earlier opposite times, then a running min of later ones on negated
+    times), so no pairs are formed or compared: the work is a sort per block
+    of one second of one key's readings, and a hot product costs no more than
+    its own rows. Ties in time count on both sides.
     """
-    # Decoded once and written: the semi-join's two sides and the reading
-    # counts all read these narrow rows.
+    # Decoded once and written: each scan reads these narrow rows twice.
     s = materialize(nutrition_split(feed).where(F.col("key").isNotNull())
                     .select("partition", "offset", "key", epoch_ms("ts").alias("ms"), "high"))
-    b = F.floor(F.col("ms") / interval_ms)
-    tagged = s.select("partition", "offset", "key", "ms", "high", b.alias("bucket"),
-                      F.explode(F.array(b - 1, b, b + 1)).alias("jb")).repartition("key", "jb")
-    own = tagged.where(F.col("jb") == F.col("bucket"))
-    target = own.select(F.col("key").alias("o_key"), F.col("jb").alias("o_jb"), F.col("ms").alias("o_ms"),
-                        F.col("high").alias("o_high"))
-    cond = ((F.col("key") == F.col("o_key")) & (F.col("jb") == F.col("o_jb"))
-            & (F.col("high") != F.col("o_high")) & (F.abs(F.col("ms") - F.col("o_ms")) <= interval_ms))
-    matched = tagged.join(target, cond, "left_semi").select("key", "high", "partition", "offset").distinct()
-    readings = own.groupBy("key").agg(F.count(F.when(F.col("high"), 1)).alias("high_readings"),
-                                      F.count(F.when(~F.col("high"), 1)).alias("low_readings"))
-    found = matched.groupBy("key").agg(F.count(F.when(F.col("high"), 1)).alias("_hm"),
-                                       F.count(F.when(~F.col("high"), 1)).alias("_lm"))
-    out = readings.join(found, "key", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select("key", "high_readings",
-                      (F.col("high_readings") - F.coalesce(F.col("_hm"), zero)).alias("high_unmatched"),
-                      "low_readings",
-                      (F.col("low_readings") - F.coalesce(F.col("_lm"), zero)).alias("low_unmatched"))
+    hi_ms, lo_ms = F.when(F.col("high"), F.col("ms")), F.when(~F.col("high"), F.col("ms"))
+    before = running(s, ["key"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
+                     {"_hi_before": ("max", hi_ms), "_lo_before": ("max", lo_ms)},
+                     inclusive=True, range_order="ms", levels=TIME_SCAN_LEVELS)
+    both = running(before.withColumn("_neg_ms", -F.col("ms")), ["key"], F.floor(F.col("_neg_ms") / grain_ms),
+                   [F.col("_neg_ms")], {"_hi_after": ("min", hi_ms), "_lo_after": ("min", lo_ms)},
+                   inclusive=True, range_order="_neg_ms", levels=TIME_SCAN_LEVELS)
+
+    def near(before_ms: str, after_ms: str):
+        return F.coalesce(F.col("ms") - F.col(before_ms) <= interval_ms, F.lit(False)) \
+            | F.coalesce(F.col(after_ms) - F.col("ms") <= interval_ms, F.lit(False))
+
+    matched = F.when(F.col("high"), near("_lo_before", "_lo_after")).otherwise(near("_hi_before", "_hi_after"))
+    flags = both.select("key", "high", matched.alias("matched"))
+    return flags.groupBy("key").agg(
+        F.count(F.when(F.col("high"), 1)).alias("high_readings"),
+        F.count(F.when(F.col("high") & ~F.col("matched"), 1)).alias("high_unmatched"),
+        F.count(F.when(~F.col("high"), 1)).alias("low_readings"),
+        F.count(F.when(~F.col("high") & ~F.col("matched"), 1)).alias("low_unmatched"))

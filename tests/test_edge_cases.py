@@ -187,3 +187,19 @@ def test_resend_runs_and_redeliveries(spark):
     rows.append(drink("C", ms=1000, offset=5, key="k"))  # offset 5 delivered twice
     got = sorted(tuple(r) for r in audit.duplicate_delivery_audit(feed(spark, rows)).collect())
     assert got == [("redelivery", 0, 5, 2), ("resend", 0, 1, 2), ("resend", 0, 2, 3), ("resend", 0, 4, 2)]
+
+
+def test_unmatched_readings_bounds(spark):
+    def nut(k, c, ms, o):
+        return ("nutrition-info", k, '{"product_name":"%s","calories":%d}' % (k, c), 0, o, at(ms))
+    t = 10_000_000
+    rows = [nut("A", 250, t, 0), nut("A", 100, t + 300_000, 1),      # exactly five minutes: a pair
+            nut("B", 250, t, 2), nut("B", 100, t + 300_001, 3),      # one ms more: no pair
+            nut("C", 250, t, 4), nut("C", 100, t, 5),                # same instant: a pair
+            nut("D", 100, t + 600_000, 6), nut("D", 250, t, 7), nut("D", 100, t - 300_000, 8)]
+    # A product with only high readings, spread over many blocks.
+    rows += [nut("E", 300, t + 1_000 * i, 9 + i) for i in range(50)]
+    n = spark.createDataFrame(rows, ENVELOPE)
+    got = {r["key"]: (r["high_readings"], r["high_unmatched"], r["low_readings"], r["low_unmatched"])
+           for r in joins.unmatched_readings(n).collect()}
+    assert got == {"A": (1, 0, 1, 0), "B": (1, 1, 1, 1), "C": (1, 0, 1, 0), "D": (1, 0, 2, 1), "E": (50, 50, 0, 0)}
