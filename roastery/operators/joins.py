@@ -7,11 +7,15 @@ both sides carry an event-time bucket of the interval's width, the high side
 is repeated into the three buckets that can hold a partner, and the join runs
 on (key, bucket). Each pair is found exactly once, from the low reading's own
 bucket. AQE's skew handling splits any (key, bucket) that is still large.
+
+The per-product reports (pairs and readings taking part, readings without a
+partner) need counts, not pairs, so they are computed from block scans in
+time order and never materialise a hot product's pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.timecols import epoch_ms
@@ -64,43 +68,83 @@ def joined_payload(pairs: DataFrame) -> DataFrame:
                         F.lit("joined-nutrition-info").alias("topic"), "key", value.alias("value"), "ts")
 
 
-def join_pairs_by_product(pairs: DataFrame) -> DataFrame:
-    """Per key: pairs found, and distinct high and low readings taking part."""
-    return pairs.groupBy("key").agg(
-        F.count(F.lit(1)).alias("pair_count"),
-        F.count_distinct("high_partition", "high_offset").alias("high_matched"),
-        F.count_distinct("low_partition", "low_offset").alias("low_matched"))
+def _readings(feed: DataFrame) -> DataFrame:
+    """Narrow keyed readings (partition, offset, key, ms, high), decoded once
+    and written: the scans below each read them twice."""
+    return materialize(nutrition_split(feed).where(F.col("key").isNotNull())
+                       .select("partition", "offset", "key", epoch_ms("ts").alias("ms"), "high"))
 
 
-def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
-                       grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
-    """Per key: high and low readings, and how many find no partner within the interval.
-
-    A reading has a partner exactly when the nearest opposite reading of the
-    same key, before or after it in time, is within the interval. Both
-    nearest times come from block scans in time order per key (a running max
-    of earlier opposite times, then a running min of later ones on negated
-    times), so no pairs are formed or compared: the work is a sort per block
-    of one second of one key's readings, and a hot product costs no more than
-    its own rows. Ties in time count on both sides.
+def _partner_flags(readings: DataFrame, interval_ms: int, grain_ms: int) -> DataFrame:
+    """Each reading with ``matched``: whether an opposite reading of its key
+    lies within the interval.
+
+    That holds exactly when the nearest opposite reading before or after it
+    is that close. Both nearest times come from block scans in time order per
+    key (a running max of earlier opposite times, then a running min of later
+    ones on negated times), so no pairs are formed: the work is a sort per
+    block of one second of one key's readings. Ties in time count on both sides.
     """
-    # Decoded once and written: each scan reads these narrow rows twice.
-    s = materialize(nutrition_split(feed).where(F.col("key").isNotNull())
-                    .select("partition", "offset", "key", epoch_ms("ts").alias("ms"), "high"))
     hi_ms, lo_ms = F.when(F.col("high"), F.col("ms")), F.when(~F.col("high"), F.col("ms"))
-    before = running(s, ["key"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
+    before = running(readings, ["key"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
                      {"_hi_before": ("max", hi_ms), "_lo_before": ("max", lo_ms)},
                      inclusive=True, range_order="ms", levels=TIME_SCAN_LEVELS)
     both = running(before.withColumn("_neg_ms", -F.col("ms")), ["key"], F.floor(F.col("_neg_ms") / grain_ms),
                    [F.col("_neg_ms")], {"_hi_after": ("min", hi_ms), "_lo_after": ("min", lo_ms)},
                    inclusive=True, range_order="_neg_ms", levels=TIME_SCAN_LEVELS)
 
-    def near(before_ms: str, after_ms: str):
+    def near(before_ms: str, after_ms: str) -> Column:
         return F.coalesce(F.col("ms") - F.col(before_ms) <= interval_ms, F.lit(False)) \
             | F.coalesce(F.col(after_ms) - F.col("ms") <= interval_ms, F.lit(False))
 
     matched = F.when(F.col("high"), near("_lo_before", "_lo_after")).otherwise(near("_hi_before", "_hi_after"))
-    flags = both.select("key", "high", matched.alias("matched"))
+    return both.select("partition", "offset", "key", "high", matched.alias("matched"))
+
+
+def _pair_counts(readings: DataFrame, interval_ms: int, grain_ms: int) -> DataFrame:
+    """Per key, the number of (high, low) pairs within the interval, counted
+    without forming them.
+
+    A high reading at ``t`` pairs with every low reading in ``[t - interval,
+    t + interval]``: the running count of low readings at ``t + interval``
+    minus that at ``t - interval - 1``. Each high reading adds two probe rows
+    at those times (signs +1 and -1) to its key's low readings; one block
+    scan in time order counts the lows at or before every probe (ties
+    included), and the signed counts are summed per key.
+    """
+    lows = readings.where(~F.col("high")).select("key", "ms", F.lit(1).cast("bigint").alias("_low"),
+                                                 F.lit(0).cast("bigint").alias("_sign"))
+    probes = readings.where(F.col("high")).select(
+        "key", F.inline(F.array(
+            F.struct((F.col("ms") + interval_ms).alias("ms"), F.lit(1).cast("bigint").alias("_sign")),
+            F.struct((F.col("ms") - interval_ms - 1).alias("ms"), F.lit(-1).cast("bigint").alias("_sign")))),
+        F.lit(0).cast("bigint").alias("_low"))
+    events = lows.unionByName(probes)
+    counted = running(events, ["key"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
+                      {"_lows_so_far": ("sum", F.col("_low"))}, inclusive=True, range_order="ms",
+                      levels=TIME_SCAN_LEVELS)
+    return counted.where(F.col("_sign") != 0).groupBy("key").agg(
+        F.sum(F.col("_sign") * F.coalesce(F.col("_lows_so_far"), F.lit(0))).alias("pair_count"))
+
+
+def join_pairs_by_product(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
+                          grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
+    """Per key with at least one pair: the pairs the interval join finds, and
+    the distinct high and low readings taking part, computed from scans so a
+    hot product's pairs (quadratic in its readings) are never materialised."""
+    readings = _readings(feed)
+    flags = _partner_flags(readings, interval_ms, grain_ms).groupBy("key").agg(
+        F.count(F.when(F.col("high") & F.col("matched"), 1)).alias("high_matched"),
+        F.count(F.when(~F.col("high") & F.col("matched"), 1)).alias("low_matched"))
+    counts = _pair_counts(readings, interval_ms, grain_ms).where(F.col("pair_count") > 0)
+    return counts.join(flags, "key").select("key", "pair_count", "high_matched", "low_matched")
+
+
+def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
+                       grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
+    """Per key: high and low readings, and how many find no partner within the
+    interval (see ``_partner_flags``: nearest-partner scans, no pairs formed)."""
+    flags = _partner_flags(_readings(feed), interval_ms, grain_ms)
     return flags.groupBy("key").agg(
         F.count(F.when(F.col("high"), 1)).alias("high_readings"),
         F.count(F.when(F.col("high") & ~F.col("matched"), 1)).alias("high_unmatched"),

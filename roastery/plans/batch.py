@@ -202,7 +202,7 @@ def calorie_interval_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_pairs_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: pairs found and readings taking part."""
-    return joins.join_pairs_by_product(joins.calorie_pairs(_nutrition(spark, folder)))
+    return joins.join_pairs_by_product(_nutrition(spark, folder))
 
 
 # Producer progress.

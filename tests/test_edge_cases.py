@@ -203,3 +203,29 @@ def test_unmatched_readings_bounds(spark):
     got = {r["key"]: (r["high_readings"], r["high_unmatched"], r["low_readings"], r["low_unmatched"])
            for r in joins.unmatched_readings(n).collect()}
     assert got == {"A": (1, 0, 1, 0), "B": (1, 1, 1, 1), "C": (1, 0, 1, 0), "D": (1, 0, 2, 1), "E": (50, 50, 0, 0)}
+
+
+def test_pair_reports_match_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up readings on a coarse time grid so boundaries and ties are frequent.
+    rows, readings = [], []
+    for o in range(400):
+        k, c, ms = rng.choice("ABCD"), rng.choice([150, 199, 200, 260]), 10_000_000 + 60_000 * rng.randrange(40)
+        rows.append(("nutrition-info", k, '{"product_name":"%s","calories":%d}' % (k, c), 0, o, at(ms)))
+        readings.append((k, c >= 200, ms, o))
+    n = spark.createDataFrame(rows, ENVELOPE)
+    pairs = [(h, l) for h in readings for l in readings
+             if h[0] == l[0] and h[1] and not l[1] and abs(h[2] - l[2]) <= 300_000]
+    want = {}
+    for k in {h[0] for h, _ in pairs}:
+        kp = [(h, l) for h, l in pairs if h[0] == k]
+        want[k] = (len(kp), len({h[3] for h, _ in kp}), len({l[3] for _, l in kp}))
+    got = {r["key"]: (r["pair_count"], r["high_matched"], r["low_matched"])
+           for r in joins.join_pairs_by_product(n).collect()}
+    assert got == want
+    matched = {h[3] for h, _ in pairs} | {l[3] for _, l in pairs}
+    got = {r["key"]: (r["high_unmatched"], r["low_unmatched"]) for r in joins.unmatched_readings(n).collect()}
+    assert got == {k: (sum(1 for r in readings if r[0] == k and r[1] and r[3] not in matched),
+                       sum(1 for r in readings if r[0] == k and not r[1] and r[3] not in matched))
+                   for k in {r[0] for r in readings}}
