@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastery.functions.timecols import epoch_ms, iso_utc_millis
+from roastery.functions.timecols import epoch_ms, floor_to, iso_utc_millis
 from roastery.operators.scan import running
 from roastery.operators.totals import TIME_GRAIN_MS, TIME_SCAN_LEVELS
 
@@ -55,3 +55,22 @@ def producer_metrics_records(progress: DataFrame) -> DataFrame:
     return progress.select("producer", "total_messages", "is_final",
                            F.lit(METRICS_TOPIC).alias("topic"), F.lit(METRICS_TOPIC).alias("key"),
                            value.alias("value"))
+
+
+def producer_rate_by_window(feed: DataFrame, size_ms: int = 30_000) -> DataFrame:
+    """Per producer and tumbling window of send time: messages, value bytes
+    (UTF-8, null as 0) and both as rates per second of the window.
+
+    The lifetime average of the progress reports hides stalls and bursts;
+    per-window rates show them. A plain aggregate on (producer, window) with
+    map-side combining, so a producer sending a third of the feed costs one
+    partial row per task and window.
+    """
+    agg = feed.groupBy("producer", floor_to(epoch_ms("ts"), size_ms).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("message_count"),
+        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("total_bytes"))
+    seconds = size_ms / 1000.0
+    return agg.select("producer", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
+                      "message_count", "total_bytes",
+                      (F.col("message_count") / seconds).alias("messages_per_second"),
+                      (F.col("total_bytes") / seconds).alias("bytes_per_second"))

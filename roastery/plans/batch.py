@@ -212,6 +212,11 @@ def producer_progress(spark: SparkSession, folder: str) -> DataFrame:
     return producer.producer_progress(_drinks(spark, folder))
 
 
+def producer_rate_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer and 30-second window: messages and bytes sent, and their rates."""
+    return producer.producer_rate_by_window(_drinks(spark, folder))
+
+
 def producer_metrics_records(spark: SparkSession, folder: str) -> DataFrame:
     """Producer progress reports as producer_metrics feed records."""
     return producer.producer_metrics_records(producer.producer_progress(_drinks(spark, folder)))

@@ -269,4 +269,10 @@ FROM o WHERE committed_offset < previous_offset""",
 SELECT window_start, window_start + 30000 AS window_end, sum(n) AS message_count,
        arg_max(key, (n, key)) AS top_key, max(n) AS top_count, max(n) / sum(n) AS top_share
 FROM c GROUP BY window_start""",
+    "producer_rate_by_window": """SELECT producer, epoch_ms(ts) // 30000 * 30000 AS window_start,
+       epoch_ms(ts) // 30000 * 30000 + 30000 AS window_end, count(*) AS message_count,
+       CAST(sum(coalesce(octet_length(encode(value)), 0)) AS BIGINT) AS total_bytes,
+       count(*) / 30.0 AS messages_per_second,
+       sum(coalesce(octet_length(encode(value)), 0)) / 30.0 AS bytes_per_second
+FROM drink_feed GROUP BY 1, 2, 3""",
 }
