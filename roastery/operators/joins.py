@@ -15,7 +15,7 @@ time order and never materialise a hot product's pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.timecols import epoch_ms
@@ -75,56 +75,34 @@ def _readings(feed: DataFrame) -> DataFrame:
                        .select("partition", "offset", "key", epoch_ms("ts").alias("ms"), "high"))
 
 
-def _partner_flags(readings: DataFrame, interval_ms: int, grain_ms: int) -> DataFrame:
-    """Each reading with ``matched``: whether an opposite reading of its key
-    lies within the interval.
+def _partner_counts(readings: DataFrame, interval_ms: int, grain_ms: int) -> DataFrame:
+    """Each reading with ``partners``: how many opposite readings of its key
+    lie within the interval, counted without forming pairs.
 
-    That holds exactly when the nearest opposite reading before or after it
-    is that close. Both nearest times come from block scans in time order per
-    key (a running max of earlier opposite times, then a running min of later
-    ones on negated times), so no pairs are formed: the work is a sort per
-    block of one second of one key's readings. Ties in time count on both sides.
+    A reading at ``t`` has as many partners as there are opposite readings at
+    or before ``t + interval`` minus those at or before ``t - interval - 1``.
+    Each reading adds two probe rows at those times (signs +1 and -1) to its
+    key's readings; one block scan in time order keeps running counts of low
+    and high readings (ties included), so each probe sees the count of the
+    opposite kind at its time. A reading's signed probe counts are then
+    summed. The work is a sort per block of one second of one key's rows.
     """
-    hi_ms, lo_ms = F.when(F.col("high"), F.col("ms")), F.when(~F.col("high"), F.col("ms"))
-    before = running(readings, ["key"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
-                     {"_hi_before": ("max", hi_ms), "_lo_before": ("max", lo_ms)},
-                     inclusive=True, range_order="ms", levels=TIME_SCAN_LEVELS)
-    both = running(before.withColumn("_neg_ms", -F.col("ms")), ["key"], F.floor(F.col("_neg_ms") / grain_ms),
-                   [F.col("_neg_ms")], {"_hi_after": ("min", hi_ms), "_lo_after": ("min", lo_ms)},
-                   inclusive=True, range_order="_neg_ms", levels=TIME_SCAN_LEVELS)
-
-    def near(before_ms: str, after_ms: str) -> Column:
-        return F.coalesce(F.col("ms") - F.col(before_ms) <= interval_ms, F.lit(False)) \
-            | F.coalesce(F.col(after_ms) - F.col("ms") <= interval_ms, F.lit(False))
-
-    matched = F.when(F.col("high"), near("_lo_before", "_lo_after")).otherwise(near("_hi_before", "_hi_after"))
-    return both.select("partition", "offset", "key", "high", matched.alias("matched"))
-
-
-def _pair_counts(readings: DataFrame, interval_ms: int, grain_ms: int) -> DataFrame:
-    """Per key, the number of (high, low) pairs within the interval, counted
-    without forming them.
-
-    A high reading at ``t`` pairs with every low reading in ``[t - interval,
-    t + interval]``: the running count of low readings at ``t + interval``
-    minus that at ``t - interval - 1``. Each high reading adds two probe rows
-    at those times (signs +1 and -1) to its key's low readings; one block
-    scan in time order counts the lows at or before every probe (ties
-    included), and the signed counts are summed per key.
-    """
-    lows = readings.where(~F.col("high")).select("key", "ms", F.lit(1).cast("bigint").alias("_low"),
-                                                 F.lit(0).cast("bigint").alias("_sign"))
-    probes = readings.where(F.col("high")).select(
-        "key", F.inline(F.array(
-            F.struct((F.col("ms") + interval_ms).alias("ms"), F.lit(1).cast("bigint").alias("_sign")),
-            F.struct((F.col("ms") - interval_ms - 1).alias("ms"), F.lit(-1).cast("bigint").alias("_sign")))),
-        F.lit(0).cast("bigint").alias("_low"))
-    events = lows.unionByName(probes)
-    counted = running(events, ["key"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
-                      {"_lows_so_far": ("sum", F.col("_low"))}, inclusive=True, range_order="ms",
-                      levels=TIME_SCAN_LEVELS)
-    return counted.where(F.col("_sign") != 0).groupBy("key").agg(
-        F.sum(F.col("_sign") * F.coalesce(F.col("_lows_so_far"), F.lit(0))).alias("pair_count"))
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    marks = readings.select("key", "ms", F.when(~F.col("high"), one).otherwise(zero).alias("_low"),
+                            F.when(F.col("high"), one).otherwise(zero).alias("_high"),
+                            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+                            F.lit(None).cast("boolean").alias("high"), zero.alias("_sign"))
+    probes = readings.select(
+        "key", "partition", "offset", "high", zero.alias("_low"), zero.alias("_high"),
+        F.inline(F.array(
+            F.struct((F.col("ms") + interval_ms).alias("ms"), one.alias("_sign")),
+            F.struct((F.col("ms") - interval_ms - 1).alias("ms"), (-one).alias("_sign")))))
+    counted = running(marks.unionByName(probes), ["key"], F.floor(F.col("ms") / grain_ms), [F.col("ms")],
+                      {"_lows": ("sum", F.col("_low")), "_highs": ("sum", F.col("_high"))},
+                      inclusive=True, range_order="ms", levels=TIME_SCAN_LEVELS)
+    opposite = F.when(F.col("high"), F.col("_lows")).otherwise(F.col("_highs"))
+    return counted.where(F.col("_sign") != 0).groupBy("key", "partition", "offset", "high").agg(
+        F.sum(F.col("_sign") * F.coalesce(opposite, zero)).alias("partners"))
 
 
 def join_pairs_by_product(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
@@ -132,21 +110,20 @@ def join_pairs_by_product(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
     """Per key with at least one pair: the pairs the interval join finds, and
     the distinct high and low readings taking part, computed from scans so a
     hot product's pairs (quadratic in its readings) are never materialised."""
-    readings = _readings(feed)
-    flags = _partner_flags(readings, interval_ms, grain_ms).groupBy("key").agg(
-        F.count(F.when(F.col("high") & F.col("matched"), 1)).alias("high_matched"),
-        F.count(F.when(~F.col("high") & F.col("matched"), 1)).alias("low_matched"))
-    counts = _pair_counts(readings, interval_ms, grain_ms).where(F.col("pair_count") > 0)
-    return counts.join(flags, "key").select("key", "pair_count", "high_matched", "low_matched")
+    per_key = _partner_counts(_readings(feed), interval_ms, grain_ms).groupBy("key").agg(
+        F.sum(F.when(F.col("high"), F.col("partners"))).alias("pair_count"),
+        F.count(F.when(F.col("high") & (F.col("partners") > 0), 1)).alias("high_matched"),
+        F.count(F.when(~F.col("high") & (F.col("partners") > 0), 1)).alias("low_matched"))
+    return per_key.where(F.col("pair_count") > 0).select("key", "pair_count", "high_matched", "low_matched")
 
 
 def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
                        grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
     """Per key: high and low readings, and how many find no partner within the
-    interval (see ``_partner_flags``: nearest-partner scans, no pairs formed)."""
-    flags = _partner_flags(_readings(feed), interval_ms, grain_ms)
-    return flags.groupBy("key").agg(
+    interval (partner counts from one time-ordered scan; no pairs formed)."""
+    counts = _partner_counts(_readings(feed), interval_ms, grain_ms)
+    return counts.groupBy("key").agg(
         F.count(F.when(F.col("high"), 1)).alias("high_readings"),
-        F.count(F.when(F.col("high") & ~F.col("matched"), 1)).alias("high_unmatched"),
+        F.count(F.when(F.col("high") & (F.col("partners") == 0), 1)).alias("high_unmatched"),
         F.count(F.when(~F.col("high"), 1)).alias("low_readings"),
-        F.count(F.when(~F.col("high") & ~F.col("matched"), 1)).alias("low_unmatched"))
+        F.count(F.when(~F.col("high") & (F.col("partners") == 0), 1)).alias("low_unmatched"))
