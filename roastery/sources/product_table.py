@@ -48,9 +48,14 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
 
 
 def renumber(rows: DataFrame, order_col: str = "id", block: int = 1 << 20) -> DataFrame:
-    """Restart serial ids at 1, in ascending order of ``order_col``."""
+    """Restart serial ids at 1, in ascending order of ``order_col``.
+
+    Blocks are id ranges; sparse ids can leave many small blocks, so their
+    totals are scanned one level up in groups of blocks before the last,
+    ordered window.
+    """
     scanned = running(rows.withColumnRenamed(order_col, "_old_id"), [], F.floor(F.col("_old_id") / block),
-                      [F.col("_old_id")], {"id": ("sum", F.lit(1).cast("bigint"))})
+                      [F.col("_old_id")], {"id": ("sum", F.lit(1).cast("bigint"))}, levels=1)
     return scanned.select(*PRODUCT_COLUMNS)
 
 
