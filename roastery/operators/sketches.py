@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roastery.functions.timecols import epoch_ms
 from roastery.operators.decoding import decode_drinks
-from roastery.operators.windows import hopping_starts, tumbling_start
+from roastery.functions.timecols import floor_to
+from roastery.operators.windows import pane_windows, tumbling_start
 
 
 def approx_distinct_products_per_window(feed: DataFrame, size_ms: int = 300_000, rsd: float = 0.01) -> DataFrame:
@@ -21,18 +22,29 @@ def approx_distinct_products_per_window(feed: DataFrame, size_ms: int = 300_000,
 
 
 def approx_calorie_median_by_window(feed: DataFrame, size_ms: int = 30_000, advance_ms: int = 10_000,
-                                    accuracy: int = 10_000) -> DataFrame:
-    """Median and 90th percentile of calories per hopping window (quantile sketches,
-    rank error about 1 / accuracy of the window's rows)."""
+                                    k: int = 2_000) -> DataFrame:
+    """Median and 90th percentile of calories per hopping window.
+
+    Each pane (one advance wide) gets a KLL quantile sketch of its rows;
+    a window merges the sketches of the panes it covers, so rows are sketched
+    once rather than repeated into every window holding them, and only pane
+    sketches are shuffled. KLL sketches merge without losing their error
+    bound: with ``k`` = 2,000 the rank error is about 0.1% of the window's
+    rows, and a window of at most ``k`` rows is exact. The quantiles are
+    values taken by the window's rows.
+    """
     d = decode_drinks(feed, ["ts"]).where(F.col("calories").isNotNull())
-    pairs = d.select(F.explode(hopping_starts(epoch_ms("ts"), size_ms, advance_ms)).alias("window_start"),
-                     "calories")
-    agg = pairs.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.percentile_approx("calories", [0.5, 0.9], accuracy).alias("_q"))
+    panes = d.groupBy(floor_to(epoch_ms("ts"), advance_ms).alias("pane")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.kll_sketch_agg_bigint(F.col("calories").cast("bigint"), k).alias("sketch"))
+    windows = panes.select(F.explode(pane_windows(F.col("pane"), size_ms, advance_ms)).alias("window_start"),
+                           "n", "sketch")
+    agg = windows.groupBy("window_start").agg(F.sum("n").alias("message_count"),
+                                              F.kll_merge_agg_bigint("sketch", k).alias("sketch"))
+    q = F.kll_sketch_get_quantile_bigint(F.col("sketch"), F.array(F.lit(0.5), F.lit(0.9)))
     return agg.select("window_start", (F.col("window_start") + size_ms).alias("window_end"),
-                      "message_count", F.col("_q")[0].alias("median_calories"),
-                      F.col("_q")[1].alias("p90_calories"))
+                      "message_count", q[0].cast("int").alias("median_calories"),
+                      q[1].cast("int").alias("p90_calories"))
 
 
 def approx_top_products(feed: DataFrame, k: int = 20, min_share: float = 0.01) -> DataFrame:

@@ -30,14 +30,6 @@ def tumbling_start(ms: Column, size_ms: int) -> Column:
     return floor_to(ms, size_ms)
 
 
-def hopping_starts(ms: Column, size_ms: int, advance_ms: int) -> Column:
-    """Array of the starts of every hopping window holding ``ms``."""
-    n = -(-size_ms // advance_ms)
-    last = floor_to(ms, advance_ms)
-    starts = F.array(*[last - F.lit(k * advance_ms) for k in range(n)])
-    return F.filter(starts, lambda s: s + F.lit(size_ms) > ms)
-
-
 def round_half_up_2(x: Column) -> Column:
     """Two-decimal rounding as floor(x * 100 + 0.5) / 100 on the binary double."""
     return F.floor(x * 100 + 0.5) / 100
@@ -64,7 +56,7 @@ def hopping_avg_calories(feed: DataFrame, size_ms: int = HOP_SIZE_MS,
     panes = d.groupBy(floor_to(epoch_ms("ts"), advance_ms).alias("pane")).agg(
         F.sum(F.col("calories").cast("double")).alias("total_calories"),
         F.count(F.lit(1)).alias("message_count"))
-    windows = panes.select(F.explode(_pane_windows(F.col("pane"), size_ms, advance_ms)).alias("window_start"),
+    windows = panes.select(F.explode(pane_windows(F.col("pane"), size_ms, advance_ms)).alias("window_start"),
                            "total_calories", "message_count")
     agg = windows.groupBy("window_start").agg(F.sum("total_calories").alias("total_calories"),
                                               F.sum("message_count").cast("int").alias("message_count"))
@@ -74,7 +66,7 @@ def hopping_avg_calories(feed: DataFrame, size_ms: int = HOP_SIZE_MS,
                       .alias("avg_calories_per_drink"))
 
 
-def _pane_windows(pane: Column, size_ms: int, advance_ms: int) -> Column:
+def pane_windows(pane: Column, size_ms: int, advance_ms: int) -> Column:
     """Starts of the hopping windows covering a pane (size a multiple of advance)."""
     if size_ms % advance_ms:
         raise ValueError("pane aggregation needs the window size to be a multiple of the advance")
@@ -146,7 +138,7 @@ def windowed_count(feed: DataFrame, size_ms: int = KEYED_HOP_SIZE_MS,
     """
     panes = feed.where(F.col("key").isNotNull()).groupBy(
         "key", floor_to(epoch_ms("ts"), advance_ms).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
-    windows = panes.select("key", F.explode(_pane_windows(F.col("pane"), size_ms, advance_ms)).alias("window_start"),
+    windows = panes.select("key", F.explode(pane_windows(F.col("pane"), size_ms, advance_ms)).alias("window_start"),
                            "n")
     agg = windows.groupBy("key", "window_start").agg(F.sum("n").alias("message_count"))
     return agg.select("key", "window_start", (F.col("window_start") + size_ms).alias("window_end"),

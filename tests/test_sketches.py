@@ -1,5 +1,6 @@
 """Sketch-based queries stay within their stated error of the exact answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from roastery.functions.timecols import epoch_ms
@@ -20,8 +21,9 @@ def test_distinct_products_within_5_percent(spark, data_dir):
         assert abs(r["distinct_keys_estimate"] - n) <= 0.05 * n and r["message_count"] == m
 
 
-def test_median_ranks_within_1_percent(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_median_ranks_within_1_percent(spark, data_dir, tables):
+    folder = f"{data_dir}/{tables}"
     d = decode_drinks(feeds.read_drink_feed(spark, folder), ["ts"]).where("calories IS NOT NULL")
     values = {}
     for r in d.select(epoch_ms("ts").alias("ms"), "calories").collect():
