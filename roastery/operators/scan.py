@@ -29,8 +29,10 @@ def running(df: DataFrame, group_cols: list[str], block: Column, order_cols: lis
     ``offset div 2^20`` or an event-time bucket). ``specs`` maps an output
     column to ``(kind, value)`` with kind ``sum``, ``max`` or ``min``.
     ``inclusive`` counts the current row; otherwise only rows strictly before
-    it. With ``range_order`` naming a single integral order column, "before"
-    means a strictly smaller value of it, so tied rows never see each other.
+    it. With ``range_order`` naming a single integral order column, the frame
+    goes by its value: inclusive takes every row whose value is at most the
+    current one (ties included), exclusive every row with a smaller value
+    (ties excluded), so tied rows always see the same total.
     ``levels`` > 0 scans the block totals with this same function, grouping
     ``fanout`` consecutive blocks (an integral ``block`` is needed then).
     """
@@ -38,8 +40,9 @@ def running(df: DataFrame, group_cols: list[str], block: Column, order_cols: lis
     d = df.withColumn(blk, block)
     for name, (_, value) in specs.items():
         d = d.withColumn(f"_v_{name}", value)
-    # One exchange on (group, block) serves both the window and the block
-    # totals, so the input is computed once and the exchange is reused.
+    # The in-block window and the block totals both read the input; where it
+    # is expensive to compute (parsed JSON), callers pass rows written once
+    # (session.materialize). The totals aggregate runs on this partitioning.
     d = d.repartition(*group_cols, blk)
 
     within = Window.partitionBy(*group_cols, blk)
