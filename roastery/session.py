@@ -53,9 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="roastery-")
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint writes under the context's checkpoint dir.
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
