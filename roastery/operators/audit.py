@@ -83,6 +83,29 @@ def feed_partition_summary(*feeds: DataFrame) -> DataFrame:
                       "min_ts", "max_ts", "null_keys", "null_values")
 
 
+def missing_offset_ranges(*feeds: DataFrame, offset_block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per (topic, partition): each run of offsets missing between the lowest
+    and highest offset present, as first and last missing offset and count.
+
+    Summed per partition, the counts equal the summary's missing offsets.
+    Each present offset (repeated deliveries once) finds the previous present
+    offset as an exclusive running max over offset blocks, so a partition of
+    any size is scanned in bounded pieces.
+    """
+    out = None
+    for f in feeds:
+        present = f.select("topic", "partition", "offset").dropDuplicates(["topic", "partition", "offset"])
+        prev = running(present, ["topic", "partition"], F.floor(F.col("offset") / offset_block),
+                       [F.col("offset")], {"_prev": ("max", F.col("offset"))}, inclusive=False,
+                       range_order="offset")
+        gaps = prev.where(F.col("offset") - F.col("_prev") > 1).select(
+            "topic", "partition", (F.col("_prev") + 1).alias("first_missing"),
+            (F.col("offset") - 1).alias("last_missing"),
+            (F.col("offset") - F.col("_prev") - 1).alias("missing_count"))
+        out = gaps if out is None else out.unionByName(gaps)
+    return out
+
+
 def latest_commits(group_offsets: DataFrame) -> DataFrame:
     """Latest commit per (group, topic, partition): by commit time, ties to the larger offset."""
     latest = F.max(F.struct("commit_ts", "committed_offset"))

@@ -92,6 +92,11 @@ def feed_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit.feed_partition_summary(_drinks(spark, folder), _nutrition(spark, folder))
 
 
+def missing_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (topic, partition) of both input feeds: each run of missing offsets."""
+    return audit.missing_offset_ranges(_drinks(spark, folder), _nutrition(spark, folder))
+
+
 def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per consumer group and feed partition: how far the latest commit trails the feed."""
     return audit.consumer_group_lag(_drinks(spark, folder), _nutrition(spark, folder),

@@ -269,6 +269,11 @@ FROM o WHERE committed_offset < previous_offset""",
 SELECT window_start, window_start + 30000 AS window_end, sum(n) AS message_count,
        arg_max(key, (n, key)) AS top_key, max(n) AS top_count, max(n) / sum(n) AS top_share
 FROM c GROUP BY window_start""",
+    "missing_offset_ranges": """WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM drink_feed
+           UNION SELECT DISTINCT topic, "partition", "offset" FROM nutrition_feed),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM p)
+SELECT topic, "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missing,
+       "offset" - prev - 1 AS missing_count FROM l WHERE "offset" - prev > 1""",
     "producer_rate_by_window": """SELECT producer, epoch_ms(ts) // 30000 * 30000 AS window_start,
        epoch_ms(ts) // 30000 * 30000 + 30000 AS window_end, count(*) AS message_count,
        CAST(sum(coalesce(octet_length(encode(value)), 0)) AS BIGINT) AS total_bytes,

@@ -229,3 +229,16 @@ def test_pair_reports_match_brute_force(spark):
     assert got == {k: (sum(1 for r in readings if r[0] == k and r[1] and r[3] not in matched),
                        sum(1 for r in readings if r[0] == k and not r[1] and r[3] not in matched))
                    for k in {r[0] for r in readings}}
+
+
+def test_missing_ranges_add_up_to_summary(spark):
+    from roastery.operators import audit
+    from roastery.sources.feeds import ENVELOPE
+    # Made-up offsets with two holes (3-4 and 8) and a repeated delivery of offset 2.
+    offsets = [0, 1, 2, 2, 5, 6, 7, 9]
+    n = spark.createDataFrame([("nutrition-info", "k", "{}", 0, o, at(1_000 * o)) for o in offsets], ENVELOPE)
+    got = sorted((r["first_missing"], r["last_missing"], r["missing_count"])
+                 for r in audit.missing_offset_ranges(n).collect())
+    assert got == [(3, 4, 2), (8, 8, 1)]
+    summary = audit.feed_partition_summary(n).first()
+    assert summary["missing_offsets"] == sum(c for _, _, c in got)
