@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roastery.functions.timecols import epoch_ms
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.scan import running
+from roastery.session import materialize
 from roastery.operators.windows import HOP_ADVANCE_MS, HOP_SIZE_MS, TUMBLE_MS, round_half_up_2, tumbling_start
 
 OFFSET_BLOCK = 1 << 20
@@ -66,10 +67,12 @@ def hopping_grace(feed: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: int =
     if size_ms % advance_ms:
         raise ValueError("pane aggregation needs the window size to be a multiple of the advance")
     n = size_ms // advance_ms
-    # Stream time first, on the raw envelope (its two passes never parse the
-    # payload); then each record's payload is parsed once.
-    timed = with_stream_time(feed.select("partition", "offset", "ts", "value"))
-    d = decode_drinks(timed, ["ms", "stream_ms"]).where(F.col("calories").isNotNull())
+    # Decoded once into narrow rows and written: the stream-time scan reads
+    # them twice and shuffles no payload. Undecodable records stay, since
+    # they advance stream time too.
+    decoded = materialize(decode_drinks(feed, ["partition", "offset", "ts"])
+                          .select("partition", "offset", "ts", "calories"))
+    d = with_stream_time(decoded).where(F.col("calories").isNotNull())
     pane = F.col("ms") - F.pmod(F.col("ms"), F.lit(advance_ms))
     kept = [F.col("stream_ms").isNull() | (pane - k * advance_ms + size_ms > F.col("stream_ms") - grace_ms)
             for k in range(n)]
