@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastery.functions.timecols import epoch_ms
+from roastery.functions.timecols import epoch_ms, floor_to
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.routing import HIGH_CALORIE_DRINK, NO_MILK_CODE
 from roastery.operators.scan import running
@@ -65,3 +65,36 @@ def running_totals_changelog(feed: DataFrame, threshold: int = HIGH_CALORIE_DRIN
                  F.col("_nm_run").alias("value"))), lambda s: s["emit"])
     return (scanned.select("partition", "offset", "ts", F.inline(events))
                    .select("topic", "partition", "offset", "ts", "value"))
+
+
+COMMIT_INTERVAL_MS = 30_000
+
+
+def running_totals_per_commit(feed: DataFrame, threshold: int = HIGH_CALORIE_DRINK,
+                              interval_ms: int = COMMIT_INTERVAL_MS) -> DataFrame:
+    """The two running totals as a reader sees them when updates are coalesced
+    between commits: per commit interval of event time in which a total
+    changed, its value at the end of the interval and how many records
+    updated it there.
+
+    Records are first summed per interval (map-side combined, so the constant
+    key is no hot spot); the cumulative values are a block scan over the
+    interval rows, whose number grows with the time span, not the feed.
+    """
+    d = decode_drinks(feed, ["ts"])
+    is_high = F.coalesce(F.col("calories") > threshold, F.lit(False))
+    is_nm = F.coalesce((F.col("milk") == NO_MILK_CODE) & F.col("calories").isNotNull(), F.lit(False))
+    per = d.groupBy(floor_to(epoch_ms("ts"), interval_ms).alias("commit_start")).agg(
+        F.count(F.when(is_high, 1)).alias("_hi_n"),
+        F.count(F.when(is_nm, 1)).alias("_nm_n"),
+        F.sum(F.when(is_nm, F.col("calories").cast("bigint")).otherwise(F.lit(0).cast("bigint"))).alias("_nm_sum"))
+    scanned = running(per, [], F.floor(F.col("commit_start") / (interval_ms * 4096)), [F.col("commit_start")],
+                      {"_hi_total": ("sum", F.col("_hi_n")), "_nm_total": ("sum", F.col("_nm_sum"))},
+                      levels=1)
+    rows = F.filter(F.array(
+        F.struct(F.lit("high_calorie_count").alias("topic"), F.col("_hi_total").alias("value"),
+                 F.col("_hi_n").alias("updates")),
+        F.struct(F.lit("no_milk_calories_sum").alias("topic"), F.col("_nm_total").alias("value"),
+                 F.col("_nm_n").alias("updates"))), lambda r: r["updates"] > 0)
+    return scanned.select("commit_start", (F.col("commit_start") + interval_ms).alias("commit_end"),
+                          F.inline(rows)).select("topic", "commit_start", "commit_end", "value", "updates")

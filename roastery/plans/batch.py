@@ -126,6 +126,11 @@ def running_totals_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return totals.running_totals_changelog(_drinks(spark, folder))
 
 
+def running_totals_per_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """Both running totals at the end of each 30-second commit interval in which they changed."""
+    return totals.running_totals_per_commit(_drinks(spark, folder))
+
+
 # Windows.
 
 def tumbling_count(spark: SparkSession, folder: str) -> DataFrame:

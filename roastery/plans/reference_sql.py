@@ -281,3 +281,17 @@ SELECT topic, "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missi
        sum(coalesce(octet_length(encode(value)), 0)) / 30.0 AS bytes_per_second
 FROM drink_feed GROUP BY 1, 2, 3""",
 }
+
+ORACLE_SQL["running_totals_per_commit"] = f"""WITH d AS ({DECODED_DRINKS}),
+i AS (SELECT ms // 30000 * 30000 AS commit_start,
+             count(*) FILTER (WHERE calories > 200) AS hi_n,
+             count(*) FILTER (WHERE milk = 0 AND calories IS NOT NULL) AS nm_n,
+             coalesce(sum(calories) FILTER (WHERE milk = 0 AND calories IS NOT NULL), 0) AS nm_sum
+      FROM d GROUP BY 1),
+c AS (SELECT *, sum(hi_n) OVER w AS hi_total, sum(nm_sum) OVER w AS nm_total FROM i
+      WINDOW w AS (ORDER BY commit_start ROWS UNBOUNDED PRECEDING))
+SELECT 'high_calorie_count' AS topic, commit_start, commit_start + 30000 AS commit_end,
+       CAST(hi_total AS BIGINT) AS value, hi_n AS updates FROM c WHERE hi_n > 0
+UNION ALL
+SELECT 'no_milk_calories_sum', commit_start, commit_start + 30000, CAST(nm_total AS BIGINT), nm_n
+FROM c WHERE nm_n > 0"""

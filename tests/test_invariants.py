@@ -42,3 +42,15 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_dir):
     one, many = d.coalesce(1), d.repartition(7, "key")
     for op in (windows.hopping_avg_calories, windows.session_calorie_stats, totals.running_totals_changelog):
         assert _rows(op(one)) == _rows(op(many))
+
+
+def test_last_commit_value_is_the_final_total(spark, data_dir):
+    d = feeds.read_drink_feed(spark, f"{data_dir}/odd")
+    per_commit = totals.running_totals_per_commit(d)
+    last = {r["topic"]: r["value"] for r in per_commit.groupBy("topic").agg(
+        F.max_by("value", "commit_start").alias("value")).collect()}
+    assert last["high_calorie_count"] == totals.high_calorie_count(d).first()["count"]
+    assert last["no_milk_calories_sum"] == totals.no_milk_calories_sum(d).first()["total_calories"]
+    updates = {r["topic"]: r["n"] for r in per_commit.groupBy("topic").agg(F.sum("updates").alias("n")).collect()}
+    changelog = {r["topic"]: r["count"] for r in totals.running_totals_changelog(d).groupBy("topic").count().collect()}
+    assert updates == changelog
