@@ -14,7 +14,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Odd random numbers for the 256 bytes; the second row gives hashes that are independent of the first's.
+_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -59,9 +60,12 @@ class Words:
     """The words of a batch: ``start`` and ``end`` byte positions, 64-bit ``hash``; ``of[i]:of[i + 1]`` are text i's.
 
     With ``lead`` a second hash, ``lead_hash``, covers only the first ``lead`` bytes of each word.
+    With ``strip`` blanks at both ends don't belong to a word, and a word of blanks is none; this
+    is for separators other than blanks. ``family`` 1 gives hashes independent of those of family 0.
     """
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANK, lead: int = 0):
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANK, lead: int = 0,
+                 strip: bool = False, family: int = 0):
         parts: list[tuple[np.ndarray, ...]] = []
         at, n = 0, len(raw)
         while at < n:
@@ -73,7 +77,7 @@ class Words:
                     stop = at + int(found[-1]) + 1
                     break
                 stop = min(n, stop + SLICE_BYTES)
-            parts.append(self._slice(raw, offsets, at, stop, separators, lead))
+            parts.append(self._slice(raw, offsets, at, stop, separators, lead, strip, family))
             at = stop
         empty = np.zeros(0, np.int64)
         joined = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [empty, empty, empty.astype(np.uint64)] + [empty.astype(np.uint64)] * bool(lead)
@@ -82,7 +86,7 @@ class Words:
         self.of = np.searchsorted(self.start, offsets)
 
     @staticmethod
-    def _slice(raw, offsets, at, stop, separators, lead):
+    def _slice(raw, offsets, at, stop, separators, lead, strip, family):
         part = raw[at:stop]
         inside = ~separators[part]
         edge = np.ones(len(part) + 1, bool)
@@ -92,9 +96,13 @@ class Words:
         edges = np.flatnonzero(edge)
         word = inside[edges[:-1]]
         start, end = edges[:-1][word], edges[1:][word]
+        if strip:
+            solid = np.append(np.flatnonzero(~BLANK[part]), len(part))
+            start, last = solid[np.searchsorted(solid, start)], solid[np.searchsorted(solid, end) - 1] + 1
+            start, end = start[start < end], last[start < end]
         power, inverse = _power_tables(len(part))
         total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[LOWER[part]] * power[:len(part)], out=total[1:])
+        np.cumsum(_BYTE_VALUES[family][LOWER[part]] * power[:len(part)], out=total[1:])
         found = [start + at, end + at, mix((total[end] - total[start]) * inverse[start])]
         if lead:
             found.append(mix((total[np.minimum(end, start + lead)] - total[start]) * inverse[start] + np.uint64(lead)))
