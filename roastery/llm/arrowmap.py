@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -14,7 +15,7 @@ PART_BYTES = 4 << 20
 
 def parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """The batch cut into runs of rows holding about ``PART_BYTES`` of text each."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     first, total = 0, 0
     for i, size in enumerate(sizes):
         if total and total + size > PART_BYTES:
