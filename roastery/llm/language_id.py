@@ -108,13 +108,13 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", texts_per_language:
 
     Document frequencies cover every row. The weights are fitted on about
     ``texts_per_language`` whole texts of each language, picked by a hash of
-    ``key``, a fifth of them only for the temperature. Raises ``ValueError``
-    when no row has both a text and a language.
+    ``key``, a fifth of them only for the temperature. Without any row that has
+    both a text and a language, the model answers ``und`` to every text.
     """
     docs = docs.select(key, "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     per_language = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not per_language:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = sorted(per_language)
     frequencies = docs.select("text").mapInArrow(_document_frequencies, "bucket long, n long") \
         .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -194,7 +194,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         languages, scores = [], np.zeros(len(column))
         for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
             part = raw[a:b]
-            if not (_ASCII_LETTER[part[:4096]].any() or any(map(str.isalpha, part.tobytes().decode()))):
+            if not fitted.languages or not (_ASCII_LETTER[part[:4096]].any() or any(map(str.isalpha, part.tobytes().decode()))):
                 languages.append(UNKNOWN)
                 continue
             p = fitted.probabilities(part)
