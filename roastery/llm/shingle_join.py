@@ -33,7 +33,7 @@ from roastery.llm.textarrays import Words, mix, segment_sums, text_buffer
 from roastery.llm.trie import SetTrie
 
 # Shingles that one bucket is meant for, and that one prefix tree may hold.
-BUCKET_SHINGLES = 1 << 21
+BUCKET_SHINGLES = 1 << 20
 TREE_SHINGLES = 1 << 21
 
 
@@ -72,11 +72,14 @@ def _summaries(docs: DataFrame, text: str, width: int) -> DataFrame:
     return docs.select("doc_id", text).mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
-_POSTINGS = "bucket int, docs binary, sizes binary, owners binary, shingles binary"
+_POSTINGS = "bucket int, part long, docs binary, sizes binary, owners binary, shingles binary"
 
 
 def _postings(doc: np.ndarray, of: np.ndarray, shingles: np.ndarray, buckets: int, kind: type) -> pa.RecordBatch:
-    """A row for each bucket that has shingles of these documents. ``kind`` uint32 keeps half of each hash: enough to count by."""
+    """A row for each bucket that has shingles of these documents, which ``part`` names by the first of them.
+
+    ``kind`` uint32 keeps half of each hash: enough to count by.
+    """
     owner = np.repeat(np.arange(len(doc)), np.diff(of)).astype(np.uint32)
     bucket = (shingles % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
@@ -87,10 +90,10 @@ def _postings(doc: np.ndarray, of: np.ndarray, shingles: np.ndarray, buckets: in
         own = order[bounds[b]:bounds[b + 1]]
         present, local = np.unique(owner[own], return_inverse=True)
         small = np.uint16 if len(present) < 1 << 16 else np.uint32
-        rows.append((int(b), doc[present].tobytes(), np.diff(of)[present].astype(np.int32).tobytes(), local.astype(small).tobytes(), values[own].tobytes()))
-    columns = zip(*rows, strict=True) if rows else [()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), *[pa.binary()] * 4), strict=True)],
-                                      names=["bucket", "docs", "sizes", "owners", "shingles"])
+        rows.append((int(b), int(doc[0]), doc[present].tobytes(), np.diff(of)[present].astype(np.int32).tobytes(), local.astype(small).tobytes(), values[own].tobytes()))
+    columns = zip(*rows, strict=True) if rows else [()] * 6
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), *[pa.binary()] * 4), strict=True)],
+                                      names=["bucket", "part", "docs", "sizes", "owners", "shingles"])
 
 
 def _shared(table: pa.Table, kind: type) -> tuple[np.ndarray, ...]:
@@ -124,13 +127,33 @@ def _linkable(docs: DataFrame, summaries: DataFrame, text: str, width: int, perc
                 yield _postings(part.column("doc_id").to_numpy(), of, shingles, buckets, np.uint32)
 
     def count(table: pa.Table) -> pa.Table:
-        doc = _shared(table, np.uint32)[0]
-        found, n = np.unique(doc, return_counts=True)
-        return pa.table({"doc": found, "n": n})
+        # One answer for each row dealt out: how many of its shingles each document shares.
+        rows = table.select(["part", "docs", "sizes", "owners", "shingles"]).to_pylist()
+        shingle = np.concatenate([np.frombuffer(r["shingles"], np.uint32) for r in rows])
+        order = np.argsort(shingle)
+        same = shingle[order][1:] == shingle[order][:-1]
+        several = np.zeros(len(shingle), bool)
+        several[order[1:][same]] = several[order[:-1][same]] = True
+        answers, at = [], 0
+        for r in rows:
+            n = len(r["shingles"]) // 4
+            owners = np.frombuffer(r["owners"], np.uint16 if len(r["owners"]) == 2 * n else np.uint32)
+            shared = np.bincount(owners[several[at:at + n]], minlength=len(r["docs"]) // 8)
+            found = np.flatnonzero(shared)
+            answers.append((np.frombuffer(r["docs"], np.int64)[found].tobytes(), np.frombuffer(r["sizes"], np.int32)[found].tobytes(),
+                            shared[found].astype(np.int32).tobytes()))
+            at += n
+        return pa.table({"part": table["part"], **{c: pa.array(v, pa.binary()) for c, v in zip(("docs", "sizes", "shared"), zip(*answers, strict=True), strict=True)}})
+
+    def decide(table: pa.Table) -> pa.Table:
+        doc, size, n = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("docs", np.int64), ("sizes", np.int32), ("shared", np.int32)))
+        found, at, which = np.unique(doc, return_index=True, return_inverse=True)
+        return pa.table({"doc": found[100 * np.bincount(which, n, len(found)) >= percent * size[at].astype(np.int64)]})
 
     shared = docs.select("doc_id", text).where(F.col("doc_id").isNotNull()).mapInArrow(deal, _POSTINGS) \
-        .groupBy("bucket").applyInArrow(count, "doc long, n long").groupBy("doc").agg(F.sum("n").alias("n"))
-    return summaries.join(shared, F.col("doc_id") == F.col("doc")).where(100 * F.col("n") >= percent * F.col("n_shingles")).drop("doc", "n")
+        .groupBy("bucket").applyInArrow(count, "part long, docs binary, sizes binary, shared binary") \
+        .groupBy("part").applyInArrow(decide, "doc long").distinct()
+    return summaries.join(shared, F.col("doc_id") == F.col("doc")).drop("doc")
 
 
 def _ordered_sets(docs: DataFrame, chosen: DataFrame, text: str, width: int, percent: int) -> DataFrame:
@@ -141,9 +164,10 @@ def _ordered_sets(docs: DataFrame, chosen: DataFrame, text: str, width: int, per
     ``first``: how many of them belong to the prefix in which any similar set
     has one too. Documents without such a prefix can't link and are left out.
     """
-    texts = docs.select("doc_id", text).join(chosen.select("doc_id"), "doc_id", "left_semi")
-    total = chosen.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(1, total // BUCKET_SHINGLES)
+    total = chosen.agg(F.sum("n_shingles")).first()[0]
+    wanted = chosen.select("doc_id")
+    texts = docs.select("doc_id", text).join(wanted, "doc_id", "left_semi")
+    buckets = max(1, (total or 0) // BUCKET_SHINGLES)
 
     def deal(batches):
         for batch in batches:
