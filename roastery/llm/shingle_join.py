@@ -35,6 +35,8 @@ from roastery.llm.trie import SetTrie
 # Shingles that one bucket is meant for, and that one prefix tree may hold.
 BUCKET_SHINGLES = 1 << 20
 TREE_SHINGLES = 1 << 21
+# Up to so many document ids (16 bytes each in memory, twice that while built) are sent to all executors.
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,9 +166,10 @@ def _ordered_sets(docs: DataFrame, chosen: DataFrame, text: str, width: int, per
     ``first``: how many of them belong to the prefix in which any similar set
     has one too. Documents without such a prefix can't link and are left out.
     """
-    total = chosen.agg(F.sum("n_shingles")).first()[0]
+    n_chosen, total = chosen.agg(F.count("*"), F.sum("n_shingles")).first()
     wanted = chosen.select("doc_id")
-    texts = docs.select("doc_id", text).join(wanted, "doc_id", "left_semi")
+    # A few ids go to the texts; only for more do the texts have to be shuffled.
+    texts = docs.select("doc_id", text).join(F.broadcast(wanted) if n_chosen <= MOST_BROADCAST_IDS else wanted, "doc_id", "left_semi")
     buckets = max(1, (total or 0) // BUCKET_SHINGLES)
 
     def deal(batches):
