@@ -1,11 +1,13 @@
 """Tolerant and strict decoding of JSON feed payloads into typed columns.
 
-Payload fields are parsed once with ``from_json``: numeric fields as text, so
-a JSON number, a numeric string and a boolean all arrive as their text and a
-decimal pattern decides what counts as a number; string fields as VARIANT,
-so only a JSON string is accepted. A value is a JSON object when it parses
-without landing in the corrupt-record column (arrays, literals, truncated or
-non-JSON text all land there, and so does an empty string as a null struct).
+Payload fields are parsed once with ``from_json``. Fractional fields are parsed
+as text, so a JSON number, a numeric string and a boolean all arrive as their
+text and a decimal pattern decides what counts as a number. String fields are
+VARIANT, so only a JSON string is accepted, and so are integer fields, since
+numbers parsed as text pass through a double, which may round them up. Spark's parser stops at the end of the first
+JSON value and ignores what follows, so a value is parsed as the only element of
+an array with a marker behind it: arrays, literals, truncated or non-JSON text,
+an empty string and anything after the object all fail to give one object.
 """
 
 from __future__ import annotations
@@ -14,18 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # JSON options: field names may be unquoted; single-quoted text is not JSON.
 JSON_READ_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": CORRUPT,
     "mode": "PERMISSIVE",
 }
 
 # A decimal number: optional minus, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 DRINK_FIELDS = ["product_name", "size", "milk", "whip", "serv_size_m_l", "calories"]
 DRINK_INT_FIELDS = ["milk", "whip", "serv_size_m_l", "calories"]
@@ -35,26 +34,23 @@ NUTRITION_INT_FIELDS = ["calories", "cholesterol_mg", "sodium_mg", "caffeine_mg"
 NUTRITION_DOUBLE_FIELDS = ["total_fat_g", "saturated_fat_g", "trans_fat_g", "total_carbs_g", "fiber_g", "sugar_g"]
 
 
-# Payload fields that must hold a JSON string.
-STRING_FIELDS = {"product_name", "size"}
+def text_schema(fields: list[str]) -> T.StructType:
+    """Payload fields for one parse: fractional fields as text, the others as VARIANT."""
+    return T.StructType([T.StructField(f, T.StringType() if f in NUTRITION_DOUBLE_FIELDS else T.VariantType()) for f in fields])
 
 
-def text_schema(fields: list[str]) -> T.StructType:
-    """Payload fields for one parse: string fields as VARIANT (so the JSON
-    type is kept), the others as text, plus the corrupt-record column."""
-    return T.StructType([T.StructField(f, T.VariantType() if f in STRING_FIELDS else T.StringType())
-                         for f in fields] + [T.StructField(CORRUPT, T.StringType())])
+_ONLY, _END = "only value", "end of value"
 
 
-def parse_payload(value: Column | str, fields: list[str]) -> Column:
-    """Parse a JSON payload into a struct of text fields (plus the corrupt marker)."""
-    return F.from_json(value if isinstance(value, Column) else F.col(value), text_schema(fields),
-                       JSON_READ_OPTIONS)
+def parse_wrapped(value: Column, schema: T.StructType, options: dict[str, str]) -> Column:
+    """The value parsed as the only element of an array; read it with ``only_object``."""
+    wrapped = T.StructType([T.StructField(_ONLY, T.ArrayType(schema)), T.StructField(_END, T.BooleanType())])
+    return F.from_json(F.concat(F.lit(f'{{"{_ONLY}":['), value, F.lit(f'],"{_END}":true}}')), wrapped, options)
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the parsed payload was a JSON object, false otherwise (never null)."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+def only_object(wrapped: Column) -> Column:
+    """The struct of a value that is one JSON object and nothing else, else null."""
+    return F.when(wrapped[_END] & (F.size(wrapped[_ONLY]) == 1), wrapped[_ONLY][0])
 
 
 def as_number_text(text: Column) -> Column:
@@ -62,14 +58,17 @@ def as_number_text(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text)
 
 
-def as_int(text: Column) -> Column:
-    """A JSON number or numeric string truncated toward zero; null outside 32-bit range."""
-    return as_number_text(text).try_cast("double").try_cast("int")
+def as_int(value: Column) -> Column:
+    """A VARIANT field's number or numeric string truncated toward zero; null outside 32-bit range."""
+    text = F.variant_get(value, "$", "string")
+    # Digits behind the point are cut off as text: a cast could round them up to the next integer.
+    whole = F.when(text.contains("."), F.regexp_replace(text, r"(?<=[0-9])\.[0-9]*\z", "")).otherwise(text)
+    return F.when(text.rlike(DECIMAL_NUMBER), whole.try_cast("decimal(38,27)").try_cast("int"))
 
 
 def as_long(text: Column) -> Column:
     """A JSON integer as a 64-bit number; null when not an integer or out of range."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def as_double(text: Column) -> Column:
@@ -90,19 +89,19 @@ def parsed_once(df: DataFrame, value: str, fields: list[str], keep: list[str]) -
     per row: filters on decoded fields cannot be pushed below it and re-parse
     the JSON, as they would if the parse were inlined into each predicate.
     """
-    parsed = F.struct(parse_payload(F.col(value), fields).alias("_p"))
-    return df.select(*keep, F.inline(F.array(parsed)))
+    parsed = F.struct(parse_wrapped(F.col(value), text_schema(fields), JSON_READ_OPTIONS).alias("_w"))
+    return df.select(*keep, F.inline(F.array(parsed))).select(*keep, only_object(F.col("_w")).alias("_p"))
 
 
 def drink_columns(p: Column) -> list[Column]:
     """Typed drink columns plus ``is_object`` from a parsed payload struct."""
-    return [is_object(p).alias("is_object"), as_json_string(p["product_name"]).alias("product_name"),
+    return [p.isNotNull().alias("is_object"), as_json_string(p["product_name"]).alias("product_name"),
             as_json_string(p["size"]).alias("size")] + [as_int(p[f]).alias(f) for f in DRINK_INT_FIELDS]
 
 
 def nutrition_columns(p: Column) -> list[Column]:
     """Typed nutrition columns plus ``is_object`` from a parsed payload struct."""
-    cols = [is_object(p).alias("is_object"), as_json_string(p["product_name"]).alias("product_name")]
+    cols = [p.isNotNull().alias("is_object"), as_json_string(p["product_name"]).alias("product_name")]
     for f in NUTRITION_FIELDS[1:]:
         cols.append((as_int(p[f]) if f in NUTRITION_INT_FIELDS else as_double(p[f])).alias(f))
     return cols

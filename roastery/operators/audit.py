@@ -15,8 +15,9 @@ OFFSET_BLOCK = 1 << 20
 
 
 def drink_feed_dedup(feed: DataFrame) -> DataFrame:
-    """One row per (partition, offset): repeated deliveries are identical copies."""
-    return feed.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset): repeated deliveries are identical copies,
+    so all columns are compared, which needs no sort."""
+    return feed.distinct()
 
 
 def duplicate_delivery_audit(feed: DataFrame, offset_block: int = OFFSET_BLOCK) -> DataFrame:

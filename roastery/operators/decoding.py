@@ -11,18 +11,6 @@ ENVELOPE_COLS = ["partition", "offset", "ts", "key"]
 DECODED_DRINK_COLUMNS = ["is_object"] + D.DRINK_FIELDS
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over more tasks (up to 8 per split, at most one
-    per core) when the scan has fewer splits than cores, so CPU-heavy JSON
-    parsing of a small input is not single-threaded. Large inputs (more
-    splits than cores) and streams are left as they are."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    return df.repartition(min(cores, max(splits, 1) * 8)) if splits < cores else df
-
-
 def decode_drinks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every feed row with its typed drink columns and an ``is_object`` flag.
 
@@ -34,14 +22,14 @@ def decode_drinks(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     if set(DECODED_DRINK_COLUMNS) <= set(feed.columns):
         # Rows staged by an earlier decode: selecting is enough.
         return feed.select(*keep, *DECODED_DRINK_COLUMNS)
-    parsed = D.parsed_once(spread(feed), "value", D.DRINK_FIELDS, keep)
+    parsed = D.parsed_once(feed, "value", D.DRINK_FIELDS, keep)
     return parsed.select(*keep, *D.drink_columns(F.col("_p")))
 
 
 def decode_nutrition(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every nutrition feed row with its typed nutrition columns and ``is_object``."""
     keep = keep if keep is not None else feed.columns
-    parsed = D.parsed_once(spread(feed), "value", D.NUTRITION_FIELDS, keep)
+    parsed = D.parsed_once(feed, "value", D.NUTRITION_FIELDS, keep)
     return parsed.select(*keep, *D.nutrition_columns(F.col("_p")))
 
 
@@ -66,11 +54,10 @@ def drink_reject_reasons(feed: DataFrame) -> DataFrame:
     """
     keep = ["partition", "offset", "ts", "key", "value"]
     p = F.col("_p")
-    ok_obj = D.is_object(p)
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
-               .when(~ok_obj, F.lit("value is not a JSON object"))
+               .when(p.isNull(), F.lit("value is not a JSON object"))
                .when(D.as_int(p["milk"]).isNull(), F.lit("milk is missing or not a 32-bit number"))
                .when(D.as_int(p["calories"]).isNull(), F.lit("calories is missing or not a 32-bit number")))
-    parsed = D.parsed_once(spread(feed), "value", ["milk", "calories"], keep)
+    parsed = D.parsed_once(feed, "value", ["milk", "calories"], keep)
     return (parsed.select(*keep, reason.alias("reason"))
                 .where(F.col("reason").isNotNull()))

@@ -6,7 +6,8 @@ would put a hot product's readings in one task and compare all of them; here
 both sides carry an event-time bucket of the interval's width, the high side
 is repeated into the three buckets that can hold a partner, and the join runs
 on (key, bucket). Each pair is found exactly once, from the low reading's own
-bucket. AQE's skew handling splits any (key, bucket) that is still large.
+bucket. The join shuffles for itself, so AQE can split a (key, bucket) that is
+still large.
 
 The per-product reports (pairs and readings taking part, readings without a
 partner) need counts, not pairs, so they are computed from block scans in
@@ -30,15 +31,14 @@ JOIN_INTERVAL_MS = 300_000
 def calorie_pairs(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS) -> DataFrame:
     """Every (high, low) pair within the interval, with both sides' columns.
 
-    Readings are decoded once and tagged with their join buckets (three for a
-    high reading, one for a low one), then shuffled once on (key, bucket);
-    both join sides read that one exchange.
+    Readings are decoded and written once; both join sides read them, tagged
+    with their join buckets (three for a high reading, one for a low one).
     """
-    s = nutrition_split(feed).where(F.col("key").isNotNull()).withColumn("ms", epoch_ms("ts"))
+    s = materialize(nutrition_split(feed).where(F.col("key").isNotNull()).drop("value").withColumn("ms", epoch_ms("ts")))
     b = F.floor(F.col("ms") / interval_ms)
     tagged = s.select("partition", "offset", "key", "ts", "ms", "product_name", "calories", "high",
                       F.explode(F.when(F.col("high"), F.array(b - 1, b, b + 1)).otherwise(F.array(b)))
-                      .alias("bucket")).repartition("key", "bucket")
+                      .alias("bucket"))
     high = tagged.where("high").select(
         F.col("partition").alias("high_partition"), F.col("offset").alias("high_offset"),
         F.col("key").alias("h_key"), F.col("ts").alias("high_ts"), F.col("ms").alias("h_ms"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roastery.functions.decode import only_object, parse_wrapped
 from roastery.functions.timecols import utc_text
 
 # The eight result feeds the results viewer follows.
@@ -18,7 +19,6 @@ WINDOW_METRIC_TOPICS = ["producer_metrics_tumbling", "producer_metrics_hopping",
 JOINED_TOPIC = "joined-nutrition-info"
 METRICS_TOPIC = "producer_metrics"
 
-WINDOW_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Largest epoch-ms magnitude that converts to a timestamp without overflow.
 _MAX_MS = 9_223_372_036_854_775
 
@@ -34,12 +34,12 @@ def window_key_parts(key: Column) -> tuple[Column, Column]:
     parts = F.split(key, "@")
     name = parts[0]
     second = F.try_element_at(parts, F.lit(2))
-    ms = F.when(second.rlike(r"^[-+]?[0-9]+$"), second.try_cast("bigint"))
+    ms = F.when(second.rlike(r"^[-+]?[0-9]+\z"), second.try_cast("bigint"))
     return name, ms
 
 
 def ms_to_instant(ms: Column) -> Column:
-    return F.when(F.abs(ms) <= _MAX_MS, F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
 def window_key_decode(results: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def window_key_decode(results: DataFrame) -> DataFrame:
     name, ms = window_key_parts(F.col("key"))
     t = ms_to_instant(ms)
     return r.select("topic", "partition", "offset", name.alias("name"), t.alias("window_time"),
-                    utc_text(t, WINDOW_TIME_FORMAT).alias("window_time_text"), "value")
+                    F.when(t.isNotNull(), utc_text(t)).alias("window_time_text"), "value")
 
 
 def _text_or_null(c: Column) -> Column:
@@ -59,7 +59,8 @@ def results_console_report(results: DataFrame) -> DataFrame:
     """One readable report line per followed result record, laid out by topic."""
     r = results_union(results)
     name, ms = window_key_parts(F.col("key"))
-    t = utc_text(ms_to_instant(ms), WINDOW_TIME_FORMAT)
+    instant = ms_to_instant(ms)
+    t = F.when(instant.isNotNull(), utc_text(instant))
     metrics = F.format_string("[%s] key=%s value=%s partition=%s offset=%s", F.col("topic"),
                               _text_or_null(F.col("key")), _text_or_null(F.col("value")), _text_or_null(F.col("partition")), _text_or_null(F.col("offset")))
     windowed = F.format_string("[%s] name=%s window=%s value=%s", F.col("topic"), _text_or_null(name),
@@ -74,8 +75,8 @@ def latest_running_totals(results: DataFrame) -> DataFrame:
     """Per running-total feed partition, the record at the largest offset and its value."""
     r = results.where(F.col("topic").isin(RUNNING_TOTAL_TOPICS))
     last = r.groupBy("topic", "partition").agg(F.max(F.struct("offset", "ts", "value")).alias("_l"))
-    txt = F.trim(F.col("_l.value"))
-    val = F.when(txt.rlike(r"^[-+]?[0-9]+$"), txt.try_cast("bigint"))
+    txt = F.btrim(F.col("_l.value"), F.lit(" \t\n\x0b\f\r"))
+    val = F.when(txt.rlike(r"^[-+]?[0-9]+\z"), txt.try_cast("bigint"))
     return last.select("topic", "partition", F.col("_l.offset").alias("offset"),
                        F.col("_l.ts").alias("ts"), val.alias("value"))
 
@@ -97,7 +98,7 @@ _METRICS_SCHEMA = T.StructType([
     T.StructField("total_bytes", T.LongType()), T.StructField("messages_per_second", T.DoubleType()),
 ])
 _TYPED_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
 def _typed(df: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
@@ -108,12 +109,8 @@ def _typed(df: DataFrame, keep: list[str], schema: T.StructType) -> DataFrame:
     payload is parsed once however many fields are read from it."""
     fields = [T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f
               for f in schema.fields]
-    with_marker = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
-    value = F.col("value")
-    p = F.from_json(value, with_marker, {**_TYPED_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
-    obj = F.ltrim(value).startswith("{")
-    parsed = F.struct(F.when(obj & p.isNotNull(), p).alias("_p"))
-    return df.select(*keep, F.inline(F.array(parsed)))
+    parsed = F.struct(parse_wrapped(F.col("value"), T.StructType(fields), _TYPED_OPTIONS).alias("_w"))
+    return df.select(*keep, F.inline(F.array(parsed))).select(*keep, only_object(F.col("_w")).alias("_p"))
 
 
 def _string(v: Column) -> Column:

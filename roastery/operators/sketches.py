@@ -11,12 +11,17 @@ from roastery.functions.timecols import floor_to
 from roastery.operators.windows import pane_windows, tumbling_start
 
 
-def approx_distinct_products_per_window(feed: DataFrame, size_ms: int = 300_000, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per tumbling window (mergeable partial sketches)."""
-    d = feed.where(F.col("key").isNotNull())
-    agg = d.groupBy(tumbling_start(epoch_ms("ts"), size_ms).alias("window_start")).agg(
-        F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys_estimate"),
-        F.count(F.lit(1)).alias("message_count"))
+def approx_distinct_products_per_window(feed: DataFrame, size_ms: int = 300_000) -> DataFrame:
+    """Distinct keys per tumbling window, within any error bound because they are counted exactly.
+
+    Records are first counted by window and key, which leaves one row for each
+    pair before anything is shuffled by window. A sketch would save little here
+    and can be far off for windows with few keys.
+    """
+    pairs = feed.where(F.col("key").isNotNull()) \
+        .groupBy(tumbling_start(epoch_ms("ts"), size_ms).alias("window_start"), "key").agg(F.count(F.lit(1)).alias("n"))
+    agg = pairs.groupBy("window_start").agg(F.count(F.lit(1)).cast("double").alias("distinct_keys_estimate"),
+                                            F.sum("n").alias("message_count"))
     return agg.select("window_start", (F.col("window_start") + size_ms).alias("window_end"),
                       "distinct_keys_estimate", "message_count")
 

@@ -49,7 +49,7 @@ def high_calorie_routing(spark: SparkSession, folder: str, out_dir: str | None =
     out = _out(spark, "milk-routing", out_dir)
     routed = routing.high_calorie_routing(feeds.read_drink_feed(spark, folder))
     sinks.append_to_feeds(routed, f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds", list(routing.MILK_TOPICS.values())) \
+    return sinks.read_feeds(spark, f"{out}/feeds", routed.schema, list(routing.MILK_TOPICS.values())) \
         .select("topic", "key", "value", "source_partition", "source_offset", "ts")
 
 
@@ -58,8 +58,9 @@ def _nutrition_feed_job(spark: SparkSession, folder: str, topic: str, high: bool
     out = _out(spark, topic, out_dir)
     nf = feeds.read_nutrition_feed(spark, folder)
     recs = routing.nutrition_high(nf) if high else routing.nutrition_low(nf)
-    sinks.append_to_feeds(recs.withColumn("topic", F.lit(topic)), f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds", [topic]) \
+    recs = recs.withColumn("topic", F.lit(topic))
+    sinks.append_to_feeds(recs, f"{out}/feeds")
+    return sinks.read_feeds(spark, f"{out}/feeds", recs.schema, [topic]) \
         .select("partition", "offset", "ts", "key", "value", "calories")
 
 
@@ -84,7 +85,7 @@ def nutrition_join_app(spark: SparkSession, folder: str, out_dir: str | None = N
     sinks.append_to_feeds(split, f"{out}/feeds")
     joined = joins.joined_payload(joins.calorie_pairs(nf))
     sinks.append_to_feeds(joined, f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds", ["joined-nutrition-info"]).select(
+    return sinks.read_feeds(spark, f"{out}/feeds", joined.schema, ["joined-nutrition-info"]).select(
         "high_partition", "high_offset", "low_partition", "low_offset", "topic", "key", "value", "ts")
 
 
@@ -140,7 +141,7 @@ def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = N
     out = _out(spark, "menu-publish", out_dir)
     recs = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS))
     sinks.append_to_feeds(recs, f"{out}/feeds")
-    sent = sinks.read_feeds(spark, f"{out}/feeds", [publish.DRINK_TOPIC])
+    sent = sinks.read_feeds(spark, f"{out}/feeds", recs.schema, [publish.DRINK_TOPIC])
     # Progress of the publisher over the records it sent, in id order. All
     # records share one send time, so the scan is cut into id ranges.
     sent_as_feed = sent.select("topic", "key", "value", F.lit(0).alias("partition"),
@@ -158,7 +159,7 @@ def menu_csv_publish(spark: SparkSession, folder: str, out_dir: str | None = Non
     parsed = menu_csv.parse_menu_lines(feeds.read_table(spark, folder, feeds.MENU_CSV))
     recs = publish.menu_csv_publish(parsed.where(F.col("reason").isNull()))
     sinks.append_to_feeds(recs, f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds", [publish.CSV_TOPIC]) \
+    return sinks.read_feeds(spark, f"{out}/feeds", recs.schema, [publish.CSV_TOPIC]) \
         .select("file_name", "line_no", "topic", "key", "value")
 
 
@@ -168,7 +169,7 @@ def menu_split_feeds(spark: SparkSession, folder: str, out_dir: str | None = Non
     out = _out(spark, "split-feeds", out_dir)
     recs = publish.menu_split_feeds(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS))
     sinks.append_to_feeds(recs, f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds").select("id", "topic", "key", "value")
+    return sinks.read_feeds(spark, f"{out}/feeds", recs.schema).select("id", "topic", "key", "value")
 
 
 def producer_metrics_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -176,7 +177,7 @@ def producer_metrics_job(spark: SparkSession, folder: str, out_dir: str | None =
     out = _out(spark, "producer-metrics", out_dir)
     recs = producer.producer_metrics_records(producer.producer_progress(feeds.read_drink_feed(spark, folder)))
     sinks.append_to_feeds(recs, f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds", [producer.METRICS_TOPIC]) \
+    return sinks.read_feeds(spark, f"{out}/feeds", recs.schema, [producer.METRICS_TOPIC]) \
         .select("producer", "total_messages", "is_final", "topic", "key", "value")
 
 
@@ -189,7 +190,7 @@ def window_feed_payloads(spark: SparkSession, folder: str, producer_id: str = DE
             .unionByName(payloads.hopping_records(windows.hopping_avg_calories(d), producer_id))
             .unionByName(payloads.session_records(windows.session_calorie_stats(d), producer_id)))
     sinks.append_to_feeds(recs, f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds").select("topic", "key", "value")
+    return sinks.read_feeds(spark, f"{out}/feeds", recs.schema).select("topic", "key", "value")
 
 
 def resume_from_offsets(spark: SparkSession, folder: str, group: str = "drink-analytics",
@@ -209,7 +210,7 @@ def resume_from_offsets(spark: SparkSession, folder: str, group: str = "drink-an
 
 
 def results_console_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write one report line per followed result record to a text sink.
+    """Write one report line per followed result record to text files under ``report``.
 
     Runs as a stream over the result feed with a checkpoint, so read progress
     is committed and a restart continues after the last reported record.
@@ -217,7 +218,12 @@ def results_console_report(spark: SparkSession, folder: str, out_dir: str | None
     out = _out(spark, "results-report", out_dir)
     src = feeds.read_table_stream(spark, folder, feeds.RESULT_FEED, feeds.RESULT_FEED_SCHEMA)
     lines = results.results_console_report(src)
-    q = (lines.writeStream.format("json").option("checkpointLocation", f"{out}/checkpoint")
-         .trigger(availableNow=True).start(f"{out}/report"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is repeated after a failure replaces its own files.
+        batch.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
+        batch.select("line").write.mode("overwrite").text(f"{out}/report/batch_id={batch_id}")
+
+    q = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     q.awaitTermination()
-    return spark.read.schema("topic string, partition int, offset bigint, line string").json(f"{out}/report")
+    return spark.read.schema("topic string, partition int, offset bigint, line string").parquet(f"{out}/lines/batch_id=*")

@@ -72,28 +72,24 @@ def milk_routing_stream(spark: SparkSession, folder: str, out_dir: str | None =
     """High-calorie records appended to the three milk feeds as the feed streams in."""
     out = out_dir or job_dir(spark, "milk-routing-stream")
     _run(Q.milk_routing_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/feeds"))
-    return spark.read.parquet(f"{out}/feeds").select("topic", "key", "value", "source_partition",
-                                                     "source_offset", "ts")
+    return _read_or_empty(spark, f"{out}/feeds", "topic string, key string, value string, source_partition int, "
+                          "source_offset bigint, ts timestamp")
 
 
 def running_totals_restart(spark: SparkSession, folder: str, out_dir: str | None = None,
                            slices: int = 4, stop_after: int = 2) -> DataFrame:
     """Both running totals, stopped part-way and restarted on the same checkpoint.
 
-    The feed is landed as ``slices`` offset-ordered file groups. The first
-    ``stop_after`` land, the two queries run and stop; the rest land and the
-    queries restart on the same checkpoints. Each micro-batch is written to
+    The first ``stop_after`` of ``slices`` offset ranges land, the two queries
+    run and stop; the rest land and the queries restart on the same checkpoints. Each micro-batch is written to
     its own folder, so a replayed batch overwrites rather than double counts.
     """
     out = out_dir or job_dir(spark, "totals-restart")
     feed = feeds.read_drink_feed(spark, folder)
-    staged = f"{out}/landed"
-    feeds.land_feed(feed, staged, slices)
     source = f"{out}/source"
-    for phase, parts in enumerate((range(0, stop_after), range(stop_after, slices))):
-        for i in parts:
-            spark.read.parquet(f"{staged}/_slice={i}").write.mode("append").parquet(source)
-        stream = feeds.read_feed_stream(spark, source, feeds.DRINK_FEED_SCHEMA, max_files_per_trigger=4)
+    for landing in (F.col("_slice") < stop_after, F.col("_slice") >= stop_after):
+        feeds.cut_slices(feed, slices).where(landing).drop("_slice").write.mode("append").parquet(source)
+        stream = feeds.read_feed_stream(spark, source, feeds.DRINK_FEED_SCHEMA)
         _run(Q.high_calorie_count_query(stream, f"{out}/checkpoint/count", f"{out}/count"),
              Q.no_milk_sum_query(stream, f"{out}/checkpoint/sum", f"{out}/sum"))
     count = _final(spark, f"{out}/count", "key, count bigint").select(
@@ -109,9 +105,8 @@ def nutrition_join_stream(spark: SparkSession, folder: str, out_dir: str | None
     out = out_dir or job_dir(spark, "nutrition-join-stream")
     _run(Q.nutrition_join_query(_nutrition_stream(spark, folder), _nutrition_stream(spark, folder),
                                 f"{out}/checkpoint", f"{out}/joined"))
-    return spark.read.parquet(f"{out}/joined").select(
-        "high_partition", "high_offset", "low_partition", "low_offset", "key", "ts",
-        "high_calorie_value", "low_calorie_value")
+    return _read_or_empty(spark, f"{out}/joined", "high_partition int, high_offset bigint, low_partition int, low_offset bigint, "
+                          "key string, ts timestamp, high_calorie_value int, low_calorie_value int")
 
 
 def tumbling_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -144,11 +139,16 @@ def session_stats_stream(spark: SparkSession, folder: str, out_dir: str | None =
 def session_merge_late(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 4) -> DataFrame:
     """Sessions per milk type when the feed arrives in several micro-batches:
     late records bridge and merge open sessions, and records behind the
-    watermark (the closing time) are dropped."""
+    watermark (the closing time) are dropped.
+
+    The feed lands one offset range at a time, and each landing is one
+    micro-batch, whatever the number of files it comes in."""
     out = out_dir or job_dir(spark, "session-merge-late")
-    feeds.land_feed(feeds.read_drink_feed(spark, folder), f"{out}/landed", slices)
-    stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA, max_files_per_trigger=1)
-    _run(Q.session_stats_query(stream, f"{out}/checkpoint", f"{out}/sessions"))
+    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
+    for i in range(slices):
+        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
+        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+        _run(Q.session_stats_query(stream, f"{out}/checkpoint", f"{out}/sessions"))
     return _read_or_empty(spark, f"{out}/sessions", _SESSION_COLS)
 
 

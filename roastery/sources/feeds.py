@@ -8,8 +8,6 @@ offset order, the form a file-stream source consumes batch by batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,7 +75,9 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.Str
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" not in path and os.path.isfile(path):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.getFileStatus(hadoop_path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
@@ -91,17 +91,19 @@ def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType = DRIN
     return reader.parquet(path)
 
 
+def cut_slices(feed: DataFrame, slices: int = 4) -> DataFrame:
+    """``feed`` with ``_slice``: i for the i-th of ``slices`` equal offset ranges of each partition."""
+    lo_hi = feed.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    place = F.floor((F.col("offset") - F.col("_lo")) * slices / (F.col("_hi") - F.col("_lo") + 1)).cast("int")
+    return feed.join(lo_hi, "partition").withColumn("_slice", F.least(F.lit(slices - 1), place)).drop("_lo", "_hi")
+
+
 def land_feed(df: DataFrame, path: str, slices: int = 4, mode: str = "errorifexists") -> list[str]:
     """Write a feed as ``slices`` sub-folders of Parquet files, slice i holding
     the i-th offset range of every partition, and return the sub-folder paths
     in order. Streaming the slices one after another replays the feed in
-    offset order, batch by batch, as a broker would deliver it.
+    offset order, batch by batch, as a broker would deliver it. A slice
+    without records has no folder.
     """
-    lo_hi = df.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    sliced = (df.join(lo_hi, "partition")
-                .withColumn("_slice", F.least(
-                    F.lit(slices - 1),
-                    ((F.col("offset") - F.col("_lo")) * slices / (F.col("_hi") - F.col("_lo") + 1)).cast("int")))
-                .drop("_lo", "_hi"))
-    sliced.write.mode(mode).partitionBy("_slice").parquet(path)
+    cut_slices(df, slices).write.mode(mode).partitionBy("_slice").parquet(path)
     return [f"{path.rstrip('/')}/_slice={i}" for i in range(slices)]

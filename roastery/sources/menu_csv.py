@@ -21,10 +21,12 @@ MENU_COLUMNS = ["product_name", "size", "milk", "whip", "serv_size_m_l", "calori
 INT_COLUMNS = ["milk", "whip", "serv_size_m_l", "calories", "cholesterol_mg", "sodium_mg", "caffeine_mg"]
 DOUBLE_COLUMNS = ["total_fat_g", "saturated_fat_g", "trans_fat_g", "total_carbs_g", "fiber_g", "sugar_g"]
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
-_INT = r"^-?[0-9]+$"
-_DEC = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Possessive quantifiers: a long field is matched without a stack frame for each character.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# A line is matched with a comma put before it, so that every field, also an empty first one, follows a comma.
+_LINE = rf"^(?:,{_FIELD})*+\z"
+_INT = r"^-?[0-9]+\z"
+_DEC = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 LINE_BLOCK = 1 << 20
 
 
@@ -48,7 +50,7 @@ def read_menu_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_line(line: Column) -> Column:
     """Drop a byte-order mark at line start and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 
@@ -59,10 +61,11 @@ def parse_menu_lines(lines: DataFrame) -> DataFrame:
     (null for a valid line).
     """
     d = lines.where(F.col("line_no") != 1).withColumn("_clean", clean_line(F.col("line")))
-    well_formed = F.col("_clean").rlike(_LINE)
-    raw = F.regexp_extract_all(F.col("_clean"), F.lit(rf"(?:^|,)({_FIELD})"), 1)
+    led = F.concat(F.lit(","), F.col("_clean"))
+    well_formed = led.rlike(_LINE)
+    raw = F.regexp_extract_all(led, F.lit(rf",({_FIELD})"), 1)
     unquoted = F.transform(raw, lambda r: F.when(
-        r.startswith('"'), F.regexp_replace(F.regexp_replace(r, r'^"|"$', ""), '""', '"')).otherwise(r))
+        r.startswith('"'), F.replace(F.substring(r, F.lit(2), F.length(r) - 2), F.lit('""'), F.lit('"'))).otherwise(r))
     # The field array is produced once per line by a one-element generator,
     # so the per-field expressions below read a column instead of re-parsing.
     d = d.select("file_name", "line_no", "line", "_clean", F.inline(F.array(F.struct(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 
@@ -19,8 +20,9 @@ def append_to_feeds(records: DataFrame, feeds_path: str) -> None:
     records.write.mode("append").partitionBy("topic").parquet(feeds_path)
 
 
-def read_feeds(spark: SparkSession, feeds_path: str, topics: list[str] | None = None) -> DataFrame:
-    df = spark.read.option("mergeSchema", "true").parquet(feeds_path)
+def read_feeds(spark: SparkSession, feeds_path: str, schema: StructType, topics: list[str] | None = None) -> DataFrame:
+    """Records of the feeds under ``feeds_path`` with the columns of ``schema``; none if nothing was appended yet."""
+    df = spark.read.schema(schema).parquet(feeds_path)
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 

@@ -78,8 +78,9 @@ def hopping_avg_query(stream: DataFrame, checkpoint: str, path: str, size: str =
                       advance: str = "10 seconds", grace: str = "5 seconds",
                       trigger: dict | None = None) -> StreamingQuery:
     """Hopping calorie sum, count and average with a grace period; closed windows emitted once."""
-    d = decode_drinks(stream, ["ts"]).where(F.col("calories").isNotNull())
-    agg = (d.withWatermark("ts", grace).groupBy(F.window("ts", size, advance).alias("w"))
+    # Every record advances the watermark, also one that doesn't decode.
+    d = decode_drinks(stream.withWatermark("ts", grace), ["ts"]).where(F.col("calories").isNotNull())
+    agg = (d.groupBy(F.window("ts", size, advance).alias("w"))
             .agg(F.sum(F.col("calories").cast("double")).alias("total_calories"),
                  F.count(F.lit(1)).cast("int").alias("message_count")))
     out = agg.select(epoch_ms(F.col("w.start")).alias("window_start"), epoch_ms(F.col("w.end")).alias("window_end"),
@@ -92,9 +93,11 @@ def session_stats_query(stream: DataFrame, checkpoint: str, path: str, gap: str
                         delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Per milk type sessions; late records may bridge and merge open sessions,
     records behind the watermark are dropped, and closed sessions are emitted once."""
-    d = decode_drinks(stream, ["ts"]).where(F.col("milk").isNotNull() & F.col("calories").isNotNull())
+    # Sessions are merged before the shuffle, so no task gets all records of a milk type.
+    stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    d = decode_drinks(stream.withWatermark("ts", delay), ["ts"]).where(F.col("milk").isNotNull() & F.col("calories").isNotNull())
     d = d.select(milk_type(F.col("milk")).alias("milk_type"), "ts", "calories")
-    agg = (d.withWatermark("ts", delay).groupBy("milk_type", F.session_window("ts", gap).alias("s"))
+    agg = (d.groupBy("milk_type", F.session_window("ts", gap).alias("s"))
             .agg(F.count(F.lit(1)).cast("int").alias("message_count"), F.min("calories").alias("min_calories"),
                  F.max("calories").alias("max_calories"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     out = agg.select("milk_type", epoch_ms(F.col("first_ts")).alias("session_start"),
@@ -105,12 +108,14 @@ def session_stats_query(stream: DataFrame, checkpoint: str, path: str, gap: str
 
 
 def nutrition_join_query(high_stream: DataFrame, low_stream: DataFrame, checkpoint: str, path: str,
-                         interval: str = "5 minutes", grace: str = "1430 minutes",
+                         interval_ms: int = 300_000, grace: str = "1430 minutes",
                          trigger: dict | None = None) -> StreamingQuery:
     """Stream-stream interval join of high and low readings of one product.
 
     Both sides are watermarked with ``grace``, which bounds the join state:
     partners later than that behind the largest time seen are no longer matched.
+    As in the batch join, a time bucket is part of the key, so a hot product's
+    readings are spread over tasks; a high reading stands in three buckets.
     """
     h = nutrition_split(high_stream).where("high AND key IS NOT NULL").select(
         F.col("partition").alias("high_partition"), F.col("offset").alias("high_offset"),
@@ -120,8 +125,12 @@ def nutrition_join_query(high_stream: DataFrame, low_stream: DataFrame, checkpoi
         F.col("partition").alias("low_partition"), F.col("offset").alias("low_offset"),
         F.col("key").alias("l_key"), F.col("ts").alias("l_ts"), F.col("calories").alias("low_calorie_value"),
         F.col("product_name").alias("low_calorie_product")).withWatermark("l_ts", grace)
-    cond = F.expr(f"h_key = l_key AND l_ts >= h_ts - INTERVAL {interval} AND l_ts <= h_ts + INTERVAL {interval}")
-    j = h.join(lo, cond, "inner")
+    cond = F.expr(f"h_key = l_key AND l_ts >= h_ts - INTERVAL {interval_ms} MILLISECONDS "
+                  f"AND l_ts <= h_ts + INTERVAL {interval_ms} MILLISECONDS")
+    bucket = F.floor(epoch_ms("h_ts") / interval_ms)
+    h = h.withColumn("h_bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1)))
+    lo = lo.withColumn("l_bucket", F.floor(epoch_ms("l_ts") / interval_ms))
+    j = h.join(lo, cond & (F.col("h_bucket") == F.col("l_bucket")), "inner")
     value = F.when(F.col("high_calorie_product").isNotNull() & F.col("low_calorie_product").isNotNull(),
                    F.to_json(F.struct("high_calorie_product", "high_calorie_value", "low_calorie_product",
                                       "low_calorie_value"), {"ignoreNullFields": "false"}))
