@@ -98,7 +98,19 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
         plan.append(((capacity,), int(left[capacity])))
         left[capacity] = 0
     patterns = fill_patterns(left)
-    repeats = np.floor(fit_repeats(patterns, left) + 1e-6).astype(np.int64) if len(patterns) else np.zeros(0, np.int64)
+    fitted = fit_repeats(patterns, left) if len(patterns) else np.zeros(0)
+    rests = [_repeat(patterns, np.floor(share * fitted + 1e-6).astype(np.int64), left) for share in _SHARES]
+    return plan + min(rests, key=lambda rest: sum(n for _, n in rest))
+
+
+# How much of the fitted repeats to use. Full sequences use up short pieces that may be needed beside long ones, so
+# several shares are tried on the histogram and the plan with the fewest sequences is taken.
+_SHARES = (1.0, 0.5, 0.2, 0.05)
+
+
+def _repeat(patterns: np.ndarray, repeats: np.ndarray, counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Patterns with their repeats as far as pieces last, and a best-fit packing of what is left."""
+    left, plan = counts.copy(), []
     for k in np.argsort(-repeats, kind="stable"):
         if not repeats[k]:
             break
