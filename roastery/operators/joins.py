@@ -1,4 +1,5 @@
-"""Interval join of high- and low-calorie nutrition readings of one product.
+"""Joins over time: high- with low-calorie readings of one product, and drink
+records with the latest reading of their product.
 
 A high reading h and a low reading l pair when their keys are equal (exact
 text, non-null) and ``|h.ts - l.ts| <= interval``. Joining on the key alone
@@ -19,13 +20,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roastery.functions.decode import NUTRITION_FIELDS
 from roastery.functions.timecols import epoch_ms
+from roastery.operators.decoding import decode_nutrition
 from roastery.operators.routing import nutrition_split
 from roastery.operators.scan import running
 from roastery.operators.totals import TIME_GRAIN_MS, TIME_SCAN_LEVELS
 from roastery.session import materialize
 
 JOIN_INTERVAL_MS = 300_000
+READING_FIELDS = NUTRITION_FIELDS[1:]
 
 
 def calorie_pairs(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS) -> DataFrame:
@@ -127,3 +131,28 @@ def unmatched_readings(feed: DataFrame, interval_ms: int = JOIN_INTERVAL_MS,
         F.count(F.when(F.col("high") & (F.col("partners") == 0), 1)).alias("high_unmatched"),
         F.count(F.when(~F.col("high"), 1)).alias("low_readings"),
         F.count(F.when(~F.col("high") & (F.col("partners") == 0), 1)).alias("low_unmatched"))
+
+
+def latest_readings(drinks: DataFrame, nutrition: DataFrame, grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
+    """Every drink record with the latest nutrition reading of its product known at that time.
+
+    Readings and records of one product are put in one time order (a reading
+    before a record of the same time) and the latest reading is carried along
+    by a block scan, so a hot product is spread over blocks of event time and
+    no record is paired with readings it does not keep. Of readings with one
+    time the larger (partition, offset) wins. Records without a key have no
+    reading and skip the scan. Payloads of drink records are never read.
+    """
+    # Decoded once; the scan reads its input twice.
+    readings = materialize(decode_nutrition(nutrition, ["partition", "offset", "ts", "key"])
+                           .where(F.col("is_object") & F.col("key").isNotNull())
+                           .select("key", "ts", F.struct("ts", "partition", "offset", *READING_FIELDS).alias("reading")))
+    records = drinks.select("partition", "offset", "ts", "key")
+    events = readings.withColumn("is_record", F.lit(False)).unionByName(
+        records.where("key IS NOT NULL").withColumn("is_record", F.lit(True)), allowMissingColumns=True)
+    known = running(events, ["key"], F.floor(epoch_ms("ts") / grain_ms), [F.col("ts"), F.col("is_record")],
+                    {"latest": ("max", F.col("reading"))}, levels=TIME_SCAN_LEVELS).where("is_record")
+    rows = known.select("partition", "offset", "ts", "key", "latest").unionByName(
+        records.where("key IS NULL"), allowMissingColumns=True)
+    return rows.select("partition", "offset", "ts", "key", *[F.col(f"latest.{c}").alias(f"reading_{c}") for c in ("partition", "offset", "ts")],
+                       *[f"latest.{c}" for c in READING_FIELDS])

@@ -16,6 +16,8 @@ FOLLOWED_TOPICS = ["no_milk_drinks", "coconut_milk_drinks", "other_milk_drinks",
 WINDOWED_TOPICS = ["windowed_calories", "windowed_count"]
 RUNNING_TOTAL_TOPICS = ["high_calorie_count", "no_milk_calories_sum"]
 WINDOW_METRIC_TOPICS = ["producer_metrics_tumbling", "producer_metrics_hopping", "producer_metrics_session"]
+# Topics where a later record replaces an earlier one with the same key.
+REPLACING_TOPICS = RUNNING_TOTAL_TOPICS + WINDOWED_TOPICS + WINDOW_METRIC_TOPICS
 JOINED_TOPIC = "joined-nutrition-info"
 METRICS_TOPIC = "producer_metrics"
 

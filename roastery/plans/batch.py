@@ -350,3 +350,8 @@ def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
 def hot_key_window_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per 30-second window: the busiest product key and its share of records."""
     return sketches.hot_key_window_share(_drinks(spark, folder))
+
+
+def drink_nutrition_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drink record with the latest nutrition reading of its product known at that time."""
+    return joins.latest_readings(_drinks(spark, folder), _nutrition(spark, folder))

@@ -89,6 +89,17 @@ def nutrition_join_app(spark: SparkSession, folder: str, out_dir: str | None = N
         "high_partition", "high_offset", "low_partition", "low_offset", "topic", "key", "value", "ts")
 
 
+def _quarantined(spark: SparkSession, parsed: DataFrame, out: str, strict: bool) -> DataFrame:
+    """The valid ones of ``parsed`` menu lines, after the others were written to ``out``/quarantine."""
+    sinks.write_table(parsed.where(F.col("reason").isNotNull())
+                      .select("file_name", "line_no", "line", "reason"), f"{out}/quarantine")
+    if strict:
+        n = spark.read.parquet(f"{out}/quarantine").count()
+        if n:
+            raise RejectedInputError(f"{n} menu CSV lines are invalid; the product table was not changed")
+    return parsed.where(F.col("reason").isNull())
+
+
 def menu_csv_load(spark: SparkSession, folder: str, strict: bool = False, table_path: str | None = None,
                   out_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
     """Load menu CSV lines into the product table.
@@ -104,14 +115,8 @@ def menu_csv_load(spark: SparkSession, folder: str, strict: bool = False, table_
     target = table_path or f"{out}/coffee_products"
     lines = (menu_csv.read_menu_csv_files(spark, csv_path) if csv_path
              else feeds.read_table(spark, folder, feeds.MENU_CSV))
-    parsed = menu_csv.parse_menu_lines(lines)
-    sinks.write_table(parsed.where(F.col("reason").isNotNull())
-                      .select("file_name", "line_no", "line", "reason"), f"{out}/quarantine")
-    if strict:
-        n = spark.read.parquet(f"{out}/quarantine").count()
-        if n:
-            raise RejectedInputError(f"{n} menu CSV lines are invalid; the product table was not changed")
-    rows = menu_csv.number_rows(parsed.where(F.col("reason").isNull())).select(*product_table.PRODUCT_COLUMNS)
+    valid = _quarantined(spark, menu_csv.parse_menu_lines(lines), out, strict)
+    rows = menu_csv.number_rows(valid).select(*product_table.PRODUCT_COLUMNS)
     product_table.write_parquet_table(rows, target)
     return spark.read.parquet(target)
 
@@ -122,18 +127,33 @@ def menu_table_reload(spark: SparkSession, folder: str, table_path: str | None =
     """Empty the product table keeping its schema, restart ids at 1 and load the rows again.
 
     With a JDBC URL the table is truncated in place (schema and definitions
-    kept); otherwise the Parquet table is replaced in one overwrite with the
-    same schema.
+    kept). Otherwise the rows of the Parquet table at ``table_path`` are
+    replaced in one overwrite; rows that do not fit its schema are refused.
     """
     rows = product_table.reload_rows(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS))
     if jdbc_url:
         product_table.write_jdbc_table(rows, jdbc_url, jdbc_table, truncate=True)
         return product_table.read_jdbc_table(spark, jdbc_url, jdbc_table)
     target = table_path or f"{_out(spark, 'menu-reload', out_dir)}/coffee_products"
-    product_table.write_parquet_table(rows, target)
+    product_table.truncate_and_load(rows, target)
     return spark.read.parquet(target)
 
 
+def menu_refresh(spark: SparkSession, folder: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Merge a new menu export into the product table: known drinks are
+    updated, new ones added, superseded rows removed and the rest kept.
+
+    All lines are validated first; invalid ones go to a quarantine table with
+    a reason and, in strict mode, end the job. The merged table is written
+    beside the old one, so a failed merge leaves a whole table behind.
+    """
+    out = _out(spark, "menu-refresh", out_dir)
+    parsed = _quarantined(spark, menu_csv.parse_menu_lines(feeds.read_table(spark, folder, feeds.MENU_CSV)), out, strict)
+    merged = product_table.merge_products(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS), parsed)
+    product_table.write_parquet_table(merged, f"{out}/coffee_products")
+    return spark.read.parquet(f"{out}/coffee_products")
+
+
 def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = None,
                        producer_id: str = "db-publisher") -> DataFrame:
     """Publish every product row on coffee_products, and the publisher's

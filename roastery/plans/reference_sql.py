@@ -295,3 +295,17 @@ SELECT 'high_calorie_count' AS topic, commit_start, commit_start + 30000 AS comm
 UNION ALL
 SELECT 'no_milk_calories_sum', commit_start, commit_start + 30000, CAST(nm_total AS BIGINT), nm_n
 FROM c WHERE nm_n > 0"""
+
+ORACLE_SQL["drink_nutrition_enrich"] = f"""WITH n AS ({DECODED_NUTRITION}),
+r AS (SELECT DISTINCT ON (key, ts) * FROM n WHERE is_object AND key IS NOT NULL
+      ORDER BY key, ts, "partition" DESC, "offset" DESC)
+SELECT d."partition", d."offset", d.ts, d.key, r."partition" AS reading_partition, r."offset" AS reading_offset,
+       r.ts AS reading_ts, r.calories, r.total_fat_g, r.saturated_fat_g, r.trans_fat_g, r.cholesterol_mg, r.sodium_mg,
+       r.total_carbs_g, r.fiber_g, r.sugar_g, r.caffeine_mg
+FROM drink_feed d ASOF LEFT JOIN r ON d.key = r.key AND d.ts >= r.ts"""
+
+ORACLE_SQL["result_feed_current"] = """WITH l AS (SELECT DISTINCT ON (topic, "partition", key) * FROM result_feed
+      WHERE key IS NOT NULL AND topic IN ('high_calorie_count', 'no_milk_calories_sum', 'windowed_calories', 'windowed_count',
+            'producer_metrics_tumbling', 'producer_metrics_hopping', 'producer_metrics_session')
+      ORDER BY topic, "partition", key, "offset" DESC)
+SELECT topic, "partition", key, value, "offset", ts FROM l WHERE value IS NOT NULL"""

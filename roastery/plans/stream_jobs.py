@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.functions import payloads
+from roastery.operators.results import REPLACING_TOPICS
 from roastery.session import job_dir
 from roastery.sources import feeds, sinks
 from roastery.streaming import queries as Q
+from roastery.streaming.keyed_table import current_records, keyed_table_query
 
 DEFAULT_PRODUCER_ID = "drink-producer"
 
@@ -161,6 +163,15 @@ def producer_progress_stream(spark: SparkSession, folder: str, out_dir: str | No
                           "report_ts timestamp, messages_per_second double")
 
 
+def result_feed_current(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The current totals and window results: a table to which the updates and
+    deletions of the result feeds are applied as they stream in."""
+    out = out_dir or job_dir(spark, "current-results")
+    src = feeds.read_table_stream(spark, folder, feeds.RESULT_FEED, feeds.RESULT_FEED_SCHEMA)
+    _run(keyed_table_query(src.where(F.col("topic").isin(REPLACING_TOPICS)), f"{out}/checkpoint", f"{out}/table"))
+    return current_records(spark, f"{out}/table")
+
+
 def drink_stream_analytics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The main streaming application: routing, both running totals and the
     three window feeds run together over the drink feed. Returns every record

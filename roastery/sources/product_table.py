@@ -7,13 +7,16 @@ validated, so a bad input never leaves a partial table behind.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators.scan import running
-from roastery.sources.menu_csv import MENU_COLUMNS
+from roastery.session import materialize
+from roastery.sources.menu_csv import MENU_COLUMNS, number_rows
 
 PRODUCT_COLUMNS = ["id"] + MENU_COLUMNS
+DRINK_IDENTITY = ["product_name", "size", "milk", "whip"]
 
 # Column types for a database table created by a load.
 JDBC_COLUMN_TYPES = ("product_name VARCHAR(2000), size VARCHAR(50)")
@@ -24,6 +27,25 @@ def write_parquet_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def truncate_and_load(rows: DataFrame, path: str) -> None:
+    """Replace the rows of the table at ``path``, which keeps its column names, order and types.
+
+    Rows that lack a column, have a further one or another type are refused
+    with a ``ValueError`` before the table is touched. Without a table at
+    ``path``, one is created.
+    """
+    try:
+        table = rows.sparkSession.read.parquet(path).schema
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        table = rows.schema
+    want, have = ({f.name: f.dataType for f in s} for s in (table, rows.schema))
+    if want != have:
+        raise ValueError(f"rows with columns {have} do not fit the table at {path} with columns {want}")
+    write_parquet_table(rows.select(*table.names), path)
+
+
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
                      truncate: bool = False, batch_size: int = 10_000) -> None:
     """Replace a database table. ``truncate`` empties it and keeps its schema
@@ -64,6 +86,28 @@ def reload_rows(products: DataFrame) -> DataFrame:
     return renumber(products.select(*PRODUCT_COLUMNS))
 
 
+def merge_products(products: DataFrame, export: DataFrame) -> DataFrame:
+    """The product table after a new menu export, one row per drink.
+
+    ``export`` holds valid menu lines (``MENU_COLUMNS``, file_name, line_no).
+    A drink is known by name, size, milk and whip; its other values come from
+    its last line in the export or, if it has none, from its table row with
+    the largest id. Drinks of the table keep that id; new ones are numbered
+    above all ids of the table, in the order of their last lines. One
+    aggregate over both inputs finds all of it, so nothing is joined.
+    """
+    values = [c for c in MENU_COLUMNS if c not in DRINK_IDENTITY]
+    both = products.select(*PRODUCT_COLUMNS).unionByName(export.select(*MENU_COLUMNS, "file_name", "line_no"), allowMissingColumns=True)
+    # Any line of the export beats any table row.
+    age = F.struct(F.col("line_no").isNotNull(), "file_name", "line_no", "id")
+    merged = materialize(both.groupBy(*DRINK_IDENTITY).agg(
+        F.max("id").alias("id"), F.max_by(F.struct(*values, "file_name", "line_no"), age).alias("last"))
+        .select("id", *DRINK_IDENTITY, "last.*"))
+    top = merged.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    new = number_rows(merged.where("id IS NULL").drop("id")).withColumn("id", F.col("id") + top)
+    return merged.where("id IS NOT NULL").select(*PRODUCT_COLUMNS).unionByName(new.select(*PRODUCT_COLUMNS))
+
+
 def drink_projection(products: DataFrame) -> DataFrame:
     """The six drink fields; unknown integers become 0, so unknown milk counts as no milk."""
     return products.select("id", "product_name", "size",

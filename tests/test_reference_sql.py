@@ -3,12 +3,11 @@ on the sf0.01 tables and on the small tables with nulls and repeats."""
 
 import pytest
 
-from roastery.plans import batch, jobs
+from roastery.plans import batch, jobs, stream_jobs
 from roastery.plans.reference_sql import ORACLE_SQL
 from tests import compare
 
-QUERY_FUNCTIONS = {name: getattr(batch, name, None) or getattr(jobs, name) for name in ORACLE_SQL
-                   if name != "menu_table_reload"}
+QUERY_FUNCTIONS = {name: next(getattr(m, name) for m in (batch, jobs, stream_jobs) if hasattr(m, name)) for name in ORACLE_SQL}
 QUERY_FUNCTIONS["menu_table_reload"] = batch.menu_reload_rows
 
 IGNORED_COLUMNS: set[str] = set()
