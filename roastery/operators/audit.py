@@ -137,11 +137,8 @@ def resume_offsets(group_offsets: DataFrame, group: str, topic: str = DRINK_TOPI
 
 def resume_from_offsets(feed: DataFrame, group_offsets: DataFrame, group: str = "drink-analytics",
                         topic: str = DRINK_TOPIC) -> DataFrame:
-    """Feed rows at or after the group's resume offset; partitions never committed start at 0.
-
-    The resume table has one row per feed partition, so it is broadcast.
-    """
-    r = F.broadcast(resume_offsets(group_offsets, group, topic))
+    """Feed rows at or after the group's resume offset; partitions never committed start at 0."""
+    r = resume_offsets(group_offsets, group, topic)
     j = feed.join(r, "partition", "left")
     return j.where(F.col("offset") >= F.coalesce(F.col("resume_offset"), F.lit(0))) \
         .select(*feed.columns)

@@ -15,21 +15,21 @@ METRICS_TOPIC = "producer_metrics"
 
 
 def producer_progress(feed: DataFrame, every: int = REPORT_EVERY, grain_ms: int = TIME_GRAIN_MS,
-                      block: Column | None = None) -> DataFrame:
+                      started_ms: int | None = None) -> DataFrame:
     """Report rows per producer, ordered by (ts, partition, offset).
 
     ``total_messages`` and ``total_bytes`` (UTF-8 length of value, null as 0)
     are running totals from a per-producer block scan over one-second
-    blocks of event time (or ``block``, any column non-decreasing in that
-    order, such as offset ranges when all rows share one time); a row is reported when
+    blocks of event time (``grain_ms``); a row is reported when
     the count is a multiple of ``every`` and once more, flagged final, after
     the producer's last message. Throughput is messages over seconds since the
-    producer's first message, null when no time has elapsed.
+    producer's first message, or since ``started_ms`` (epoch milliseconds) if
+    given; null when no time has elapsed.
     """
     d = feed.select("producer", "partition", "offset", "ts",
                     F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("bytes"),
                     epoch_ms("ts").alias("ms"))
-    scanned = running(d, ["producer"], F.floor(F.col("ms") / grain_ms) if block is None else block,
+    scanned = running(d, ["producer"], F.floor(F.col("ms") / grain_ms),
                       [F.col("ts"), F.col("partition"), F.col("offset")],
                       {"total_messages": ("sum", F.lit(1).cast("bigint")),
                        "total_bytes": ("sum", F.col("bytes"))}, levels=TIME_SCAN_LEVELS)
@@ -40,7 +40,7 @@ def producer_progress(feed: DataFrame, every: int = REPORT_EVERY, grain_ms: int
     flags = F.filter(F.array(
         F.when(F.col("total_messages") % every == 0, F.lit(False)),
         F.when(F.col("total_messages") == F.col("_n"), F.lit(True))), lambda x: x.isNotNull())
-    elapsed_s = (F.col("ms") - F.col("_first_ms")) / 1000.0
+    elapsed_s = (F.col("ms") - (F.col("_first_ms") if started_ms is None else F.lit(started_ms))) / 1000.0
     return reports.select(
         "producer", "total_messages", F.explode(flags).alias("is_final"), "total_bytes",
         F.col("ts").alias("report_ts"),

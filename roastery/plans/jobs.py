@@ -5,6 +5,8 @@ checkpoint root (or a folder passed in) and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from roastery.session import job_dir
 from roastery.sources import feeds, menu_csv, product_table, sinks
 
 DEFAULT_PRODUCER_ID = "drink-producer"
+OWN_COMMITS = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp, metadata string"
 
 
 class RejectedInputError(ValueError):
@@ -159,16 +162,15 @@ def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = N
     """Publish every product row on coffee_products, and the publisher's
     progress on producer_metrics at every 10th record and at the end."""
     out = _out(spark, "menu-publish", out_dir)
-    recs = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS))
+    started_ms = time.time_ns() // 1_000_000
+    # Each record is stamped by the clock of the task that writes it.
+    now = F.timestamp_millis(F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint"))
+    recs = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS)).withColumn("ts", now)
     sinks.append_to_feeds(recs, f"{out}/feeds")
     sent = sinks.read_feeds(spark, f"{out}/feeds", recs.schema, [publish.DRINK_TOPIC])
-    # Progress of the publisher over the records it sent, in id order. All
-    # records share one send time, so the scan is cut into id ranges.
-    sent_as_feed = sent.select("topic", "key", "value", F.lit(0).alias("partition"),
-                               F.col("id").alias("offset"), F.current_timestamp().alias("ts"),
-                               F.lit(producer_id).alias("producer"))
-    metrics = producer.producer_metrics_records(producer.producer_progress(
-        sent_as_feed, block=F.floor(F.col("offset") / audit.OFFSET_BLOCK)))
+    sent_as_feed = sent.select("value", "ts", F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(producer_id).alias("producer"))
+    # A cluster sends far more in a second than one producer does, so blocks are milliseconds.
+    metrics = producer.producer_metrics_records(producer.producer_progress(sent_as_feed, grain_ms=1, started_ms=started_ms))
     sinks.append_to_feeds(metrics.select("topic", "key", "value"), f"{out}/feeds")
     return sent.select("id", "topic", "key", "value")
 
@@ -215,18 +217,31 @@ def window_feed_payloads(spark: SparkSession, folder: str, producer_id: str = DE
 
 def resume_from_offsets(spark: SparkSession, folder: str, group: str = "drink-analytics",
                         out_dir: str | None = None) -> DataFrame:
-    """Read the drink feed from the group's committed offsets, then commit the
-    new position (one past the last offset read per partition) for the group."""
+    """Read the drink feed as a consumer group, from its committed offsets on.
+
+    The feed is streamed, and with each batch the group's new position (one
+    past the last offset read per partition) is committed under
+    ``group_offsets``. A later run with the same ``out_dir`` goes on from
+    there and reads only what arrived since. Returns all rows read so far.
+    """
     out = _out(spark, "resume", out_dir)
-    commits = feeds.read_table(spark, folder, feeds.GROUP_OFFSETS)
-    rows = audit.resume_from_offsets(feeds.read_drink_feed(spark, folder), commits, group)
-    sinks.write_table(rows, f"{out}/read")
-    read = spark.read.parquet(f"{out}/read")
-    new_commits = read.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
-        F.lit(group).alias("group_id"), F.lit(audit.DRINK_TOPIC).alias("topic"), "partition",
-        "committed_offset", F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata"))
-    new_commits.write.mode("append").parquet(f"{out}/group_offsets")
-    return read
+    source = feeds.read_table_stream(spark, folder, feeds.DRINK_FEED, feeds.DRINK_FEED_SCHEMA)
+
+    def read(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        commits = feeds.read_table(session, folder, feeds.GROUP_OFFSETS).select(*feeds.GROUP_OFFSETS_SCHEMA.names)
+        if batch_id:
+            # A batch that is repeated starts where it started first, not at its own commit.
+            own = session.read.schema(f"{OWN_COMMITS}, batch_id bigint").parquet(f"{out}/group_offsets")
+            commits = commits.unionByName(own.where(F.col("batch_id") < batch_id).drop("batch_id"))
+        audit.resume_from_offsets(batch, commits, group).write.mode("overwrite").parquet(f"{out}/read/batch_id={batch_id}")
+        position = session.read.parquet(f"{out}/read/batch_id={batch_id}").groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
+        position.select(F.lit(group).alias("group_id"), F.lit(audit.DRINK_TOPIC).alias("topic"), "partition", "committed_offset",
+                        F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata")) \
+            .write.mode("overwrite").parquet(f"{out}/group_offsets/batch_id={batch_id}")
+
+    source.writeStream.foreachBatch(read).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(feeds.DRINK_FEED_SCHEMA).parquet(f"{out}/read").drop("batch_id")
 
 
 def results_console_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

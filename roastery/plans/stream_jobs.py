@@ -8,11 +8,15 @@ batch DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roastery.functions import payloads
-from roastery.operators.results import REPLACING_TOPICS
+from roastery.operators.decoding import decode_drinks
+from roastery.operators.results import REPLACING_TOPICS, WINDOW_METRIC_TOPICS
 from roastery.session import job_dir
 from roastery.sources import feeds, sinks
 from roastery.streaming import queries as Q
@@ -172,38 +176,51 @@ def result_feed_current(spark: SparkSession, folder: str, out_dir: str | None =
     return current_records(spark, f"{out}/table")
 
 
-def drink_stream_analytics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The main streaming application: routing, both running totals and the
-    three window feeds run together over the drink feed. Returns every record
-    written, as (topic, key, value).
+def start_drink_analytics(spark: SparkSession, folder: str, out: str, trigger: dict | None = None,
+                          producer_id: str = DEFAULT_PRODUCER_ID) -> list[StreamingQuery]:
+    """Start the main streaming application over the drink feed: high-calorie
+    routing, both running totals and the three window feeds.
+
+    With a ``trigger`` such as ``{"processingTime": "30 seconds"}`` it keeps
+    running and takes in records that arrive later; without one, the queries
+    end once they have read what is there. Started again with the same
+    ``out``, it goes on from its checkpoints and repeats no record.
 
-    The feed is decoded once by a staging query into an exactly-once file
-    sink; the six queries stream that staged folder, so JSON is parsed once
-    however many queries run.
+    A first query decodes the feed into an exactly-once file sink; the others
+    stream that folder, so JSON is parsed once however many queries run.
     """
+    drinks = _drink_stream(spark, folder)
+    stage = Q.decoded_stage_query(drinks, f"{out}/checkpoint/stage", f"{out}/decoded", trigger)
+    # The others need the folder to be there.
+    if trigger:
+        stage.processAllAvailable()
+    else:
+        stage.awaitTermination()
+    s = feeds.read_feed_stream(spark, f"{out}/decoded", decode_drinks(drinks).schema)
+    return [stage,
+            Q.milk_routing_query(s, f"{out}/checkpoint/routing", f"{out}/feeds/milk", trigger),
+            Q.high_calorie_count_query(s, f"{out}/checkpoint/count", f"{out}/feeds/high_calorie_count", trigger=trigger),
+            Q.no_milk_sum_query(s, f"{out}/checkpoint/sum", f"{out}/feeds/no_milk_calories_sum", trigger),
+            Q.tumbling_count_query(s, f"{out}/checkpoint/tumbling", f"{out}/feeds/producer_metrics_tumbling", trigger=trigger,
+                                   encode=lambda w: payloads.tumbling_records(w, producer_id)),
+            Q.hopping_avg_query(s, f"{out}/checkpoint/hopping", f"{out}/feeds/producer_metrics_hopping", trigger=trigger,
+                                encode=lambda w: payloads.hopping_records(w, producer_id)),
+            Q.session_stats_query(s, f"{out}/checkpoint/session", f"{out}/feeds/producer_metrics_session", trigger=trigger,
+                                  encode=lambda w: payloads.session_records(w, producer_id))]
+
+
+def published_analytics(spark: SparkSession, out: str) -> DataFrame:
+    """All records that the application of ``start_drink_analytics`` has written to its eight feeds so far."""
+    written = ["milk", "high_calorie_count/batch_id=*", "no_milk_calories_sum/batch_id=*", *WINDOW_METRIC_TOPICS]
+    parts = [_read_or_empty(spark, f"{out}/feeds/{feed}", "topic string, key string, value string") for feed in written]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def drink_stream_analytics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The main streaming application, run over the present feed; every record it published."""
     out = out_dir or job_dir(spark, "drink-analytics")
-    _run(Q.decoded_stage_query(_drink_stream(spark, folder), f"{out}/checkpoint/stage", f"{out}/decoded"))
-    s = feeds.read_feed_stream(spark, f"{out}/decoded", spark.read.parquet(f"{out}/decoded").schema)
-    _run(Q.milk_routing_query(s, f"{out}/checkpoint/routing", f"{out}/routing"),
-         Q.high_calorie_count_query(s, f"{out}/checkpoint/count", f"{out}/count"),
-         Q.no_milk_sum_query(s, f"{out}/checkpoint/sum", f"{out}/sum"),
-         Q.tumbling_count_query(s, f"{out}/checkpoint/tumbling", f"{out}/tumbling"),
-         Q.hopping_avg_query(s, f"{out}/checkpoint/hopping", f"{out}/hopping"),
-         Q.session_stats_query(s, f"{out}/checkpoint/session", f"{out}/session"))
-    parts = [_read_or_empty(spark, f"{out}/routing", "topic string, key string, value string")]
-    for name in ("count", "sum"):
-        parts.append(_read_or_empty(spark, f"{out}/{name}/batch_id=*", "topic string, key string, value string"))
-    tumbling = _read_or_empty(spark, f"{out}/tumbling", "window_start bigint, window_end bigint, message_count bigint")
-    hopping = _read_or_empty(spark, f"{out}/hopping", "window_start bigint, window_end bigint, total_calories double, "
-                             "message_count int, avg_calories_per_drink double")
-    session = _read_or_empty(spark, f"{out}/session", _SESSION_COLS)
-    parts += [payloads.tumbling_records(tumbling, DEFAULT_PRODUCER_ID),
-              payloads.hopping_records(hopping, DEFAULT_PRODUCER_ID),
-              payloads.session_records(session, DEFAULT_PRODUCER_ID)]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    _run(*start_drink_analytics(spark, folder, out))
+    return published_analytics(spark, out)
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:

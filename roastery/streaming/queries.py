@@ -8,6 +8,8 @@ aggregates go through ``foreachBatch`` writes keyed by batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,6 +25,9 @@ from roastery.operators.routing import nutrition_split
 from roastery.operators.windows import round_half_up_2
 from roastery.sources.sinks import idempotent_batch_writer
 
+# Turns window rows into the records to write, for queries that publish to a feed.
+Encode = Callable[[DataFrame], DataFrame] | None
+
 
 def _start(df: DataFrame, checkpoint: str, path: str, mode: str = "append", fmt: str = "parquet",
            trigger: dict | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
@@ -65,18 +70,18 @@ def milk_routing_query(stream: DataFrame, checkpoint: str, path: str, trigger: d
 
 
 def tumbling_count_query(stream: DataFrame, checkpoint: str, path: str, size: str = "30 seconds",
-                         delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+                         delay: str = "0 seconds", trigger: dict | None = None, encode: Encode = None) -> StreamingQuery:
     """Messages per tumbling window with zero grace; each closed window emitted once."""
     agg = (stream.withWatermark("ts", delay).groupBy(F.window("ts", size).alias("w"))
                  .agg(F.count(F.lit(1)).alias("message_count")))
     out = agg.select(epoch_ms(F.col("w.start")).alias("window_start"), epoch_ms(F.col("w.end")).alias("window_end"),
                      "message_count")
-    return _start(out, checkpoint, path, trigger=trigger)
+    return _start(encode(out) if encode else out, checkpoint, path, trigger=trigger)
 
 
 def hopping_avg_query(stream: DataFrame, checkpoint: str, path: str, size: str = "30 seconds",
                       advance: str = "10 seconds", grace: str = "5 seconds",
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, encode: Encode = None) -> StreamingQuery:
     """Hopping calorie sum, count and average with a grace period; closed windows emitted once."""
     # Every record advances the watermark, also one that doesn't decode.
     d = decode_drinks(stream.withWatermark("ts", grace), ["ts"]).where(F.col("calories").isNotNull())
@@ -86,11 +91,11 @@ def hopping_avg_query(stream: DataFrame, checkpoint: str, path: str, size: str =
     out = agg.select(epoch_ms(F.col("w.start")).alias("window_start"), epoch_ms(F.col("w.end")).alias("window_end"),
                      "total_calories", "message_count",
                      round_half_up_2(F.col("total_calories") / F.col("message_count")).alias("avg_calories_per_drink"))
-    return _start(out, checkpoint, path, trigger=trigger)
+    return _start(encode(out) if encode else out, checkpoint, path, trigger=trigger)
 
 
 def session_stats_query(stream: DataFrame, checkpoint: str, path: str, gap: str = "5 seconds",
-                        delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+                        delay: str = "0 seconds", trigger: dict | None = None, encode: Encode = None) -> StreamingQuery:
     """Per milk type sessions; late records may bridge and merge open sessions,
     records behind the watermark are dropped, and closed sessions are emitted once."""
     # Sessions are merged before the shuffle, so no task gets all records of a milk type.
@@ -104,7 +109,7 @@ def session_stats_query(stream: DataFrame, checkpoint: str, path: str, gap: str
                      epoch_ms(F.col("last_ts")).alias("session_end"),
                      (epoch_ms(F.col("last_ts")) - epoch_ms(F.col("first_ts"))).alias("session_duration_ms"),
                      "message_count", "min_calories", "max_calories")
-    return _start(out, checkpoint, path, trigger=trigger)
+    return _start(encode(out) if encode else out, checkpoint, path, trigger=trigger)
 
 
 def nutrition_join_query(high_stream: DataFrame, low_stream: DataFrame, checkpoint: str, path: str,
