@@ -14,6 +14,28 @@ REPORT_EVERY = 10
 METRICS_TOPIC = "producer_metrics"
 
 
+def _value_bytes() -> Column:
+    return F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
+
+
+def _numbered(feed: DataFrame, grain_ms: int) -> DataFrame:
+    """Messages with their producer's running totals in the order (ts, partition, offset).
+
+    ``sender`` holds the producer in a struct, where a null equals a null in joins.
+    """
+    d = feed.select(F.struct("producer").alias("sender"), "partition", "offset", "ts", _value_bytes().alias("bytes"),
+                    epoch_ms("ts").alias("ms"))
+    return running(d, ["sender"], F.floor(F.col("ms") / grain_ms),
+                   [F.col("ts"), F.col("partition"), F.col("offset")],
+                   {"total_messages": ("sum", F.lit(1).cast("bigint")), "total_bytes": ("sum", F.col("bytes"))},
+                   levels=TIME_SCAN_LEVELS)
+
+
+def _rate(since_ms: Column) -> Column:
+    elapsed_s = (F.col("ms") - since_ms) / 1000.0
+    return F.when(elapsed_s > 0, F.col("total_messages") / elapsed_s).alias("messages_per_second")
+
+
 def producer_progress(feed: DataFrame, every: int = REPORT_EVERY, grain_ms: int = TIME_GRAIN_MS,
                       started_ms: int | None = None) -> DataFrame:
     """Report rows per producer, ordered by (ts, partition, offset).
@@ -26,25 +48,45 @@ def producer_progress(feed: DataFrame, every: int = REPORT_EVERY, grain_ms: int
     producer's first message, or since ``started_ms`` (epoch milliseconds) if
     given; null when no time has elapsed.
     """
-    d = feed.select("producer", "partition", "offset", "ts",
-                    F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("bytes"),
-                    epoch_ms("ts").alias("ms"))
-    scanned = running(d, ["producer"], F.floor(F.col("ms") / grain_ms),
-                      [F.col("ts"), F.col("partition"), F.col("offset")],
-                      {"total_messages": ("sum", F.lit(1).cast("bigint")),
-                       "total_bytes": ("sum", F.col("bytes"))}, levels=TIME_SCAN_LEVELS)
-    per_producer = feed.groupBy("producer").agg(F.count(F.lit(1)).alias("_n"),
-                                                F.min(epoch_ms("ts")).alias("_first_ms"))
-    s = scanned.join(per_producer, "producer")
-    reports = s.where((F.col("total_messages") % every == 0) | (F.col("total_messages") == F.col("_n")))
-    flags = F.filter(F.array(
-        F.when(F.col("total_messages") % every == 0, F.lit(False)),
-        F.when(F.col("total_messages") == F.col("_n"), F.lit(True))), lambda x: x.isNotNull())
-    elapsed_s = (F.col("ms") - (F.col("_first_ms") if started_ms is None else F.lit(started_ms))) / 1000.0
+    totals = producer_counters(feed).select(F.struct("producer").alias("sender"), "messages", "first_ms")
+    s = _numbered(feed, grain_ms).join(totals, "sender")
+    last = F.col("total_messages") == F.col("messages")
+    reports = s.where((F.col("total_messages") % every == 0) | last)
+    flags = F.filter(F.array(F.when(F.col("total_messages") % every == 0, F.lit(False)), F.when(last, F.lit(True))),
+                     lambda x: x.isNotNull())
     return reports.select(
-        "producer", "total_messages", F.explode(flags).alias("is_final"), "total_bytes",
-        F.col("ts").alias("report_ts"),
-        F.when(elapsed_s > 0, F.col("total_messages") / elapsed_s).alias("messages_per_second"))
+        "sender.producer", "total_messages", F.explode(flags).alias("is_final"), "total_bytes",
+        F.col("ts").alias("report_ts"), "ms", "first_ms").select(
+        "producer", "total_messages", "is_final", "total_bytes", "report_ts",
+        _rate(F.col("first_ms") if started_ms is None else F.lit(started_ms)))
+
+
+COUNTERS = "producer string, messages bigint, bytes bigint, first_ms bigint"
+
+
+def producer_counters(feed: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Messages, value bytes and first send time per producer, added to the counters ``before``."""
+    own = feed.groupBy("producer").agg(F.count(F.lit(1)).alias("messages"), F.sum(_value_bytes()).alias("bytes"),
+                                       F.min(epoch_ms("ts")).alias("first_ms"))
+    if before is None:
+        return own
+    return before.unionByName(own).groupBy("producer").agg(
+        F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"), F.min("first_ms").alias("first_ms"))
+
+
+def progress_since(feed: DataFrame, before: DataFrame, every: int = REPORT_EVERY, grain_ms: int = TIME_GRAIN_MS) -> DataFrame:
+    """Reports at every ``every``-th message for a next part of a feed, whose earlier parts the counters ``before`` sum up.
+
+    Columns as in ``producer_progress``; no report is final, as more may follow.
+    """
+    after = producer_counters(feed, before).select(F.struct("producer").alias("sender"), "first_ms")
+    start = before.select(F.struct("producer").alias("sender"), "messages", F.col("bytes").alias("bytes_before"))
+    s = (_numbered(feed, grain_ms).join(start, "sender", "left").join(after, "sender")
+         .withColumn("total_messages", F.col("total_messages") + F.coalesce("messages", F.lit(0)))
+         .withColumn("total_bytes", F.col("total_bytes") + F.coalesce("bytes_before", F.lit(0))))
+    return s.where(F.col("total_messages") % every == 0).select(
+        "sender.producer", "total_messages", F.lit(False).alias("is_final"), "total_bytes", F.col("ts").alias("report_ts"),
+        _rate(F.col("first_ms")))
 
 
 def producer_metrics_records(progress: DataFrame) -> DataFrame:

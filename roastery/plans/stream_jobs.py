@@ -42,11 +42,10 @@ def drink_feed_stage(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Stage the drink feed into a decoded table partitioned by event hour,
     quarantining records whose value is not a JSON object."""
     out = out_dir or job_dir(spark, "drink-stage")
-    _run(*Q.staging_queries(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/staged",
-                            f"{out}/quarantine"))
-    return spark.read.parquet(f"{out}/staged").select(
-        "hour", "partition", "offset", "ts", "key", "producer", "product_name", "size", "milk", "whip",
-        "serv_size_m_l", "calories")
+    _run(Q.staging_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/staged", f"{out}/quarantine"))
+    return _read_or_empty(spark, f"{out}/staged/batch_id=*",
+                          "hour timestamp, partition int, offset bigint, ts timestamp, key string, producer string, "
+                          "product_name string, size string, milk int, whip int, serv_size_m_l int, calories int")
 
 
 def high_calorie_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -161,8 +160,8 @@ def session_merge_late(spark: SparkSession, folder: str, out_dir: str | None = N
 def producer_progress_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Producer progress reported at every tenth message while the feed streams in."""
     out = out_dir or job_dir(spark, "progress-stream")
-    _run(Q.producer_progress_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/reports"))
-    return _read_or_empty(spark, f"{out}/reports",
+    _run(Q.producer_progress_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/reports", f"{out}/counters"))
+    return _read_or_empty(spark, f"{out}/reports/batch_id=*",
                           "producer string, total_messages bigint, is_final boolean, total_bytes bigint, "
                           "report_ts timestamp, messages_per_second double")
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for rendered times, AQE for runtime
 # re-planning (partition coalescing, skew splitting, broadcast conversion
-# from measured sizes), the RocksDB state store for streaming state, and
-# cleaning of checkpointed intermediate rows.
+# from measured sizes) and the RocksDB state store for streaming state.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,8 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Checkpointed intermediate rows are removed once nothing references them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -64,13 +61,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back, cutting lineage.
+def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back, cutting lineage.
 
     Used where two passes read the same expensive rows (a block scan reads its
     decoded input once for block totals and once for in-block values): the
-    rows are computed once, and a lost executor re-reads the written files
-    instead of decoding the source again. A reliable checkpoint, never a local one.
+    rows are computed once, each pass reads only its columns, and a lost
+    executor re-reads the written files instead of decoding the source again.
+    The files go when the application ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(written)
+    return spark.read.schema(df.schema).parquet(path)

@@ -10,16 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roastery.functions.timecols import epoch_ms, floor_to
 from roastery.operators.decoding import decode_drinks
+from roastery.operators.producer import COUNTERS, producer_counters, progress_since
 from roastery.operators.routing import HIGH_CALORIE_DRINK, NO_MILK_CODE, high_calorie_routing, milk_type
 from roastery.operators.routing import nutrition_split
 from roastery.operators.windows import round_half_up_2
@@ -154,60 +151,42 @@ def decoded_stage_query(stream: DataFrame, checkpoint: str, path: str,
     return _start(decode_drinks(stream), checkpoint, path, trigger=trigger)
 
 
-def staging_queries(stream: DataFrame, checkpoint: str, table_path: str, quarantine_path: str,
-                    trigger: dict | None = None) -> list[StreamingQuery]:
+def staging_query(stream: DataFrame, checkpoint: str, table_path: str, quarantine_path: str,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Decoded rows into a table partitioned by event hour; rows whose value is
-    not a JSON object into a quarantine table. Two file-sink queries, each
-    exactly-once through its own checkpoint."""
-    d = decode_drinks(stream, ["partition", "offset", "ts", "key", "producer", "value"])
-    good = d.where("is_object").select(
-        F.timestamp_millis(floor_to(epoch_ms("ts"), 3_600_000)).alias("hour"), "partition", "offset", "ts", "key", "producer",
-        "product_name", "size", "milk", "whip", "serv_size_m_l", "calories")
-    bad = d.where("NOT is_object").select("partition", "offset", "ts", "key", "producer", "value")
-    return [_start(good, f"{checkpoint}/staged", table_path, partition_by=["hour"], trigger=trigger),
-            _start(bad, f"{checkpoint}/quarantine", quarantine_path, trigger=trigger)]
-
-
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("producer", T.StringType()), T.StructField("total_messages", T.LongType()),
-    T.StructField("is_final", T.BooleanType()), T.StructField("total_bytes", T.LongType()),
-    T.StructField("report_ts", T.TimestampType()), T.StructField("messages_per_second", T.DoubleType()),
-])
-PROGRESS_STATE = T.StructType([
-    T.StructField("count", T.LongType()), T.StructField("bytes", T.LongType()),
-    T.StructField("first_ms", T.LongType()),
-])
-
-
-def _progress_update(key, frames, state: GroupState):
-    """Advance one producer's counters over this micro-batch, in (ts, partition,
-    offset) order, and emit a report at every tenth message."""
-    count0, bytes0, first0 = state.get if state.exists else (0, 0, None)
-    batch = pd.concat(list(frames), ignore_index=True).sort_values(["ms", "partition", "offset"], kind="mergesort")
-    ms = batch["ms"].to_numpy(dtype="int64")
-    counts = count0 + np.arange(1, len(batch) + 1, dtype="int64")
-    nbytes = bytes0 + np.cumsum(batch["bytes"].to_numpy(dtype="int64"))
-    first = np.minimum.accumulate(ms) if first0 is None else np.minimum.accumulate(np.minimum(ms, first0))
-    elapsed = (ms - first) / 1000.0
-    rate = np.where(elapsed > 0, counts / np.where(elapsed > 0, elapsed, 1.0), np.nan)
-    report = counts % 10 == 0
-    out = pd.DataFrame({"producer": key[0], "total_messages": counts[report], "is_final": False,
-                        "total_bytes": nbytes[report], "report_ts": batch["ts"].to_numpy()[report],
-                        "messages_per_second": rate[report]})
-    out["messages_per_second"] = out["messages_per_second"].astype(object).where(
-        out["messages_per_second"].notna(), None)
-    if len(batch):
-        state.update((int(counts[-1]), int(nbytes[-1]), int(first[-1])))
-    yield out
-
-
-def producer_progress_query(stream: DataFrame, checkpoint: str, path: str,
+    not a JSON object into a quarantine table.
+
+    Each micro-batch is decoded once for both tables and has its own folder in
+    each, so a repeated one replaces what it wrote before."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        d = decode_drinks(batch, ["partition", "offset", "ts", "key", "producer", "value"]).persist()
+        good = d.where("is_object").select(
+            F.timestamp_millis(floor_to(epoch_ms("ts"), 3_600_000)).alias("hour"), "partition", "offset", "ts", "key", "producer",
+            "product_name", "size", "milk", "whip", "serv_size_m_l", "calories")
+        good.write.mode("overwrite").partitionBy("hour").parquet(f"{table_path}/batch_id={batch_id}")
+        bad = d.where("NOT is_object").select("partition", "offset", "ts", "key", "producer", "value")
+        idempotent_batch_writer(quarantine_path)(bad, batch_id)
+        d.unpersist()
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+                  .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def producer_progress_query(stream: DataFrame, checkpoint: str, path: str, counters_path: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Producer progress reports as the feed streams in, with counters kept in
-    checkpointed state per producer. (A final report needs the end of input,
-    which an unbounded stream does not have; the batch job provides it.)"""
-    d = stream.select("producer", "partition", "offset", "ts", epoch_ms("ts").alias("ms"),
-                      F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("bytes"))
-    out = d.groupBy("producer").applyInPandasWithState(
-        _progress_update, PROGRESS_SCHEMA, PROGRESS_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out, checkpoint, path, trigger=trigger)
+    """Producer progress reports as the feed streams in. (A final report needs the
+    end of input, which an unbounded stream does not have; the batch job provides it.)
+
+    What is kept between micro-batches is one row of counters per producer, in
+    a folder for each micro-batch; the next one reads it, and a repeated one
+    starts from the same counters. A producer's messages are numbered in
+    blocks of time, so no task has to hold all of them."""
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = (spark.read.schema(COUNTERS).parquet(f"{counters_path}/batch_id={batch_id - 1}") if batch_id
+                  else spark.createDataFrame([], COUNTERS))
+        idempotent_batch_writer(path)(progress_since(batch, before), batch_id)
+        idempotent_batch_writer(counters_path)(producer_counters(batch, before), batch_id)
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(advance)
+                  .trigger(**(trigger or {"availableNow": True})).start())

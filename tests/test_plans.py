@@ -14,7 +14,7 @@ NAMES = ["hopping_avg_calories", "session_calorie_stats", "running_totals_change
          "session_gap_profile", "hopping_grace", "producer_rate_by_window"]
 
 # Queries that parse JSON payloads: their final plan reads the payload column
-# at most once (inputs written once by a checkpoint show no scan at all).
+# at most once (inputs written once are scanned without it).
 DECODING = ["drink_decode", "hopping_avg_calories", "session_calorie_stats", "running_totals_changelog",
             "hopping_grace", "calorie_interval_join", "join_pairs_by_product", "nutrition_join_unmatched",
             "approx_calorie_median_by_window", "session_gap_profile", "windowed_calories"]

@@ -11,8 +11,7 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark, data_dir):
     feed = feeds.read_drink_feed(spark, f"{data_dir}/odd").select("partition", "offset", F.length("value").alias("n"))
     written = materialize(feed)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, feed.collect()))
-    plan = written._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan" not in plan
+    assert written.inputFiles() and all(checkpoint_root(spark) in f for f in written.inputFiles())
 
 
 def test_checkpoint_root_is_the_session_folder(spark):

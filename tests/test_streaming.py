@@ -71,9 +71,27 @@ def test_staging_resumes_without_loss_or_duplicates(spark, data_dir, scratch):
         for i in phase:
             spark.read.parquet(slices[i]).write.mode("append").parquet(source)
         stream = feeds.read_feed_stream(spark, source, feeds.DRINK_FEED_SCHEMA, max_files_per_trigger=2)
-        for q in Q.staging_queries(stream, f"{scratch}/checkpoint", f"{scratch}/staged", f"{scratch}/quarantine"):
-            q.awaitTermination()
+        Q.staging_query(stream, f"{scratch}/checkpoint", f"{scratch}/staged", f"{scratch}/quarantine").awaitTermination()
     staged = spark.read.parquet(f"{scratch}/staged").drop("hour")
     want = drink_decode(feed)
     assert staged.count() == want.count()
     assert staged.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_progress_stream_goes_on_from_its_counters(spark, data_dir, scratch):
+    from roastery.operators.producer import producer_progress
+    from roastery.streaming import queries as Q
+    # One producer's name is removed for the test.
+    feed = feeds.read_drink_feed(spark, f"{data_dir}/sf0.001")
+    first = feed.agg(F.min("producer")).first()[0]
+    feed = feed.withColumn("producer", F.when(F.col("producer") != first, F.col("producer")))
+    cuts = feed.select(F.expr("percentile_approx(ts, array(0.3, 0.6))")).first()[0]
+    parts = [F.col("ts") < cuts[0], (F.col("ts") >= cuts[0]) & (F.col("ts") < cuts[1]), F.col("ts") >= cuts[1]]
+    for part in parts:
+        feed.where(part).write.mode("append").parquet(f"{scratch}/landed")
+        stream = feeds.read_feed_stream(spark, f"{scratch}/landed", feeds.DRINK_FEED_SCHEMA)
+        Q.producer_progress_query(stream, f"{scratch}/checkpoint", f"{scratch}/reports", f"{scratch}/counters").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/reports").drop("batch_id")
+    want = producer_progress(feed).where("NOT is_final")
+    assert got.where("producer IS NULL").count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
