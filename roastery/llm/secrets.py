@@ -13,7 +13,7 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,28 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _byte_widths(text: str) -> np.ndarray:
+    """How many bytes each character of decoded bytes comes from; those that are no UTF-8 are a character each."""
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.where((code >= 0xDC80) & (code <= 0xDCFF), 1, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000))
+
+
+def _escaped_stretches(text: str, escape: str, stretch: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Where to decode escapes: each line that has any, and each ``stretch``.
+
+    Encoders leave many characters as they are, so a credential or base64 data
+    can lie on both sides of any of them, but not of a line end. A stretch is
+    narrower: base64 data that follows a path begins at its own start there.
+    """
+    end = -1
+    for m in re.finditer(escape, text):
+        if m.start() > end:
+            end = text.find("\n", m.end())
+            end = len(text) if end < 0 else end
+            yield text.rfind("\n", 0, m.start()) + 1, end
+    yield from (m.span() for m in stretch.finditer(text))
+
+
 def _unescape(part: str, pattern: str, read: Callable[[str], bytes | str]) -> tuple[str, list[int]]:
     """Decode runs of escapes in ``part``; also each result character's position in ``part``, and its end."""
     out, at, last = [], [], 0
@@ -53,8 +75,8 @@ def _unescape(part: str, pattern: str, read: Callable[[str], bytes | str]) -> tu
         at.extend(range(last, run.start()))
         decoded = read(run[0])
         if isinstance(decoded, bytes):
-            decoded = decoded.decode("utf-8", "replace")
-            widths = [3 * len(c.encode()) if c != "�" else 3 for c in decoded]
+            decoded = decoded.decode("utf-8", "surrogateescape")
+            widths = (3 * _byte_widths(decoded)).tolist()
         else:
             widths = [6 if ord(c) < 0x10000 else 12 for c in decoded]
         out.append(decoded)
@@ -96,9 +118,9 @@ def decoded_layers(layer: Layer) -> list[Layer]:
                ("\\u", _UNICODE, r"\\u[0-9A-Fa-f]{4}",
                 lambda run: bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")))
     for sign, pattern, escape, read in readers:
-        for m in pattern.finditer(text) if sign in text else ():
-            decoded, at = _unescape(m[0], escape, read)
-            at = np.array(at) + m.start()
+        for a, b in _escaped_stretches(text, escape, pattern) if sign in text else ():
+            decoded, at = _unescape(text[a:b], escape, read)
+            at = np.array(at) + a
             found.append((decoded, start[at[:-1]], end[np.maximum(at[1:] - 1, at[:-1])]))
     for m in _BASE64.finditer(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")

@@ -36,6 +36,20 @@ def test_secrets_behind_encodings():
         assert worth_scanning(pa.array([text])).all()
 
 
+def test_url_encoders_leave_reserved_characters():
+    packed = (base64.b64encode(gzip.compress(f"{i} {ASSIGNED}".encode(), mtime=0)).decode() for i in range(400))
+    both = [p for p in packed if "/" in p and "+" in p]
+    assert len(both) > 20
+    # Made-up credentials, with the characters that encoders of paths, addresses and query strings keep.
+    kept = ["password%3Dab/cdefgh123", "token=ab%2Fcdefgh", "%22token%22:%22abcdef%22", "secret = ab%2Fcdefgh", "/to/" + quote(encode("token=abcdefg"))]
+    for hidden in kept + [quote(p) for p in both] + [quote(quote(p)) for p in both]:
+        text = f"%C3 é {hidden} after\n100%25"
+        start = text.index(hidden)
+        _, spans = find_secrets(text)
+        assert any(kind == "assign" and start <= a and b <= start + len(hidden) for kind, a, b in spans), hidden
+    assert ("assign", 0, 23) in find_secrets(kept[0])[1]
+
+
 def test_plain_secrets_and_odd_rows(odd_docs):
     assert scan(f"é {KEY} token:abc token: abcdef {'0a' * 12}") == [("assign", 33, 46), ("access", 2, 22), ("hex", 47, 71)]
     assert find_secrets("%2525" * 20) == ([], [])
