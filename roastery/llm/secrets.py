@@ -32,6 +32,8 @@ _UNICODE = re.compile(r"(?:[\x20-\x5B\x5D-\x7E]*\\u[0-9A-Fa-f]{4})+[\x20-\x5B\x5
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # A compressed stretch may unfold to at most so many bytes for each of its own, as real deflate streams do.
 _MOST_UNFOLDED = 1032
+# Compression inside compression may reach any size from a few bytes; each inner layer is read up to so many.
+_MOST_INNER_BYTES = 1 << 26
 
 # Where each character of a layer comes from in the original text: start and end positions.
 Layer = tuple[str, np.ndarray, np.ndarray]
@@ -90,24 +92,19 @@ def _unescape(part: str, pattern: str, read: Callable[[str], bytes | str]) -> tu
     return "".join(out), at
 
 
-def _text_of(data: bytes) -> str | None:
-    """Decoded bytes as text; None where they are no text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
-
-
-def _unfolded(data: bytes) -> bytes | None:
-    """What gzip or zlib data holds; None for other data."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _unfolded(data: bytes) -> list[bytes]:
+    """What gzip or zlib data holds, then what that holds, and so on; nothing for other data."""
+    layers: list[bytes] = []
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        most = _MOST_UNFOLDED * len(data) + 64
         try:
-            unpack = zlib.decompressobj(47)
-            return unpack.decompress(data, _MOST_UNFOLDED * len(data) + 64)
+            data = zlib.decompressobj(47).decompress(data, min(most, _MOST_INNER_BYTES) if layers else most)
         except zlib.error:
-            return None
-    return None
+            break
+        if not data or data in layers:  # some data unfolds to itself
+            break
+        layers.append(data)
+    return layers
 
 
 def decoded_layers(layer: Layer) -> list[Layer]:
@@ -130,19 +127,16 @@ def decoded_layers(layer: Layer) -> list[Layer]:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
-        decoded = _text_of(data)
-        if decoded is not None:
-            widths = np.array([len(c.encode()) for c in decoded])
-            last = np.cumsum(widths)
-            first = m.start() + (last - widths) * 4 // 3
-            final = np.minimum(m.start() + (last * 4 + 2) // 3, m.end()) - 1
-            found.append((decoded, start[first], end[final]))
-            continue
-        unfolded = _unfolded(data)
-        decoded = _text_of(unfolded) if unfolded is not None else None
-        if decoded is not None:  # positions are lost in compression: each character stands for the whole stretch
-            n = len(decoded)
-            found.append((decoded, np.full(n, start[m.start()]), np.full(n, end[m.end() - 1])))
+        # Bytes that are no text may stand beside a credential, so every layer counts.
+        decoded = data.decode("utf-8", "surrogateescape")
+        widths = _byte_widths(decoded)
+        last = np.cumsum(widths)
+        first = m.start() + (last - widths) * 4 // 3
+        final = np.minimum(m.start() + (last * 4 + 2) // 3, m.end()) - 1
+        found.append((decoded, start[first], end[final]))
+        for unfolded in _unfolded(data):  # positions are lost in compression: each character stands for the whole stretch
+            decoded = unfolded.decode("utf-8", "surrogateescape")
+            found.append((decoded, np.broadcast_to(start[m.start()], len(decoded)), np.broadcast_to(end[m.end() - 1], len(decoded))))
     return found
 
 

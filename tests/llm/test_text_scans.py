@@ -3,6 +3,7 @@
 import base64
 import gzip
 import re
+import zlib
 from collections import defaultdict
 from urllib.parse import quote
 
@@ -50,6 +51,18 @@ def test_url_encoders_leave_reserved_characters():
     assert ("assign", 0, 23) in find_secrets(kept[0])[1]
 
 
+def test_secrets_beside_odd_characters_and_in_nested_compression():
+    # Made-up credentials beside characters that don't print, and bytes that are no text.
+    layers = [f"{odd} {ASSIGNED} {odd}".encode() for odd in ("\u00a0", "\u3000", "\u200b", "\x00")] + [b"\xff\xe9 " + ASSIGNED.encode()]
+    layers += [gzip.compress(x) for x in layers] + [gzip.compress(gzip.compress(layers[0])), zlib.compress(gzip.compress(zlib.compress(layers[4])))]
+    for layer in layers:
+        hidden = base64.b64encode(layer).decode()
+        _, spans = find_secrets(f"é {hidden} after")
+        assert [kind for kind, a, b in spans if 2 <= a < b <= 2 + len(hidden)] == ["assign"], layer
+    hidden = base64.b64encode(b"\xe2\x82 \xff" + KEY.encode()).decode()
+    assert find_secrets(hidden)[1] == [("access", 5, 32)]
+
+
 def test_plain_secrets_and_odd_rows(odd_docs):
     assert scan(f"é {KEY} token:abc token: abcdef {'0a' * 12}") == [("assign", 33, 46), ("access", 2, 22), ("hex", 47, 71)]
     assert find_secrets("%2525" * 20) == ([], [])
