@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roastery.llm.arrowmap import parts
 from roastery.llm.staging import staged
-from roastery.llm.tokens import encoding, shared_ranks, token_ids
+from roastery.llm.tokens import shared_vocabulary, token_ids
 
 SEPARATOR = 0
 # Pieces are numbered within groups of about this many.
@@ -37,15 +37,14 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, text: str = "text", tokeni
     the first has ``capacity`` ids. The checksum covers the ids as unsigned
     little-endian 32-bit numbers.
     """
-    ranks = shared_ranks(docs.sparkSession, tokenizer_dir)
+    vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_dir)
 
     def run(batches):
-        tokenizer = encoding(ranks.value)
         for batch in batches:
             for part in parts(batch, text):
                 rows = []
                 for doc, body in zip(part.column("doc_id").to_pylist(), part.column(text).to_pylist(), strict=True):
-                    ids = np.append(token_ids(tokenizer, body), np.uint32(SEPARATOR)).astype("<u4")
+                    ids = np.append(token_ids(vocabulary.value, body), np.uint32(SEPARATOR)).astype("<u4")
                     bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                     rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))]
                 columns = zip(*rows, strict=True)

@@ -1,38 +1,66 @@
-"""Token ids of whole texts, by the rank file of a public byte-level BPE vocabulary."""
+"""Token ids of whole texts, by a public byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import functools
 import os
+import re
+from typing import NamedTuple
 
 import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+RANKS = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 50256
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_ranks(folder: str | None = None) -> bytes:
-    """The rank file's content, from ``folder`` or the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
-        return f.read()
+# The rank file's tokenizer backtracks over blanks and breaks off at a run of about a million.
+_LONGEST_BLANKS = 100_000
+_LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{_LONGEST_BLANKS}}}")
+
+
+class Vocabulary(NamedTuple):
+    """Contents of two files with the same vocabulary: ranks, which are fast to encode by, and a whole tokenizer."""
+
+    ranks: bytes
+    tokenizer: bytes
+
+
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The vocabulary files' contents, from ``folder`` or the folder that TOKENIZER_DIR names."""
+    contents = []
+    for name in (RANKS, TOKENIZER):
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            contents.append(f.read())
+    return Vocabulary(*contents)
 
 
 @functools.lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; special tokens in a text are ordinary text."""
+def _by_ranks(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
-def shared_ranks(spark: SparkSession, folder: str | None = None):
-    """The rank file as a broadcast, so that only the driver needs the folder. Under one MB."""
-    return spark.sparkContext.broadcast(read_ranks(folder))
+@functools.lru_cache(maxsize=2)
+def _whole_tokenizer(file: bytes) -> Tokenizer:
+    tokenizer = Tokenizer.from_buffer(file)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def shared_vocabulary(spark: SparkSession, folder: str | None = None):
+    """The vocabulary as a broadcast, so that only the driver needs the folder. Under three MB."""
+    return spark.sparkContext.broadcast(read_vocabulary(folder))
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Ids of a whole text; none for a null."""
-    return np.asarray(tokenizer.encode_ordinary(text or ""), np.uint32)
+def token_ids(vocabulary: Vocabulary, text: str | None) -> np.ndarray:
+    """Ids of a whole text; none for a null. Special tokens in a text are ordinary text."""
+    text = text or ""
+    if len(text) >= _LONGEST_BLANKS and _LONG_BLANKS.search(text):
+        return np.asarray(_whole_tokenizer(vocabulary.tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
+    return np.asarray(_by_ranks(vocabulary.ranks).encode_ordinary(text), np.uint32)
