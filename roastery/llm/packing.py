@@ -33,7 +33,8 @@ _MOST_PATTERNS = 1 << 15
 def cut_pieces(docs: DataFrame, capacity: int = 2048, text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of each document: (doc_id, piece, start, length, ids_crc32).
 
-    A null or empty text is one separator. Of a longer document every piece but
+    A null or empty text is one separator. An end-of-text token that is written
+    out in a text is that token's single id. Of a longer document every piece but
     the first has ``capacity`` ids. The checksum covers the ids as unsigned
     little-endian 32-bit numbers.
     """
@@ -44,7 +45,7 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, text: str = "text", tokeni
             for part in parts(batch, text):
                 rows = []
                 for doc, body in zip(part.column("doc_id").to_pylist(), part.column(text).to_pylist(), strict=True):
-                    ids = np.append(token_ids(vocabulary.value, body), np.uint32(SEPARATOR)).astype("<u4")
+                    ids = np.append(token_ids(vocabulary.value, body, special=True), np.uint32(SEPARATOR)).astype("<u4")
                     bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                     rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))]
                 columns = zip(*rows, strict=True)

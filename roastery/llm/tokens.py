@@ -43,13 +43,13 @@ def read_vocabulary(folder: str | None = None) -> Vocabulary:
 @functools.lru_cache(maxsize=2)
 def _by_ranks(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={"<|endoftext|>": END_OF_TEXT})
 
 
 @functools.lru_cache(maxsize=2)
-def _whole_tokenizer(file: bytes) -> Tokenizer:
+def _whole_tokenizer(file: bytes, special: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
     return tokenizer
 
 
@@ -58,9 +58,14 @@ def shared_vocabulary(spark: SparkSession, folder: str | None = None):
     return spark.sparkContext.broadcast(read_vocabulary(folder))
 
 
-def token_ids(vocabulary: Vocabulary, text: str | None) -> np.ndarray:
-    """Ids of a whole text; none for a null. Special tokens in a text are ordinary text."""
+def token_ids(vocabulary: Vocabulary, text: str | None, special: bool = False) -> np.ndarray:
+    """Ids of a whole text; none for a null.
+
+    An end-of-text token that is written out in a text gets its own id if
+    ``special``, and is ordinary text otherwise.
+    """
     text = text or ""
     if len(text) >= _LONGEST_BLANKS and _LONG_BLANKS.search(text):
-        return np.asarray(_whole_tokenizer(vocabulary.tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
-    return np.asarray(_by_ranks(vocabulary.ranks).encode_ordinary(text), np.uint32)
+        return np.asarray(_whole_tokenizer(vocabulary.tokenizer, special).encode(text, add_special_tokens=False).ids, np.uint32)
+    tokenizer = _by_ranks(vocabulary.ranks)
+    return np.asarray(tokenizer.encode(text, allowed_special="all") if special else tokenizer.encode_ordinary(text), np.uint32)

@@ -8,11 +8,11 @@ from tokenizers import Tokenizer
 
 from roastery.llm.packing import pack_documents, plan_sequences
 from roastery.llm.token_files import count_document_tokens
+from roastery.llm.tokens import END_OF_TEXT, read_vocabulary, token_ids
 
 
 def test_round_trip(spark, odd_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = odd_docs.dropDuplicates(["doc_id"])
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     pieces = pack_documents(docs, capacity=256).toPandas().sort_values(["doc_id", "piece"])
@@ -28,6 +28,14 @@ def test_round_trip(spark, odd_docs):
     assert pack_documents(docs.limit(0)).collect() == []
 
 
+def test_written_out_special_tokens():
+    vocabulary = read_vocabulary()
+    for blanks in (" ", " " * 100_000):
+        text = f"one{blanks}<|endoftext|>"
+        assert list(token_ids(vocabulary, text, special=True)).count(END_OF_TEXT) == 1
+        assert END_OF_TEXT not in token_ids(vocabulary, text)
+
+
 def test_plan_uses_every_piece_and_little_padding():
     for seed in range(5):
         counts = np.random.default_rng(seed).integers(0, 50, 513)
