@@ -197,6 +197,9 @@ def _ordered_sets(docs: DataFrame, chosen: DataFrame, text: str, width: int, per
             for row in batch.to_pylist():
                 shingle = np.frombuffer(b"".join(p["shingles"] for p in row["pieces"]), np.uint64)
                 frequency = np.frombuffer(b"".join(p["frequencies"] for p in row["pieces"]), np.uint32)
+                # Rows that repeat a document bring its shingles again.
+                shingle, at = np.unique(shingle, return_index=True)
+                frequency = frequency[at]
                 order = np.lexsort((shingle, frequency))
                 size = row["size"]
                 prefix = size - -(-percent * size // 100) + 1
@@ -319,9 +322,18 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str =
 
 
 def keep_one_of_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each component of similar documents."""
-    others = join_similar(docs, width, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with only the document of the smallest id of each component of similar documents.
+
+    Of rows that repeat its id, the one with the greatest text stays. Rows with a null id all stay.
+    """
+    found = staged(join_similar(docs, width, percent).select("doc_id", "component_id"), "components")
+    others = found.where("component_id != doc_id").select("doc_id")
+    repeated = staged(found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    once = docs.join(others.unionByName(repeated), "doc_id", "left_anti").select(docs.columns)
+    row = F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row")).select("row.*"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,19 @@ def test_odd_rows(spark, odd_docs):
     assert join_similar(odd_docs.limit(0)).collect() == []
 
 
+def test_repeated_rows_count_once(spark):
+    words = lambda name, a, b: " ".join(f"{name}{i}" for i in range(a, b))
+    # Documents 1 and 2 share 45 of 100 words; the others of document 2 occur elsewhere too.
+    rows = [(1, words("a", 0, 100)), (1, words("a", 0, 100)), (2, words("a", 0, 45) + " " + words("b", 0, 55)),
+            *[(10 + k, words("b", k % 2 * 28, k % 2 * 27 + 28) + " " + words(f"c{k}-", 0, 72)) for k in range(8)]]
+    more = [(5, words("a", 0, 99)), (None, "x"), (None, "x")]
+    schema = "doc_id long, text string"
+    found = join_similar(spark.createDataFrame(rows, schema), 1, 80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain(rows, 1, 80)
+    kept = [tuple(r) for r in keep_one_of_similar(spark.createDataFrame(rows + more, schema), 1, 80).collect()]
+    assert sorted(kept, key=str) == sorted(rows[1:] + more[1:], key=str)
+
+
 def test_trie_merges_exactly_the_similar_sets():
     rng = np.random.default_rng(1)
     for _ in range(50):
