@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roastery.functions import payloads
 from roastery.operators import audit, decoding, joins, producer, publish, results, routing, windows
 from roastery.session import job_dir
-from roastery.sources import feeds, menu_csv, product_table, sinks
+from roastery.sources import feed_log, feeds, menu_csv, product_table, sinks
 
 DEFAULT_PRODUCER_ID = "drink-producer"
 OWN_COMMITS = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp, metadata string"
@@ -27,6 +28,11 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or job_dir(spark, name)
 
 
+def _sent_at() -> Column:
+    """The clock of the task that writes a record."""
+    return F.timestamp_millis(F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint"))
+
+
 def drink_decode_strict(spark: SparkSession, folder: str, strict: bool = False,
                         out_dir: str | None = None) -> DataFrame:
     """Quarantine every drink record the analytics cannot process.
@@ -163,9 +169,7 @@ def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = N
     progress on producer_metrics at every 10th record and at the end."""
     out = _out(spark, "menu-publish", out_dir)
     started_ms = time.time_ns() // 1_000_000
-    # Each record is stamped by the clock of the task that writes it.
-    now = F.timestamp_millis(F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint"))
-    recs = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS)).withColumn("ts", now)
+    recs = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS)).withColumn("ts", _sent_at())
     sinks.append_to_feeds(recs, f"{out}/feeds")
     sent = sinks.read_feeds(spark, f"{out}/feeds", recs.schema, [publish.DRINK_TOPIC])
     sent_as_feed = sent.select("value", "ts", F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(producer_id).alias("producer"))
@@ -175,6 +179,24 @@ def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = N
     return sent.select("id", "topic", "key", "value")
 
 
+def menu_feed_append(spark: SparkSession, folder: str, out_dir: str | None = None, producer_id: str = "db-publisher") -> DataFrame:
+    """Publish the product table into the present drink feed, numbered behind its last records.
+
+    A product's partition is one that the feed has and follows from its name.
+    The new records go to a feed log beside the feed, which streaming jobs
+    read like it. A repeated run with the same ``out_dir`` adds nothing.
+    """
+    out = f"{_out(spark, 'feed-append', out_dir)}/{feeds.DRINK_FEED}"
+    present = feed_log.next_offsets(feeds.read_drink_feed(spark, folder))
+    names = F.array_sort(F.collect_list("partition"))
+    places = present.where(F.col("topic") == publish.DRINK_TOPIC).agg(F.when(F.count("*") > 0, names).otherwise(F.array(F.lit(0))).alias("places"))
+    records = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS)).crossJoin(F.broadcast(places)) \
+        .withColumn("partition", F.element_at("places", F.pmod(F.coalesce(F.xxhash64("key"), F.lit(0)), F.size("places")).cast("int") + 1)).drop("places")
+    feed_log.append_batch(records.withColumn("ts", _sent_at()).withColumn("producer", F.lit(producer_id)), out, 0, "id", start=present)
+    written = T.StructType([T.StructField("id", T.LongType()), *feeds.DRINK_FEED_SCHEMA.fields])
+    return feed_log.read_log(spark, out, written).drop("producer")
+
+
 def menu_csv_publish(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Publish every valid menu CSV line on coffee-products as an unkeyed 15-field record."""
     out = _out(spark, "csv-publish", out_dir)

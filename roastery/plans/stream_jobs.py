@@ -18,9 +18,10 @@ from roastery.functions import payloads
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.results import REPLACING_TOPICS, WINDOW_METRIC_TOPICS
 from roastery.session import job_dir
-from roastery.sources import feeds, sinks
+from roastery.sources import feed_log, feeds, sinks
 from roastery.streaming import queries as Q
 from roastery.streaming.keyed_table import current_records, keyed_table_query
+from roastery.streaming.live_windows import current_results, live_windows_query
 
 DEFAULT_PRODUCER_ID = "drink-producer"
 
@@ -157,6 +158,22 @@ def session_merge_late(spark: SparkSession, folder: str, out_dir: str | None = N
     return _read_or_empty(spark, f"{out}/sessions", _SESSION_COLS)
 
 
+def live_window_feeds(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 4,
+                      producer_id: str = DEFAULT_PRODUCER_ID) -> DataFrame:
+    """Window results published while their windows grow; the last record of each key that was not withdrawn.
+
+    The feed lands one offset range at a time. The query stops after each and
+    starts again on its checkpoint, as an application does that is restarted."""
+    out = out_dir or job_dir(spark, "live-windows")
+    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
+    for i in range(slices):
+        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
+        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+        _run(live_windows_query(stream, f"{out}/checkpoint", f"{out}/feeds", f"{out}/windows", producer_id))
+    feed_log.ensure_log(spark, f"{out}/feeds")
+    return current_results(feed_log.read_log(spark, f"{out}/feeds"))
+
+
 def producer_progress_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Producer progress reported at every tenth message while the feed streams in."""
     out = out_dir or job_dir(spark, "progress-stream")
