@@ -152,3 +152,21 @@ def producer_metrics_decode(results: DataFrame) -> DataFrame:
     return r.select("partition", "offset", "ts", report_time.alias("report_time"),
                     p["total_messages"].alias("total_messages"), p["total_bytes"].alias("total_bytes"),
                     p["messages_per_second"].alias("messages_per_second"))
+
+
+def result_totals(results: DataFrame) -> DataFrame:
+    """(topic, total) for the nine feeds that the application and its publisher fill; 0 where nothing was published.
+
+    Routed records are counted. Running totals and progress reports only grow, so the largest is the last. Of a
+    window, the last record counts, and none if that withdraws it.
+    """
+    topic, value = F.col("topic"), F.col("value")
+    milk = results.where(topic.isin(FOLLOWED_TOPICS[:3])).groupBy("topic").agg(F.count("*").alias("total"))
+    running = results.where(topic.isin(RUNNING_TOTAL_TOPICS)).groupBy("topic").agg(F.max(value.cast("bigint")).alias("total"))
+    sent = producer_metrics_decode(results).groupBy(F.lit(METRICS_TOPIC).alias("topic")).agg(F.max("total_messages").alias("total"))
+    last = results.where(topic.isin(WINDOW_METRIC_TOPICS)).groupBy("topic", "partition", "key").agg(F.max_by("value", "offset").alias("value"))
+    windows = window_result_decode(last.withColumn("offset", F.lit(0))).groupBy("topic").agg(F.sum("message_count").alias("total"))
+    found = milk.unionByName(running).unionByName(sent).unionByName(windows)
+    names = [*FOLLOWED_TOPICS[:3], *RUNNING_TOTAL_TOPICS, METRICS_TOPIC, *WINDOW_METRIC_TOPICS]
+    nothing = results.sparkSession.createDataFrame([(n, 0) for n in names], "topic string, total bigint")
+    return found.unionByName(nothing).groupBy("topic").agg(F.coalesce(F.max("total"), F.lit(0)).alias("total"))

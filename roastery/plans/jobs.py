@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roastery.functions import payloads
-from roastery.operators import audit, decoding, joins, producer, publish, results, routing, windows
+from roastery.operators import audit, decoding, joins, producer, publish, routing, windows
 from roastery.session import job_dir
 from roastery.sources import feed_log, feeds, menu_csv, product_table, sinks
+from roastery.streaming.queries import REPORT_LINES, results_report_query
 
 DEFAULT_PRODUCER_ID = "drink-producer"
 OWN_COMMITS = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp, metadata string"
@@ -179,22 +180,30 @@ def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = N
     return sent.select("id", "topic", "key", "value")
 
 
+def publish_products(products: DataFrame, log: str, places: list[int], producer_id: str, start: DataFrame | None = None) -> DataFrame:
+    """Add a drink record for each product to the feed log at ``log``; returns them with the product's id.
+
+    A product's partition is one of ``places`` and follows from its name; in each, records ascend with
+    id from the offsets in ``start`` on. A repeated run adds nothing.
+    """
+    spark = products.sparkSession
+    place = F.element_at(F.array(*map(F.lit, places)), feed_log.partition_of(F.col("key"), len(places)) + 1)
+    records = publish.menu_table_publish(products).withColumns({"partition": place, "ts": _sent_at(), "producer": F.lit(producer_id)})
+    feed_log.append_batch(records, log, 0, "id", start)
+    return feed_log.read_log(spark, log, T.StructType([T.StructField("id", T.LongType()), *feeds.DRINK_FEED_SCHEMA.fields]))
+
+
 def menu_feed_append(spark: SparkSession, folder: str, out_dir: str | None = None, producer_id: str = "db-publisher") -> DataFrame:
     """Publish the product table into the present drink feed, numbered behind its last records.
 
-    A product's partition is one that the feed has and follows from its name.
     The new records go to a feed log beside the feed, which streaming jobs
     read like it. A repeated run with the same ``out_dir`` adds nothing.
     """
-    out = f"{_out(spark, 'feed-append', out_dir)}/{feeds.DRINK_FEED}"
+    log = f"{_out(spark, 'feed-append', out_dir)}/{feeds.DRINK_FEED}"
     present = feed_log.next_offsets(feeds.read_drink_feed(spark, folder))
-    names = F.array_sort(F.collect_list("partition"))
-    places = present.where(F.col("topic") == publish.DRINK_TOPIC).agg(F.when(F.count("*") > 0, names).otherwise(F.array(F.lit(0))).alias("places"))
-    records = publish.menu_table_publish(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS)).crossJoin(F.broadcast(places)) \
-        .withColumn("partition", F.element_at("places", F.pmod(F.coalesce(F.xxhash64("key"), F.lit(0)), F.size("places")).cast("int") + 1)).drop("places")
-    feed_log.append_batch(records.withColumn("ts", _sent_at()).withColumn("producer", F.lit(producer_id)), out, 0, "id", start=present)
-    written = T.StructType([T.StructField("id", T.LongType()), *feeds.DRINK_FEED_SCHEMA.fields])
-    return feed_log.read_log(spark, out, written).drop("producer")
+    # A feed has few partitions.
+    places = [r["partition"] for r in present.where(F.col("topic") == publish.DRINK_TOPIC).select("partition").orderBy("partition").collect()]
+    return publish_products(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS), log, places or [0], producer_id, present).drop("producer")
 
 
 def menu_csv_publish(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -274,13 +283,5 @@ def results_console_report(spark: SparkSession, folder: str, out_dir: str | None
     """
     out = _out(spark, "results-report", out_dir)
     src = feeds.read_table_stream(spark, folder, feeds.RESULT_FEED, feeds.RESULT_FEED_SCHEMA)
-    lines = results.results_console_report(src)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch that is repeated after a failure replaces its own files.
-        batch.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
-        batch.select("line").write.mode("overwrite").text(f"{out}/report/batch_id={batch_id}")
-
-    q = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
-    return spark.read.schema("topic string, partition int, offset bigint, line string").parquet(f"{out}/lines/batch_id=*")
+    results_report_query(src, f"{out}/checkpoint", out).awaitTermination()
+    return spark.read.schema(REPORT_LINES).parquet(f"{out}/lines/batch_id=*")

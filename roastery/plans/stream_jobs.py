@@ -8,15 +8,17 @@ batch DataFrame.
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roastery.functions import payloads
+from roastery.operators import producer
 from roastery.operators.decoding import decode_drinks
-from roastery.operators.results import REPLACING_TOPICS, WINDOW_METRIC_TOPICS
+from roastery.operators.results import REPLACING_TOPICS, result_totals
+from roastery.plans import jobs
 from roastery.session import job_dir
 from roastery.sources import feed_log, feeds, sinks
 from roastery.streaming import queries as Q
@@ -192,10 +194,15 @@ def result_feed_current(spark: SparkSession, folder: str, out_dir: str | None =
     return current_records(spark, f"{out}/table")
 
 
-def start_drink_analytics(spark: SparkSession, folder: str, out: str, trigger: dict | None = None,
+# Feed logs of the main application, by the query that fills them.
+APPLICATION_LOGS = ("milk", "high_calorie_count", "no_milk_calories_sum", "windows")
+
+
+def start_drink_analytics(spark: SparkSession, drinks: DataFrame, out: str, trigger: dict | None = None,
                           producer_id: str = DEFAULT_PRODUCER_ID) -> list[StreamingQuery]:
-    """Start the main streaming application over the drink feed: high-calorie
-    routing, both running totals and the three window feeds.
+    """Start the main streaming application over a stream of drink records:
+    high-calorie routing, both running totals and the three window feeds, whose
+    windows are published while they grow.
 
     With a ``trigger`` such as ``{"processingTime": "30 seconds"}`` it keeps
     running and takes in records that arrive later; without one, the queries
@@ -205,7 +212,8 @@ def start_drink_analytics(spark: SparkSession, folder: str, out: str, trigger: d
     A first query decodes the feed into an exactly-once file sink; the others
     stream that folder, so JSON is parsed once however many queries run.
     """
-    drinks = _drink_stream(spark, folder)
+    for name in APPLICATION_LOGS:
+        feed_log.ensure_log(spark, f"{out}/feeds/{name}")
     stage = Q.decoded_stage_query(drinks, f"{out}/checkpoint/stage", f"{out}/decoded", trigger)
     # The others need the folder to be there.
     if trigger:
@@ -213,30 +221,51 @@ def start_drink_analytics(spark: SparkSession, folder: str, out: str, trigger: d
     else:
         stage.awaitTermination()
     s = feeds.read_feed_stream(spark, f"{out}/decoded", decode_drinks(drinks).schema)
+    place = lambda name: (f"{out}/checkpoint/{name}", f"{out}/feeds/{name}")
     return [stage,
-            Q.milk_routing_query(s, f"{out}/checkpoint/routing", f"{out}/feeds/milk", trigger),
-            Q.high_calorie_count_query(s, f"{out}/checkpoint/count", f"{out}/feeds/high_calorie_count", trigger=trigger),
-            Q.no_milk_sum_query(s, f"{out}/checkpoint/sum", f"{out}/feeds/no_milk_calories_sum", trigger),
-            Q.tumbling_count_query(s, f"{out}/checkpoint/tumbling", f"{out}/feeds/producer_metrics_tumbling", trigger=trigger,
-                                   encode=lambda w: payloads.tumbling_records(w, producer_id)),
-            Q.hopping_avg_query(s, f"{out}/checkpoint/hopping", f"{out}/feeds/producer_metrics_hopping", trigger=trigger,
-                                encode=lambda w: payloads.hopping_records(w, producer_id)),
-            Q.session_stats_query(s, f"{out}/checkpoint/session", f"{out}/feeds/producer_metrics_session", trigger=trigger,
-                                  encode=lambda w: payloads.session_records(w, producer_id))]
-
-
-def published_analytics(spark: SparkSession, out: str) -> DataFrame:
+            Q.publish_routed(s, *place("milk"), trigger),
+            Q.publish_high_calorie_count(s, *place("high_calorie_count"), trigger),
+            Q.publish_no_milk_sum(s, *place("no_milk_calories_sum"), trigger),
+            live_windows_query(s, *place("windows"), f"{out}/windows", producer_id, trigger)]
+
+
+def published_analytics(spark: SparkSession, out: str, logs: tuple[str, ...] = APPLICATION_LOGS) -> DataFrame:
     """All records that the application of ``start_drink_analytics`` has written to its eight feeds so far."""
-    written = ["milk", "high_calorie_count/batch_id=*", "no_milk_calories_sum/batch_id=*", *WINDOW_METRIC_TOPICS]
-    parts = [_read_or_empty(spark, f"{out}/feeds/{feed}", "topic string, key string, value string") for feed in written]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [feed_log.read_log(spark, f"{out}/feeds/{name}") for name in logs])
 
 
 def drink_stream_analytics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The main streaming application, run over the present feed; every record it published."""
     out = out_dir or job_dir(spark, "drink-analytics")
-    _run(*start_drink_analytics(spark, folder, out))
-    return published_analytics(spark, out)
+    _run(*start_drink_analytics(spark, _drink_stream(spark, folder), out))
+    return published_analytics(spark, out).select("topic", "key", "value")
+
+
+MENU_PARTITIONS = 8
+
+
+def menu_to_results(spark: SparkSession, folder: str, out_dir: str | None = None, producer_id: str = DEFAULT_PRODUCER_ID) -> DataFrame:
+    """The whole system on a menu export: (topic, total) for each result feed.
+
+    The export is loaded into the product table, invalid lines into
+    quarantine. The products are published as a drink feed, with the
+    publisher's progress; the streaming application reads that feed, and the results
+    viewer follows what both have published. Totals are records of
+    the milk feeds, the last running totals, messages of the last progress
+    report, and messages in all windows of each kind.
+    """
+    out = out_dir or job_dir(spark, "menu-to-results")
+    products = jobs.menu_csv_load(spark, folder, out_dir=f"{out}/load")
+    started_ms = time.time_ns() // 1_000_000
+    sent = jobs.publish_products(products, f"{out}/{feeds.DRINK_FEED}", list(range(MENU_PARTITIONS)), producer_id)
+    progress = producer.producer_metrics_records(producer.producer_progress(sent, grain_ms=1, started_ms=started_ms))
+    feed_log.append_batch(progress.select("topic", "key", "value", F.lit(0).alias("partition"), F.current_timestamp().alias("ts"), "total_messages"),
+                          f"{out}/feeds/producer_metrics", 0, "total_messages")
+    _run(*start_drink_analytics(spark, feed_log.stream_log(spark, f"{out}/{feeds.DRINK_FEED}", feeds.DRINK_FEED_SCHEMA), out, producer_id=producer_id))
+    logs = (*APPLICATION_LOGS, "producer_metrics")
+    followed = reduce(DataFrame.unionByName, [feed_log.stream_log(spark, f"{out}/feeds/{name}") for name in logs])
+    _run(Q.results_report_query(followed, f"{out}/checkpoint/report", f"{out}/report"))
+    return result_totals(published_analytics(spark, out, logs))
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:

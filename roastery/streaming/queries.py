@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from roastery.functions.timecols import epoch_ms, floor_to
 from roastery.operators.decoding import decode_drinks
 from roastery.operators.producer import COUNTERS, producer_counters, progress_since
+from roastery.operators.results import results_console_report
 from roastery.operators.routing import HIGH_CALORIE_DRINK, NO_MILK_CODE, high_calorie_routing, milk_type
 from roastery.operators.routing import nutrition_split
 from roastery.operators.windows import round_half_up_2
+from roastery.sources.feed_log import append_batch
 from roastery.sources.sinks import idempotent_batch_writer
 
 # Turns window rows into the records to write, for queries that publish to a feed.
@@ -42,23 +44,78 @@ def _start_batches(df: DataFrame, checkpoint: str, path: str, trigger: dict | No
               .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def publish_query(records: DataFrame, checkpoint: str, path: str, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Add streamed records (topic, partition, key, value, ts, ``place`` to order them by) to the feed log at ``path``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        append_batch(kept, path, batch_id, "place")
+        kept.unpersist()
+
+    return (records.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(add)
+                   .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _as_records(totals: DataFrame) -> DataFrame:
+    """Running totals as records of one partition, sent now."""
+    return totals.select("topic", F.lit(0).alias("partition"), "key", "value", F.current_timestamp().alias("ts"), F.lit(0).alias("place"))
+
+
+def publish_routed(stream: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
+    """High-calorie records on the three milk feeds, in the partition and order they came in."""
+    routed = high_calorie_routing(stream).withColumnsRenamed({"source_partition": "partition", "source_offset": "place"})
+    return publish_query(routed, checkpoint, path, trigger=trigger)
+
+
+def publish_high_calorie_count(stream: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each update of the high-calorie count on its feed."""
+    return publish_query(_as_records(high_calorie_counts(stream)), checkpoint, path, "update", trigger)
+
+
+def publish_no_milk_sum(stream: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each update of the no-milk calorie sum on its feed."""
+    return publish_query(_as_records(no_milk_sums(stream)), checkpoint, path, "update", trigger)
+
+
+REPORT_LINES = "topic string, partition int, offset bigint, line string"
+
+
+def results_report_query(results: DataFrame, checkpoint: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """A report line for each followed record of a stream of result feeds, under ``out`` as text and as a table.
+
+    Read progress is kept in the checkpoint, so each record is reported once, also after a restart.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is repeated after a failure replaces its own files.
+        batch.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
+        batch.select("line").write.mode("overwrite").text(f"{out}/report/batch_id={batch_id}")
+
+    return (results_console_report(results).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def high_calorie_counts(stream: DataFrame, threshold: int = HIGH_CALORIE_DRINK) -> DataFrame:
+    """Running count of records above ``threshold`` as text for high_calorie_count."""
+    d = decode_drinks(stream, []).where(F.col("calories") > threshold)
+    agg = d.groupBy(F.lit("total").alias("key")).agg(F.count(F.lit(1)).alias("count"))
+    return agg.select(F.lit("high_calorie_count").alias("topic"), "key", "count", F.col("count").cast("string").alias("value"))
+
+
 def high_calorie_count_query(stream: DataFrame, checkpoint: str, path: str,
                              threshold: int = HIGH_CALORIE_DRINK, trigger: dict | None = None) -> StreamingQuery:
     """Running count of records above ``threshold``; each update emitted as text on high_calorie_count."""
-    d = decode_drinks(stream, []).where(F.col("calories") > threshold)
-    agg = d.groupBy(F.lit("total").alias("key")).agg(F.count(F.lit(1)).alias("count"))
-    out = agg.select(F.lit("high_calorie_count").alias("topic"), "key", "count",
-                     F.col("count").cast("string").alias("value"))
-    return _start_batches(out, checkpoint, path, trigger)
+    return _start_batches(high_calorie_counts(stream, threshold), checkpoint, path, trigger)
 
 
-def no_milk_sum_query(stream: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running 64-bit calorie sum of no-milk records; updates emitted as text on no_milk_calories_sum."""
+def no_milk_sums(stream: DataFrame) -> DataFrame:
+    """Running 64-bit calorie sum of no-milk records as text for no_milk_calories_sum."""
     d = decode_drinks(stream, []).where((F.col("milk") == NO_MILK_CODE) & F.col("calories").isNotNull())
     agg = d.groupBy(F.lit("total").alias("key")).agg(F.sum(F.col("calories").cast("bigint")).alias("total_calories"))
-    out = agg.select(F.lit("no_milk_calories_sum").alias("topic"), "key", "total_calories",
-                     F.col("total_calories").cast("string").alias("value"))
-    return _start_batches(out, checkpoint, path, trigger)
+    return agg.select(F.lit("no_milk_calories_sum").alias("topic"), "key", "total_calories", F.col("total_calories").cast("string").alias("value"))
+
+
+def no_milk_sum_query(stream: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running 64-bit calorie sum of no-milk records; updates emitted as text on no_milk_calories_sum."""
+    return _start_batches(no_milk_sums(stream), checkpoint, path, trigger)
 
 
 def milk_routing_query(stream: DataFrame, checkpoint: str, path: str, trigger: dict | None = None) -> StreamingQuery:
