@@ -64,32 +64,37 @@ def hopping_grace(feed: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: int =
     aggregated per (pane, mask), and pane summaries are added into the kept
     windows, so records are not repeated per window.
     """
-    if size_ms % advance_ms:
-        raise ValueError("pane aggregation needs the window size to be a multiple of the advance")
-    n = size_ms // advance_ms
     # Decoded once into narrow rows and written: the stream-time scan reads
     # them twice and shuffles no payload. Undecodable records stay, since
     # they advance stream time too.
     decoded = materialize(decode_drinks(feed, ["partition", "offset", "ts"])
                           .select("partition", "offset", "ts", "calories"))
-    d = with_stream_time(decoded).where(F.col("calories").isNotNull())
+    agg = grace_windows(with_stream_time(decoded).where(F.col("calories").isNotNull()), size_ms, advance_ms, grace_ms)
+    return agg.select("window_start", (F.col("window_start") + size_ms).alias("window_end"),
+                      "total_calories", "message_count",
+                      round_half_up_2(F.col("total_calories") / F.col("message_count"))
+                      .alias("avg_calories_per_drink"))
+
+
+def grace_windows(rows: DataFrame, size_ms: int = HOP_SIZE_MS, advance_ms: int = HOP_ADVANCE_MS,
+                  grace_ms: int = HOPPING_GRACE_MS) -> DataFrame:
+    """Calorie sum and count of each hopping window over ``rows`` (ms, stream_ms, calories) that were in time for it."""
+    if size_ms % advance_ms:
+        raise ValueError("pane aggregation needs the window size to be a multiple of the advance")
+    n = size_ms // advance_ms
     pane = F.col("ms") - F.pmod(F.col("ms"), F.lit(advance_ms))
     kept = [F.col("stream_ms").isNull() | (pane - k * advance_ms + size_ms > F.col("stream_ms") - grace_ms)
             for k in range(n)]
     mask = sum(F.when(c, F.lit(1 << k)).otherwise(F.lit(0)) for k, c in enumerate(kept))
-    panes = d.groupBy(pane.alias("pane"), mask.alias("mask")).agg(
+    panes = rows.groupBy(pane.alias("pane"), mask.alias("mask")).agg(
         F.sum(F.col("calories").cast("double")).alias("total_calories"),
         F.count(F.lit(1)).alias("message_count"))
     windows = panes.select(F.inline(F.filter(F.array(*[
         F.struct((F.col("pane") - k * advance_ms).alias("window_start"),
                  ((F.col("mask").bitwiseAND(1 << k)) != 0).alias("keep")) for k in range(n)]),
         lambda w: w["keep"])), "total_calories", "message_count")
-    agg = windows.groupBy("window_start").agg(F.sum("total_calories").alias("total_calories"),
-                                              F.sum("message_count").cast("int").alias("message_count"))
-    return agg.select("window_start", (F.col("window_start") + size_ms).alias("window_end"),
-                      "total_calories", "message_count",
-                      round_half_up_2(F.col("total_calories") / F.col("message_count"))
-                      .alias("avg_calories_per_drink"))
+    return windows.groupBy("window_start").agg(F.sum("total_calories").alias("total_calories"),
+                                               F.sum("message_count").cast("int").alias("message_count"))
 
 
 def lateness_profile(feed: DataFrame, threshold_ms: int = 5_000) -> DataFrame:

@@ -23,6 +23,7 @@ from roastery.session import job_dir
 from roastery.sources import feed_log, feeds, sinks
 from roastery.streaming import queries as Q
 from roastery.streaming.keyed_table import current_records, keyed_table_query
+from roastery.streaming.late_records import LATE, late_records_query
 from roastery.streaming.live_windows import current_results, live_windows_query
 
 DEFAULT_PRODUCER_ID = "drink-producer"
@@ -176,6 +177,56 @@ def live_window_feeds(spark: SparkSession, folder: str, out_dir: str | None = No
     return current_results(feed_log.read_log(spark, f"{out}/feeds"))
 
 
+def late_record_feed(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 4) -> DataFrame:
+    """Records that come too late for any of their windows, on a feed of their own.
+
+    The feed is read in offset order, one range after the other, each as a
+    micro-batch of its own; the result doesn't depend on the ranges."""
+    out = out_dir or job_dir(spark, "late-records")
+    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
+    for i in range(slices):
+        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
+        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+        _run(late_records_query(stream, f"{out}/checkpoint", out))
+    return _read_or_empty(spark, f"{out}/late/batch_id=*", LATE)
+
+
+# Stores of the running totals, by the feed that publishes them.
+TOTAL_STORES = {"high_calorie_count": "high-calorie-count-store", "no_milk_calories_sum": "no-milk-calories-sum-store"}
+
+
+def running_totals_lookup(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 2) -> DataFrame:
+    """Both running totals as the stopped application keeps them in its state, beside the values it published last.
+
+    The queries stop and restart between the ``slices`` of the feed. Each has its
+    state in a folder named after its store; looking it up changes nothing there."""
+    out = out_dir or job_dir(spark, "totals-lookup")
+    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
+    publishers = {"high_calorie_count": Q.publish_high_calorie_count, "no_milk_calories_sum": Q.publish_no_milk_sum}
+    for i in range(slices):
+        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
+        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+        _run(*[publish(stream, f"{out}/{TOTAL_STORES[topic]}", f"{out}/feeds/{topic}") for topic, publish in publishers.items()])
+    return reduce(DataFrame.unionByName, [stored_total(spark, f"{out}/{store}", store, f"{out}/feeds/{topic}") for topic, store in TOTAL_STORES.items()])
+
+
+def stored_total(spark: SparkSession, checkpoint: str, store: str, log: str) -> DataFrame:
+    """(store, key, state_value, published_value) from a running total's checkpoint and feed log; no row without a total."""
+    feed_log.ensure_log(spark, log)
+    published = feed_log.read_log(spark, log).groupBy("key").agg(F.max_by("value", "offset").cast("bigint").alias("published_value"))
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except Exception as e:
+        # A query that never got a record has no state.
+        if "STDS_" not in str(e):
+            raise
+        state = spark.createDataFrame([], "value struct<total: bigint>")
+    # The one group of a running total is kept under a constant, its total in the only field of the value.
+    total = F.col("value")[state.schema["value"].dataType.names[0]]
+    kept = state.select(F.lit(store).alias("store"), F.lit("total").alias("key"), total.cast("bigint").alias("state_value"))
+    return kept.where("state_value IS NOT NULL").join(published, "key", "left").select("store", "key", "state_value", "published_value")
+
+
 def producer_progress_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Producer progress reported at every tenth message while the feed streams in."""
     out = out_dir or job_dir(spark, "progress-stream")
