@@ -5,9 +5,9 @@ as text, so a JSON number, a numeric string and a boolean all arrive as their
 text and a decimal pattern decides what counts as a number. String fields are
 VARIANT, so only a JSON string is accepted, and so are integer fields, since
 numbers parsed as text pass through a double, which may round them up. Spark's parser stops at the end of the first
-JSON value and ignores what follows, so a value is parsed as the only element of
-an array with a marker behind it: arrays, literals, truncated or non-JSON text,
-an empty string and anything after the object all fail to give one object.
+JSON value and ignores what follows, so a value is parsed as the first of two elements of
+an array. The second holds the value's own hash, which no value can contain: arrays, literals, truncated or
+non-JSON text, an empty string and anything after the object all fail to give one object.
 """
 
 from __future__ import annotations
@@ -39,18 +39,21 @@ def text_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType() if f in NUTRITION_DOUBLE_FIELDS else T.VariantType()) for f in fields])
 
 
-_ONLY, _END = "only value", "end of value"
+_HASH, _VALUE = "hash of value", "value as read"
 
 
 def parse_wrapped(value: Column, schema: T.StructType, options: dict[str, str]) -> Column:
-    """The value parsed as the only element of an array; read it with ``only_object``."""
-    wrapped = T.StructType([T.StructField(_ONLY, T.ArrayType(schema)), T.StructField(_END, T.BooleanType())])
-    return F.from_json(F.concat(F.lit(f'{{"{_ONLY}":['), value, F.lit(f'],"{_END}":true}}')), wrapped, options)
+    """The value parsed as the first of two elements; read it with ``only_object``."""
+    marked = T.StructType([*schema.fields, T.StructField(_HASH, T.StringType())])
+    own = F.xxhash64(value).cast("string")
+    return F.struct(F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_HASH}":"'), own, F.lit('"}]')), T.ArrayType(marked), options).alias("elements"),
+                    own.alias("own"))
 
 
 def only_object(wrapped: Column) -> Column:
     """The struct of a value that is one JSON object and nothing else, else null."""
-    return F.when(wrapped[_END] & (F.size(wrapped[_ONLY]) == 1), wrapped[_ONLY][0])
+    elements = wrapped["elements"]
+    return F.when((F.size(elements) == 2) & (elements[1][_HASH] == wrapped["own"]), elements[0])
 
 
 def as_number_text(text: Column) -> Column:
@@ -58,12 +61,19 @@ def as_number_text(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text)
 
 
-def as_int(value: Column) -> Column:
-    """A VARIANT field's number or numeric string truncated toward zero; null outside 32-bit range."""
-    text = F.variant_get(value, "$", "string")
+def as_int(payload: Column, field: str) -> Column:
+    """A field's number or numeric string truncated toward zero; null for other text and outside 32-bit range.
+
+    ``payload`` is the struct of ``parsed_once``.
+    """
+    text = payload[field]
+    # A number with more digits than a decimal holds was read as a double, so its digits come from the value itself.
+    digits = F.regexp_extract(payload[_VALUE], rf'\b{field}"?\s*:\s*(-?[0-9]+\.[0-9]{{20,}})\s*[,}}]', 1)
+    exact = F.when(digits.try_cast("double") == text.try_cast("double"), digits).otherwise(text)
     # Digits behind the point are cut off as text: a cast could round them up to the next integer.
-    whole = F.when(text.contains("."), F.regexp_replace(text, r"(?<=[0-9])\.[0-9]*\z", "")).otherwise(text)
-    return F.when(text.rlike(DECIMAL_NUMBER), whole.try_cast("decimal(38,27)").try_cast("int"))
+    whole = F.regexp_replace(exact, r"(?<=[0-9])\.[0-9]*\z", "")
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int")) \
+        .when(text.rlike(DECIMAL_NUMBER), whole.try_cast("decimal(38,27)").try_cast("int"))
 
 
 def as_long(text: Column) -> Column:
@@ -83,25 +93,31 @@ def as_json_string(value: Column) -> Column:
 
 
 def parsed_once(df: DataFrame, value: str, fields: list[str], keep: list[str]) -> DataFrame:
-    """``keep`` columns plus the parsed payload as struct column ``_p``.
+    """``keep`` columns plus the parsed payload as struct column ``_p``, integer fields as their text.
 
-    The struct comes out of a one-element generator, so it is computed once
-    per row: filters on decoded fields cannot be pushed below it and re-parse
-    the JSON, as they would if the parse were inlined into each predicate.
+    The structs come out of one-element generators, so they are computed once
+    per row: filters on decoded fields cannot be pushed below them and re-parse
+    the JSON, as they would if the parse were inlined into each predicate, and an
+    integer's text is taken once, however often its decoding looks at it.
     """
-    parsed = F.struct(parse_wrapped(F.col(value), text_schema(fields), JSON_READ_OPTIONS).alias("_w"))
-    return df.select(*keep, F.inline(F.array(parsed))).select(*keep, only_object(F.col("_w")).alias("_p"))
+    once = lambda column, name: F.inline(F.array(F.struct(column.alias(name))))
+    raw = F.col(value).alias("_raw")
+    wrapped = df.select(*keep, raw, once(parse_wrapped(F.col(value), text_schema(fields), JSON_READ_OPTIONS), "_w"))
+    found = wrapped.select(*keep, "_raw", once(only_object(F.col("_w")), "_o"))
+    o, numbers = F.col("_o"), set(DRINK_INT_FIELDS + NUTRITION_INT_FIELDS)
+    texts = F.struct(F.col("_raw").alias(_VALUE), *[(F.variant_get(o[f], "$", "string") if f in numbers else o[f]).alias(f) for f in fields])
+    return found.select(*keep, once(F.when(o.isNotNull(), texts), "_p"))
 
 
 def drink_columns(p: Column) -> list[Column]:
     """Typed drink columns plus ``is_object`` from a parsed payload struct."""
     return [p.isNotNull().alias("is_object"), as_json_string(p["product_name"]).alias("product_name"),
-            as_json_string(p["size"]).alias("size")] + [as_int(p[f]).alias(f) for f in DRINK_INT_FIELDS]
+            as_json_string(p["size"]).alias("size")] + [as_int(p, f).alias(f) for f in DRINK_INT_FIELDS]
 
 
 def nutrition_columns(p: Column) -> list[Column]:
     """Typed nutrition columns plus ``is_object`` from a parsed payload struct."""
     cols = [p.isNotNull().alias("is_object"), as_json_string(p["product_name"]).alias("product_name")]
     for f in NUTRITION_FIELDS[1:]:
-        cols.append((as_int(p[f]) if f in NUTRITION_INT_FIELDS else as_double(p[f])).alias(f))
+        cols.append((as_int(p, f) if f in NUTRITION_INT_FIELDS else as_double(p[f])).alias(f))
     return cols

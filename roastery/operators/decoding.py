@@ -56,8 +56,8 @@ def drink_reject_reasons(feed: DataFrame) -> DataFrame:
     p = F.col("_p")
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
                .when(p.isNull(), F.lit("value is not a JSON object"))
-               .when(D.as_int(p["milk"]).isNull(), F.lit("milk is missing or not a 32-bit number"))
-               .when(D.as_int(p["calories"]).isNull(), F.lit("calories is missing or not a 32-bit number")))
+               .when(D.as_int(p, "milk").isNull(), F.lit("milk is missing or not a 32-bit number"))
+               .when(D.as_int(p, "calories").isNull(), F.lit("calories is missing or not a 32-bit number")))
     parsed = D.parsed_once(feed, "value", ["milk", "calories"], keep)
     return (parsed.select(*keep, reason.alias("reason"))
                 .where(F.col("reason").isNotNull()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.timecols import iso_utc_millis, utc_text
 from roastery.operators import decoding, results
+from roastery.operators.decoding import decode_drinks
 from roastery.plans import jobs, stream_jobs
 from roastery.sources import feeds, menu_csv
 
@@ -88,3 +89,16 @@ def test_late_sessions_do_not_depend_on_files(spark, data_dir, scratch):
         found.append(sorted(map(tuple, stream_jobs.session_merge_late(spark, f"{scratch}/{n}").collect())))
     assert found[0] == found[1]
     assert sum(r[4] for r in found[0]) > 0
+
+
+def test_values_that_only_look_like_one_object(spark):
+    nines = "199." + "9" * 40
+    # Made up: values that close what the parser puts around them, and numbers that a double rounds up.
+    values = {'{"calories":300}],"end of value":true,"x":[{"a":1}': None, '{"calories":300},{"a":1': None, '{"calories":300}]': None, '{"calories":300},': None,
+              '{"calories":300},{"hash of value":"1"}]': None, '{"calories":%s}' % nines: 199, '{"calories":"%s"}' % nines: 199, '{"calories":-%s}' % nines: -199,
+              '{"calories":2.5e2}': 250, '{"calories":"-0.9"}': 0, '{"calories":2147483648}': None, '{"calories":-2147483648}': -2147483648, '{calories:"007"}': 7,
+              '{"calories":" 7"}': None, '{"calories":".5"}': 0, '{"calories":"5."}': 5, '{"calories":true}': None, '{"calories":[3]}': None}
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = {r["value"]: r["calories"] for r in decode_drinks(df).collect()}
+    assert got == values
+    assert [r["is_object"] for r in decode_drinks(df.limit(5)).collect()] == [False] * 5
