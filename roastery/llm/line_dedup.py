@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from roastery.llm import cuckoo
 from roastery.llm.arrowmap import parts
-from roastery.llm.staging import staged
+from roastery.llm.staging import free_name, staged
 from roastery.llm.textarrays import Words, text_buffer
 
 LEAST_CHARACTERS = 10
@@ -160,15 +160,16 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, text: str = "text") -
     one empty line and comes back empty. Short lines always stay.
     """
     repeated = index.counts.where("n_docs > 1").select(*KEY, "first_doc")
-    drops = index.references.join(repeated, KEY).where("doc_id != first_doc").groupBy(F.col("doc_id").alias("_doc")) \
-        .agg(F.collect_list("key_a").alias("_drop_a"), F.collect_list("key_b").alias("_drop_b"))  # at most the lines of one document
-    rows = docs.drop("n_lines", "n_dropped").join(drops, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    doc, drop_a, drop_b = (free_name(docs, n) for n in ("dropped_from", "drop_a", "drop_b"))
+    drops = index.references.join(repeated, KEY).where("doc_id != first_doc").groupBy(F.col("doc_id").alias(doc)) \
+        .agg(F.collect_list("key_a").alias(drop_a), F.collect_list("key_b").alias(drop_b))  # at most the lines of one document
+    rows = docs.drop("n_lines", "n_dropped").join(drops, F.col("doc_id") == F.col(doc), "left").drop(doc)
     schema = StructType([*docs.drop("n_lines", "n_dropped").schema.fields, *StructType.fromDDL("n_lines long, n_dropped long").fields])
 
     def run(batches):
         for batch in batches:
             for part in parts(batch, text):
-                kept, n_lines, n_dropped = _without_lines(part.column(text), part.column("_drop_a"), part.column("_drop_b"))
+                kept, n_lines, n_dropped = _without_lines(part.column(text), part.column(drop_a), part.column(drop_b))
                 new = {text: kept, "n_lines": n_lines, "n_dropped": n_dropped}
                 yield pa.RecordBatch.from_arrays([new[c] if c in new else part.column(c) for c in schema.names], names=schema.names)
 

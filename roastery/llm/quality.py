@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastery.llm.staging import staged
+from roastery.llm.staging import free_name, staged
 
 _BLANK = r"[\x20\x09-\x0D]"
 _WORD = r"[^\x20\x09-\x0D]"
@@ -29,29 +29,28 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kept = [c for c in docs.columns if c != text and c not in measures]
     body = F.coalesce(F.col(text), F.lit(""))
-    split = docs.select(*kept, body.alias("_text"), F.array_remove(F.split(body, f"{_BLANK}+"), "").alias("_words"))
+    # The other columns travel in a struct, where their names can't clash.
+    split = docs.select(F.struct(*kept).alias("row"), body.alias("_text"), F.array_remove(F.split(body, f"{_BLANK}+"), "").alias("_words"))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(_WORD))
-    # One number for each run of three words: its hash, with the position in the lowest bits.
+    # The hash and the position of each run of three words.
     runs = F.expr("""
         CASE WHEN size(_words) < 3 THEN array()
         ELSE transform(sequence(1, size(_words) - 2),
-                       i -> shiftleft(xxhash64(_words[i - 1], _words[i], _words[i + 1]), length(bin(size(_words)))) + i) END""")
+                       i -> named_struct('h', xxhash64(_words[i - 1], _words[i], _words[i + 1]), 'at', CAST(i AS BIGINT))) END""")
     measured = split.select(
-        *kept, F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        "row", F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.length(F.bin(F.size("_words"))).alias("_bits"), F.sort_array(runs).alias("_runs"))
+        F.sort_array(runs).alias("_runs"))
     # Equal runs are neighbours now; each covers three words, which may overlap those of the next.
     repeated = F.expr("""
         filter(transform(_runs, (r, k) ->
-            CASE WHEN (k > 0 AND shiftright(r, _bits) = shiftright(get(_runs, k - 1), _bits))
-                   OR shiftright(r, _bits) = shiftright(get(_runs, k + 1), _bits)
-                 THEN r - shiftleft(shiftright(r, _bits), _bits) END), r -> r IS NOT NULL)""")
+            CASE WHEN r.h = get(_runs, k - 1).h OR r.h = get(_runs, k + 1).h THEN r.at END), r -> r IS NOT NULL)""")
     covered = F.expr("""
         aggregate(_repeated, named_struct('n', 0L, 'upto', 0L),
                   (s, p) -> named_struct('n', s.n + p + 3 - greatest(p, s.upto), 'upto', p + 3), s -> s.n)""")
     return measured.withColumn("_repeated", F.sort_array(repeated)) \
-        .select(*kept, *measures[:-1], covered.alias("n_repeat_words"))
+        .select("row.*", *measures[:-1], covered.alias("n_repeat_words"))
 
 
 def rule_failures() -> dict[str, Column]:
@@ -96,8 +95,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     """
     rules = rule_failures()
     measured = staged(measure_quality(docs.drop("base_failed", "host_failed", "kept"), text), "quality")
-    hosts = judge_hosts(measured, host).select(F.col(host).alias("_host"), "host_failed")
-    return measured.join(hosts, F.col(host) == F.col("_host"), "left").drop("_host") \
+    judged = free_name(measured, "judged_host")
+    hosts = judge_hosts(measured, host).select(F.col(host).alias(judged), "host_failed")
+    return measured.join(hosts, F.col(host) == F.col(judged), "left").drop(judged) \
         .withColumn("base_failed", rules["too_short"] | rules["repetitive"]) \
         .withColumn("host_failed", F.coalesce("host_failed", F.lit(False))) \
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed"))

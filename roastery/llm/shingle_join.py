@@ -321,19 +321,24 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str =
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, sent to the texts unless there are too many; only then do the texts have to be shuffled."""
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
+
+
 def keep_one_of_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the document of the smallest id of each component of similar documents.
 
     Of rows that repeat its id, the one with the greatest text stays. Rows with a null id all stay.
     """
     found = staged(join_similar(docs, width, percent).select("doc_id", "component_id"), "components")
-    others = found.where("component_id != doc_id").select("doc_id")
+    others = staged(found.where("component_id != doc_id").select("doc_id").distinct(), "similar")
     repeated = staged(found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
-        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    once = docs.join(others.unionByName(repeated), "doc_id", "left_anti").select(docs.columns)
+        return docs.join(_sent(others), "doc_id", "left_anti").select(docs.columns)
+    once = docs.join(_sent(others.unionByName(repeated)), "doc_id", "left_anti").select(docs.columns)
     row = F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row")).select("row.*"))
+    return once.unionByName(docs.join(_sent(repeated), "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row")).select("row.*"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

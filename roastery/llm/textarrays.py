@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 1 << 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 # Odd random numbers for the 256 bytes; the second row gives hashes that are independent of the first's.
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Sums of powers modulo 2^64 collide for some patterns of a few hundred bytes, so longer words are hashed one by one.
+LONG_WORD = 200
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -103,7 +106,12 @@ class Words:
         power, inverse = _power_tables(len(part))
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[family][LOWER[part]] * power[:len(part)], out=total[1:])
-        found = [start + at, end + at, mix((total[end] - total[start]) * inverse[start])]
+        hashes = mix((total[end] - total[start]) * inverse[start])
+        long = np.flatnonzero(end - start > LONG_WORD)
+        if len(long):
+            lowered = LOWER[part].tobytes()
+            hashes[long] = [xxhash.xxh64_intdigest(lowered[a:b], family) for a, b in zip(start[long].tolist(), end[long].tolist(), strict=True)]
+        found = [start + at, end + at, hashes]
         if lead:
             found.append(mix((total[np.minimum(end, start + lead)] - total[start]) * inverse[start] + np.uint64(lead)))
         return tuple(found)

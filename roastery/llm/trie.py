@@ -48,29 +48,46 @@ class SetTrie:
                     done = a + int((lengths[a:b] == until).sum())
                     if done < b:
                         work.append((done, b, until, k))
-        self.roots = roots
+        low = np.array([self.nodes[k][0] for k in roots], np.int64)
+        self.root_order, self.root_low = np.array(roots, np.int64)[np.argsort(low)], np.sort(low)
+
+    def _roots_of(self, sets: np.ndarray) -> list[int]:
+        """The root nodes above some of the sets, which are given in sorted order."""
+        return np.unique(self.root_order[np.searchsorted(self.root_low, sets, "right") - 1]).tolist()
 
     def join(self, groups: np.ndarray, percent: int) -> np.ndarray:
         """Merge ``groups`` (a number for each set, as given) over all pairs with a Jaccard similarity of ``percent`` or more.
 
-        For each set the tree is walked once. The overlap with a common
-        beginning is counted once for all sets below it. A branch is left when
-        even all remaining items couldn't make up the overlap needed, or when
-        everything below is in the same group already.
+        Similar sets have one of their last items in common (more of them could not all be missing from the other set),
+        so for each set only branches with such partners are walked. The overlap with a common beginning is
+        counted once for all sets below it. A branch is left when even all remaining items couldn't make up
+        the overlap needed, or when its partners are in the same group already.
         """
         group = np.asarray(groups)[self.order].copy()
         top = max((int(s[-1]) for s in self.sets if len(s)), default=0) + 1
         inside = np.zeros(top, bool)
+        lengths = np.array([len(s) for s in self.sets], np.int64)
+        # Of the first or last items of a whole set, this many must hold a common one; those that no other set has are last.
+        tails = np.clip(self.sizes + percent * -self.sizes // 100 + 1 - (self.sizes - lengths), 0, lengths)
+        last = [s[len(s) - n:] for s, n in zip(self.sets, tails.tolist(), strict=True)]
+        items = np.concatenate(last) if last else np.zeros(0, np.int64)
+        by_item = np.argsort(items, kind="stable")
+        holders, bounds = np.repeat(np.arange(len(self.sets)), tails)[by_item], np.searchsorted(items[by_item], np.arange(top + 1))
         for i, probe in enumerate(self.sets):
-            if (group == group[i]).all():
-                break
+            partners = [holders[bounds[t]:bounds[t + 1]] for t in last[i].tolist() if bounds[t + 1] - bounds[t] > 1]
+            near = np.concatenate(partners) if partners else holders[:0]
+            near = np.unique(near[group[near] != group[i]])
+            if not len(near):
+                continue
             inside[probe] = True
             size = int(self.sizes[i])
-            work = [(k, 0) for k in self.roots]
+            work = [(k, 0) for k in self._roots_of(near)]
             while work:
                 k, overlap = work.pop()
                 low, high, depth, until, longest, smallest = self.nodes[k]
-                if (group[low:high] == group[i]).all():
+                own = near[np.searchsorted(near, low):np.searchsorted(near, high)]
+                own = own[group[own] != group[i]]
+                if not len(own):
                     continue
                 run = self.sets[low][depth:until]
                 overlap += int(np.count_nonzero(inside[run]))
@@ -79,7 +96,7 @@ class SetTrie:
                     continue
                 below = self.children.get(k, ())
                 first_below = min((self.nodes[c][0] for c in below), default=high)
-                for j in range(low, first_below):
+                for j in own[:np.searchsorted(own, first_below)].tolist():
                     if group[j] != group[i] and (100 + percent) * overlap >= percent * (size + int(self.sizes[j])):
                         a, b = sorted((group[i], group[j]))
                         group[group == b] = a

@@ -68,3 +68,11 @@ def test_cuckoo_filter(n):
     assert cuckoo.contains(left, keys[n:]).all()
     assert cuckoo.contains(left, keys[:n]).mean() < 0.01 if n > 1 else True
     assert not cuckoo.remove(left, keys[n:]).any()
+
+
+def test_lines_that_power_sums_confuse_stay(spark):
+    # A pattern made up for the test: sums of powers modulo 2^64 are equal for it and its opposite.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    rows = [(1, one, 1, 2), (2, one.translate({97: "b", 98: "a"}), 1, 2)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, drop_a int, dropped_from int")).collect()
+    assert [r["n_dropped"] for r in found] == [0, 0]

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -79,3 +80,12 @@ def test_trie_merges_exactly_the_similar_sets():
                     low, high = sorted((want[i], want[j]))
                     want = [low if x == high else x for x in want]
         assert [[a == b for b in got] for a in got] == [[a == b for b in want] for a in want]
+
+
+def test_many_dissimilar_sets_take_little_time():
+    rng = np.random.default_rng(6)
+    sets = [np.unique(s) for s in rng.integers(0, 200_000, (100_000, 3))]
+    started = time.perf_counter()
+    merged = SetTrie(sets, np.array([len(s) for s in sets])).join(np.arange(len(sets)), 85)
+    assert time.perf_counter() - started < 60
+    assert len(np.unique(merged)) == len({s.tobytes() for s in sets})

@@ -121,3 +121,10 @@ def test_chat_examples_read_back(spark):
         assert [tuple(t) for t in r["turns"]] == [(role, text) for _, role, text in own]
         assert r["trained"] == "".join(text for _, role, text in own if role == "assistant")
     assert read_examples(format_examples(turns.limit(0))).collect() == []
+
+
+def test_long_texts_of_distinct_words_repeat_none(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(1_500_000)), lambda i: F.hex(i)), " ")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("h").alias("source"), F.lit(1).alias("_words"), F.lit(2).alias("judged_host"))
+    found = apply_quality_rules(docs).first()
+    assert (found["n_words"], found["n_repeat_words"], found["_words"], found["judged_host"]) == (1_500_001, 0, 1, 2)
