@@ -8,7 +8,7 @@ stage reads what the one before it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.llm.decontamination import drop_contaminated
@@ -18,24 +18,39 @@ from roastery.llm.packing import pack_documents
 from roastery.llm.shingle_join import keep_one_of_similar
 from roastery.llm.staging import staged
 
-# A document goes when no language is at least so likely; a guess among four languages has 0.25.
-LEAST_LANGUAGE_SCORE = 0.3
+# A document goes when no language is at least so many times as likely as in a guess among all learned ones.
+LEAST_OVER_GUESS = 1.2
+# A document goes with its shared lines when less than this part of its text would be left: it is a copy but for a few lines.
+LEAST_LEFT = 0.2
+
+
+def _beside_text(docs: DataFrame, *keys: str) -> DataFrame:
+    """``docs`` as ``text``, ``keys`` and ``row`` with all other columns, whose names can't clash there; the text is carried once."""
+    return docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row"), *keys, "text")
+
+
+def _columns_of(docs: DataFrame, **new: Column) -> list[Column]:
+    """The columns of ``docs`` from ``text`` and ``row``, or as given."""
+    return [new.get(c, F.col("text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in one of the languages that the ``lang`` column names."""
     model = fit_language_model(docs)
-    work = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    known = identify_languages(work, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return known.select("row.*")
+    least = min(LEAST_OVER_GUESS / max(len(model.languages), 1), 1.0)
+    known = identify_languages(_beside_text(docs), model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    return known.select(*_columns_of(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that a document with a smaller id holds; those of which nothing is left go."""
-    work = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    left = remove_repeated_lines(work).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return left.select(*[new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
+    """Documents without lines that a document with a smaller id holds.
+
+    Those of which nothing or only a small part is left go: the rest of a near copy is no text of its own.
+    """
+    work = _beside_text(docs, "doc_id").withColumn("length", F.length("text"))
+    enough = F.col("text").rlike(r"[^\x20\x09-\x0D]") & (F.length("text") >= LEAST_LEFT * F.col("length"))
+    left = remove_repeated_lines(work).where((F.col("n_dropped") == 0) | enough)
+    return left.select(*_columns_of(docs, n_chars=F.length("text").cast("long")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
