@@ -128,7 +128,7 @@ def menu_csv_load(spark: SparkSession, folder: str, strict: bool = False, table_
     valid = _quarantined(spark, menu_csv.parse_menu_lines(lines), out, strict)
     rows = menu_csv.number_rows(valid).select(*product_table.PRODUCT_COLUMNS)
     product_table.write_parquet_table(rows, target)
-    return spark.read.parquet(target)
+    return product_table.read_parquet_table(spark, target)
 
 
 def menu_table_reload(spark: SparkSession, folder: str, table_path: str | None = None,
@@ -146,7 +146,7 @@ def menu_table_reload(spark: SparkSession, folder: str, table_path: str | None =
         return product_table.read_jdbc_table(spark, jdbc_url, jdbc_table)
     target = table_path or f"{_out(spark, 'menu-reload', out_dir)}/coffee_products"
     product_table.truncate_and_load(rows, target)
-    return spark.read.parquet(target)
+    return product_table.read_parquet_table(spark, target)
 
 
 def menu_refresh(spark: SparkSession, folder: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
@@ -161,7 +161,7 @@ def menu_refresh(spark: SparkSession, folder: str, strict: bool = False, out_dir
     parsed = _quarantined(spark, menu_csv.parse_menu_lines(feeds.read_table(spark, folder, feeds.MENU_CSV)), out, strict)
     merged = product_table.merge_products(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS), parsed)
     product_table.write_parquet_table(merged, f"{out}/coffee_products")
-    return spark.read.parquet(f"{out}/coffee_products")
+    return product_table.read_parquet_table(spark, f"{out}/coffee_products")
 
 
 def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = None,

@@ -25,6 +25,7 @@ from roastery.streaming import queries as Q
 from roastery.streaming.keyed_table import current_records, keyed_table_query
 from roastery.streaming.late_records import LATE, late_records_query
 from roastery.streaming.live_windows import current_results, live_windows_query
+from roastery.streaming.producer_runs import producer_runs_query, run_reports
 
 DEFAULT_PRODUCER_ID = "drink-producer"
 
@@ -227,6 +228,14 @@ def stored_total(spark: SparkSession, checkpoint: str, store: str, log: str) ->
     return kept.where("state_value IS NOT NULL").join(published, "key", "left").select("store", "key", "state_value", "published_value")
 
 
+def producer_run_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """A final report for each run of a producer: messages, bytes and rate until it fell silent."""
+    out = out_dir or job_dir(spark, "producer-runs")
+    feed_log.ensure_folder(spark, f"{out}/runs")
+    _run(producer_runs_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/runs"))
+    return run_reports(spark, f"{out}/runs")
+
+
 def producer_progress_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Producer progress reported at every tenth message while the feed streams in."""
     out = out_dir or job_dir(spark, "progress-stream")

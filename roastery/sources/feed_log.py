@@ -31,10 +31,15 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return store.exists(marker)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless there is one."""
+    store, folder = _folder(spark, path)
+    store.mkdirs(folder)
+
+
 def ensure_log(spark: SparkSession, path: str) -> None:
     """Make an empty log at ``path`` unless there is one, so that streams can start on it."""
-    store, folder = _folder(spark, f"{path}/records")
-    store.mkdirs(folder)
+    ensure_folder(spark, f"{path}/records")
 
 
 def partition_of(key: Column, partitions: int) -> Column:

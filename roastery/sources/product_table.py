@@ -1,8 +1,9 @@
 """The relational product table: load, replace, truncate-and-reload, publish.
 
 The table lives either in a database reached over JDBC or as a Parquet
-folder. Writes replace the table in one overwrite, after all input has been
-validated, so a bad input never leaves a partial table behind.
+folder. There each write makes a new version beside the old ones, and the newest
+version whose write has ended is the table: readers never see a partial one,
+and a write that fails half-way leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -22,9 +23,25 @@ DRINK_IDENTITY = ["product_name", "size", "milk", "whip"]
 JDBC_COLUMN_TYPES = ("product_name VARCHAR(2000), size VARCHAR(50)")
 
 
+def table_versions(spark: SparkSession, path: str, whole: bool = True) -> list[int]:
+    """Numbers of the versions of the table at ``path``, oldest first; with ``whole``, only those whose write has ended."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*" + "/_SUCCESS" * whole)
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    names = [str(f.getPath()).removesuffix("/_SUCCESS") for f in found or []]
+    return sorted(int(n.rsplit("=", 1)[1]) for n in names)
+
+
+def read_parquet_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The table at ``path``, or an earlier version of it. A folder without versions is read as it is."""
+    if version is None:
+        version = max(table_versions(spark, path), default=None)
+    return spark.read.parquet(path if version is None else f"{path}/version={version}")
+
+
 def write_parquet_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` in one overwrite."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path``; earlier versions stay readable."""
+    last = max(table_versions(df.sparkSession, path, whole=False), default=0)
+    df.write.parquet(f"{path}/version={last + 1}")
 
 
 def truncate_and_load(rows: DataFrame, path: str) -> None:
@@ -35,7 +52,7 @@ def truncate_and_load(rows: DataFrame, path: str) -> None:
     ``path``, one is created.
     """
     try:
-        table = rows.sparkSession.read.parquet(path).schema
+        table = read_parquet_table(rows.sparkSession, path).schema
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

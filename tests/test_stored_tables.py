@@ -27,10 +27,23 @@ def test_menu_refresh(spark, data_dir, scratch, tables):
         new_id = identity(r) not in known
         assert tuple(r)[1:] == want[identity(r)][1:]
         assert r["id"] > old[-1]["id"] if new_id else r["id"] == want[identity(r)][0]
-    again = product_table.merge_products(spark.createDataFrame(got, spark.read.parquet(f"{scratch}/1/coffee_products").schema), lines)
+    again = product_table.merge_products(spark.createDataFrame(got, product_table.read_parquet_table(spark, f"{scratch}/1/coffee_products").schema), lines)
     assert sorted(map(str, again.collect())) == sorted(map(str, got))
 
 
+def test_a_write_that_fails_half_way_leaves_the_table(spark, scratch):
+    path = f"{scratch}/table"
+    rows = spark.range(0, 1000, numPartitions=4)
+    product_table.write_parquet_table(rows.where("id < 10"), path)
+    with pytest.raises(Exception, match="breaks off"):
+        product_table.write_parquet_table(rows.withColumn("id", F.when(F.col("id") == 990, F.raise_error(F.lit("breaks off"))).otherwise(F.col("id")).cast("bigint")), path)
+    assert product_table.read_parquet_table(spark, path).count() == 10
+    product_table.write_parquet_table(rows, path)
+    assert product_table.read_parquet_table(spark, path).count() == 1000
+    first = product_table.table_versions(spark, path)[0]
+    assert product_table.read_parquet_table(spark, path, first).count() == 10
+
+
 def test_reload_keeps_the_table_schema(spark, data_dir, scratch):
     folder, path = f"{data_dir}/sf0.001", f"{scratch}/table"
     products = feeds.read_table(spark, folder, feeds.MENU_PRODUCTS)
