@@ -1,8 +1,9 @@
 """Find credentials in texts, also where they are URL-, Unicode-, base64-encoded or compressed.
 
 Every text is scanned as it stands. Encoded stretches go on a worklist: each is
-decoded, the result is scanned and searched for further encoded stretches, and
-so on until nothing new appears. A layer whose content was already seen in the
+decoded, base64 data from each of its four possible starts, the result is
+scanned and searched for further encoded stretches, and so on until nothing new
+appears. A layer whose content was already seen in the
 text is not opened again, so cycles end. Findings in a decoded layer are mapped
 back to the stretch of the original text that holds them.
 """
@@ -10,10 +11,9 @@ back to the stretch of the original text that holds them.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,17 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_URL = re.compile(r"(?:[A-Za-z0-9_.~+-]*%[0-9A-Fa-f]{2})+[A-Za-z0-9_.~+-]*")
-_UNICODE = re.compile(r"(?:[\x20-\x5B\x5D-\x7E]*\\u[0-9A-Fa-f]{4})+[\x20-\x5B\x5D-\x7E]*")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+# The shortest credential has so many characters, so shorter contents need no look.
+_LEAST_CONTENT = 12
 # A compressed stretch may unfold to at most so many bytes for each of its own, as real deflate streams do.
 _MOST_UNFOLDED = 1032
 # Compression inside compression may reach any size from a few bytes; each inner layer is read up to so many.
 _MOST_INNER_BYTES = 1 << 26
+_READ_AT_ONCE = 1 << 14
 
 # Where each character of a layer comes from in the original text: start and end positions.
 Layer = tuple[str, np.ndarray, np.ndarray]
@@ -53,90 +57,114 @@ def _byte_widths(text: str) -> np.ndarray:
     return np.where((code >= 0xDC80) & (code <= 0xDCFF), 1, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000))
 
 
-def _escaped_stretches(text: str, escape: str, stretch: re.Pattern) -> Iterator[tuple[int, int]]:
-    """Where to decode escapes: each line that has any, and each ``stretch``.
+def _unescaped(text: str) -> tuple[str, np.ndarray]:
+    """``text`` without URL and Unicode escapes, also those that decoding makes; and where each character began, with the end.
 
-    Encoders leave many characters as they are, so a credential or base64 data
-    can lie on both sides of any of them, but not of a line end. A stretch is
-    narrower: base64 data that follows a path begins at its own start there.
+    One pass does it, however often the text was escaped: a decoded character
+    may complete the escape before it.
     """
-    end = -1
-    for m in re.finditer(escape, text):
-        if m.start() > end:
-            end = text.find("\n", m.end())
-            end = len(text) if end < 0 else end
-            yield text.rfind("\n", 0, m.start()) + 1, end
-    yield from (m.span() for m in stretch.finditer(text))
-
-
-def _unescape(part: str, pattern: str, read: Callable[[str], bytes | str]) -> tuple[str, list[int]]:
-    """Decode runs of escapes in ``part``; also each result character's position in ``part``, and its end."""
-    out, at, last = [], [], 0
-    for run in re.finditer(f"(?:{pattern})+", part):
-        out.append(part[last:run.start()])
-        at.extend(range(last, run.start()))
-        decoded = read(run[0])
-        if isinstance(decoded, bytes):
-            decoded = decoded.decode("utf-8", "surrogateescape")
-            widths = (3 * _byte_widths(decoded)).tolist()
-        else:
-            widths = [6 if ord(c) < 0x10000 else 12 for c in decoded]
-        out.append(decoded)
-        place = run.start()
-        for width in widths:
-            at.append(min(place, run.end() - 1))
-            place += width
-        last = run.end()
-    out.append(part[last:])
-    at.extend(range(last, len(part) + 1))
-    return "".join(out), at
-
-
-def _unfolded(data: bytes) -> list[bytes]:
-    """What gzip or zlib data holds, then what that holds, and so on; nothing for other data."""
-    layers: list[bytes] = []
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        most = _MOST_UNFOLDED * len(data) + 64
+    out: list[str] = []
+    at: list[int] = []
+    for run in re.finditer(r"[%\\]|[^%\\]+", text):
+        for place in range(run.start(), run.end()):
+            if text[place] not in "%\\" and "%" not in out[-2:] and "\\" not in out[-5:]:
+                out.extend(text[place:run.end()])
+                at.extend(range(place, run.end()))
+                break
+            out.append(text[place])
+            at.append(place)
+            while (size := 3 if out[-3:-2] == ["%"] else 6 if out[-6:-5] == ["\\"] else 0) and _ESCAPE.fullmatch("".join(out[-size:])):
+                code = int("".join(out[-size:]).lstrip("%\\u"), 16)
+                # Bytes beyond ASCII wait for the others of their character.
+                out[-size:] = [chr(code + 0xDC00 if size == 3 and code > 0x7F else code)]
+                del at[len(out):]
+    # Halves of a UTF-16 pair become one character, then bytes of a UTF-8 sequence do.
+    joined = "".join(out)
+    whole = joined.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "surrogatepass")
+    units = 1 + (np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), np.uint32) >= 0x10000)
+    was = 1 + (np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32) >= 0x10000)
+    places = np.repeat(np.array(at, np.int64), was)[np.cumsum(units) - units]
+    whole = re.sub("[\ud800-\udc7f\udd00-\udfff]", "�", whole)
+    places = np.repeat(places, _byte_widths(whole))
+    whole = whole.encode("utf-8", "surrogateescape").decode("utf-8", "surrogateescape")
+    widths = _byte_widths(whole)
+    return whole, np.append(places[np.cumsum(widths) - widths], len(text))
+
+
+def _base64_stretches(text: str) -> Iterator[tuple[np.ndarray, str]]:
+    """Characters of each base64 stretch with their positions. Lines of one width, up to a shorter last one, are one stretch."""
+    done = 0
+    for m in _BASE64.finditer(text):
+        if m.start() < done:
+            continue
+        lines, width = [m.span()], m.end() - m.start()
+        while width % 4 == 0 and text[lines[-1][1] - 1] != "=" and lines[-1][1] - lines[-1][0] == width:
+            line = _NEXT_LINE.match(text, lines[-1][1])
+            if not line or len(line[1]) > width:
+                break
+            lines.append(line.span(1))
+        done = lines[-1][1]
+        letters = "".join(text[a:b] for a, b in lines).rstrip("=")
+        yield np.concatenate([np.arange(a, b) for a, b in lines])[:len(letters)], letters.replace("-", "+").replace("_", "/")
+
+
+def _stream(data: bytes, at: int, most: int) -> tuple[bytes, int]:
+    """What the compressed data at ``at`` holds, as far as it can be read, and where it ends. Gzip data may have several members."""
+    out, size, reader = [], 0, zlib.decompressobj(47)
+    while at < len(data) and size < most:
+        piece = data[at:at + _READ_AT_ONCE]
         try:
-            data = zlib.decompressobj(47).decompress(data, min(most, _MOST_INNER_BYTES) if layers else most)
+            out.append(reader.decompress(piece, most - size))
         except zlib.error:
             break
-        if not data or data in layers:  # some data unfolds to itself
-            break
-        layers.append(data)
-    return layers
+        size += len(out[-1])
+        at += len(piece) - len(reader.unused_data) - len(reader.unconsumed_tail)
+        if reader.eof:
+            if data[at:at + 2] != b"\x1f\x8b":
+                break
+            reader = zlib.decompressobj(47)
+    return b"".join(out), at
+
+
+def _unfolded(data: bytes) -> list[tuple[int, bytes]]:
+    """Contents of all compressed data in ``data``, with its place there, and of what is compressed inside them."""
+    found: dict[tuple[int, bytes], None] = {}
+    work: list[tuple[int | None, bytes]] = [(None, data)]
+    while work:
+        outer, data = work.pop()
+        at = 0
+        while m := _COMPRESSED.search(data, at):
+            most = _MOST_UNFOLDED * (len(data) - m.start()) + 64
+            content, end = _stream(data, m.start(), most if outer is None else min(most, _MOST_INNER_BYTES))
+            at = max(end, m.start() + 1)
+            layer = (m.start() if outer is None else outer, content)
+            if len(content) >= _LEAST_CONTENT and layer not in found:  # some data unfolds to itself
+                found[layer] = None
+                work.append(layer)
+    return list(found)
 
 
 def decoded_layers(layer: Layer) -> list[Layer]:
-    """Every encoded stretch of a layer, decoded once."""
+    """Every encoded stretch of a layer, decoded."""
     text, start, end = layer
     found: list[Layer] = []
-    readers = (("%", _URL, "%[0-9A-Fa-f]{2}", lambda run: bytes.fromhex(run.replace("%", ""))),
-               ("\\u", _UNICODE, r"\\u[0-9A-Fa-f]{4}",
-                lambda run: bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")))
-    for sign, pattern, escape, read in readers:
-        for a, b in _escaped_stretches(text, escape, pattern) if sign in text else ():
-            decoded, at = _unescape(text[a:b], escape, read)
-            at = np.array(at) + a
-            found.append((decoded, start[at[:-1]], end[np.maximum(at[1:] - 1, at[:-1])]))
-    for m in _BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            body = body[:-1]
-        try:
+    if _ESCAPE.search(text):
+        decoded, at = _unescaped(text)
+        found.append((decoded, start[at[:-1]], end[np.maximum(at[1:] - 1, at[:-1])]))
+    for stretch, letters in _base64_stretches(text):
+        for skipped in range(4):  # the data may follow other letters, such as those of a path
+            places, body = stretch[skipped:], letters[skipped:]
+            body = body[:-1] if len(body) % 4 == 1 else body
             data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        # Bytes that are no text may stand beside a credential, so every layer counts.
-        decoded = data.decode("utf-8", "surrogateescape")
-        widths = _byte_widths(decoded)
-        last = np.cumsum(widths)
-        first = m.start() + (last - widths) * 4 // 3
-        final = np.minimum(m.start() + (last * 4 + 2) // 3, m.end()) - 1
-        found.append((decoded, start[first], end[final]))
-        for unfolded in _unfolded(data):  # positions are lost in compression: each character stands for the whole stretch
-            decoded = unfolded.decode("utf-8", "surrogateescape")
-            found.append((decoded, np.broadcast_to(start[m.start()], len(decoded)), np.broadcast_to(end[m.end() - 1], len(decoded))))
+            # Bytes that are no text may stand beside a credential, so every layer counts.
+            decoded = data.decode("utf-8", "surrogateescape")
+            widths = _byte_widths(decoded)
+            last = np.cumsum(widths)
+            final = np.minimum((last * 4 + 2) // 3, len(places)) - 1
+            found.append((decoded, start[places[(last - widths) * 4 // 3]], end[places[final]]))
+            for at, content in _unfolded(data):  # positions are lost in compression: each character stands for the whole stretch
+                decoded = content.decode("utf-8", "surrogateescape")
+                found.append((decoded, np.broadcast_to(start[places[at * 4 // 3]], len(decoded)), np.broadcast_to(end[places[-1]], len(decoded))))
     return found
 
 

@@ -2,7 +2,9 @@
 
 import base64
 import gzip
+import random
 import re
+import time
 import zlib
 from collections import defaultdict
 from urllib.parse import quote
@@ -63,6 +65,43 @@ def test_secrets_beside_odd_characters_and_in_nested_compression():
     assert find_secrets(hidden)[1] == [("access", 5, 32)]
 
 
+def test_secrets_in_wrapped_joined_and_prefixed_data():
+    noise = " ".join(str(i * 7919) for i in range(200))
+    members = gzip.compress(noise.encode()) + gzip.compress(f"x {ASSIGNED}".encode())
+    wrapped = base64.encodebytes(gzip.compress(f"{noise} {ASSIGNED}".encode())).decode()
+    folded = wrapped.replace("\n", "\r\n  ")
+    for hidden in [base64.b64encode(members).decode(), wrapped, folded] + [p + encode(ASSIGNED) for p in ("/", "x/", "ab/", "path/")] + \
+            [p + base64.b64encode(members).decode() for p in ("/", "x/", "ab/", "path/")]:
+        text = f"é: {hidden} after"
+        assert [kind for kind, a, b in find_secrets(text)[1] if 3 <= a < b <= 3 + len(hidden)] == ["assign"], hidden
+
+
+def test_escapes_of_escapes_take_one_pass():
+    deep = "%" * 30_000 + "3" * 30_000 + "41"
+    started = time.perf_counter()
+    for text in ("%" + "25" * 50_000 + "41", "\\u005c" + "u005c" * 20_000 + "u0041", deep):
+        hidden = "token%3D" + text + "bcdefg"
+        assert ("assign", 0, len(hidden)) in find_secrets(hidden)[1], text[:20]
+    assert time.perf_counter() - started < 4
+
+
+def test_random_chains_of_encodings():
+    """Whatever way a made-up credential is wrapped, it is found in its place."""
+    rng = random.Random(5)
+    steps = [
+        lambda t: quote(t), lambda t: quote(t, safe=""), lambda t: "".join(f"\\u{ord(c):04X}" if rng.random() < 0.3 else c for c in t), encode,
+        lambda t: base64.encodebytes(t.encode()).decode().strip(), lambda t: base64.urlsafe_b64encode(t.encode()).decode().rstrip("="),
+        lambda t: base64.b64encode(gzip.compress(t.encode())).decode(), lambda t: base64.b64encode(zlib.compress(t.encode())).decode(),
+    ]
+    for _ in range(400):
+        chain = [rng.randrange(len(steps)) for _ in range(rng.randint(1, 5))]
+        hidden = f"é {rng.random()} {ASSIGNED} 😀"
+        for step in chain:
+            hidden = steps[step](hidden)
+        text = f"ü 😀 {hidden} after"
+        assert any(kind == "assign" and 4 <= a < b <= 4 + len(hidden) for kind, a, b in find_secrets(text)[1]), (chain, hidden)
+
+
 def test_plain_secrets_and_odd_rows(odd_docs):
     assert scan(f"é {KEY} token:abc token: abcdef {'0a' * 12}") == [("assign", 33, 46), ("access", 2, 22), ("hex", 47, 71)]
     assert find_secrets("%2525" * 20) == ([], [])
