@@ -1,13 +1,14 @@
 """Remove lines that other documents hold too, with an index that can take documents back.
 
-The index keeps, for every distinct line (by a 128-bit key), in how many
-documents it stands and the smallest of their ids, and which lines each document
-holds. Keys are dealt over shards, and each shard has a cuckoo filter of its
-keys. When documents are added, the filter tells which of their lines are new:
-those are appended without a look at the counts; only lines that may be known
-are joined with them. Deleting documents lowers the counts and takes lines that
-no document holds any more out of the filters, so the index is again what it
-would be without them.
+The index keeps in how many documents each distinct line (by a 128-bit key)
+stands and the smallest of their ids, and which lines each document holds. Keys
+are dealt over shards, and each shard has cuckoo filters of its keys. When
+documents are added, the filters tell which of their lines are new: those are
+final as they are, and only lines that may have been there before are brought
+together with their earlier counts. So adding documents costs what they hold,
+whatever the index holds. Deleting documents lowers the counts and takes lines
+that no document holds any more out of the filters, so the index counts again
+what it would without them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ from roastery.llm.textarrays import Words, text_buffer
 LEAST_CHARACTERS = 10
 # Keys a shard is meant for; more shards are taken for larger indexes.
 SHARD_KEYS = 1 << 20
+# A corpus is loaded in so many parts; the filters of the earlier ones sort the lines of the later ones.
+LOADS = 2
 KEY = ["key_a", "key_b"]
+ADDITIONS = "key_a long, key_b long, n_docs long, first_doc long, again boolean"
+FILTERS = "shard int, cells array<binary>"
 _NEW_LINE = np.zeros(256, bool)
 _NEW_LINE[0x0A] = True
 
@@ -65,13 +70,30 @@ def line_references(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class LineIndex:
-    """``references`` (doc_id, key), ``counts`` (key, n_docs, first_doc) and ``filters`` (shard, cells)."""
+    """Which lines stand in which documents.
+
+    ``references`` are (doc_id, key), ``additions`` (key, n_docs, first_doc, again)
+    has a row for each key of each load, ``filters`` (shard, cells) is None without
+    documents. ``again`` marks keys that the filters knew at the time; every other
+    key was entered into the filters.
+    """
 
     references: DataFrame
-    counts: DataFrame
-    filters: DataFrame
+    additions: DataFrame
+    filters: DataFrame | None
     shards: int
 
+    @property
+    def counts(self) -> DataFrame:
+        """In how many documents each line stands, and the smallest of their ids."""
+        return _summed(self.additions)
+
+    def repeated(self) -> DataFrame:
+        """``counts`` of lines in two or more documents. New lines of a single document are only read."""
+        again, once = self.additions.where("again"), self.additions.where("NOT again AND n_docs = 1")
+        earlier = once.join(again.select(*KEY), KEY, "left_semi")
+        return _summed(again.unionByName(earlier).unionByName(self.additions.where("NOT again AND n_docs > 1"))).where("n_docs > 1")
+
 
 def _shard(shards: int):
     return F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int")
@@ -81,75 +103,88 @@ def _counted(references: DataFrame) -> DataFrame:
     return references.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
 
 
-def _update_filters(filters: DataFrame, changed: DataFrame, shards: int, every: DataFrame | None, take_out: bool = False) -> DataFrame:
-    """Filters with the keys of ``changed`` added or taken out. A full filter is rebuilt from ``every`` key of its shard."""
-    keys = changed.select(_shard(shards).alias("shard"), "key_a", F.lit(True).alias("changed"))
-    if every is not None:
-        keys = keys.unionByName(every.select(_shard(shards).alias("shard"), "key_a", F.lit(False).alias("changed")))
+def _summed(additions: DataFrame) -> DataFrame:
+    return additions.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
+
+
+def _cells(filters: pa.Table) -> list[np.ndarray]:
+    """The filters of one shard; a new one is begun when the last is full."""
+    return [np.frombuffer(c, np.uint16).reshape(-1, cuckoo.SLOTS) for c in filters["cells"][0].as_py()] if filters.num_rows else []
+
 
+def _enter(filters: list[np.ndarray], ids: np.ndarray) -> list[np.ndarray]:
+    grown = cuckoo.add(filters[-1], ids) if filters else None
+    if grown is not None:
+        return [*filters[:-1], grown]
+    size = max(len(ids), sum(f.size for f in filters))  # so their number grows with the logarithm of the keys
+    while (new := cuckoo.add(cuckoo.empty_cells(size), ids)) is None:
+        size *= 2
+    return [*filters, new]
+
+
+def _take_out(filters: list[np.ndarray], ids: np.ndarray) -> list[np.ndarray]:
+    """A key that several filters seem to hold stays: it only costs a needless look at the counts."""
+    held = np.stack([cuckoo.contains(f, ids) for f in filters])
+    return [cuckoo.remove(f, ids[h & (held.sum(axis=0) == 1)]) for f, h in zip(filters, held, strict=True)]
+
+
+def _update_filters(filters: DataFrame, keys: DataFrame, shards: int, change) -> DataFrame:
+    """Filters after ``change`` with the keys of each shard."""
     def run(key, new: pa.Table, old: pa.Table) -> pa.Table:
-        ids, flags = new["key_a"].to_numpy().view(np.uint64), new["changed"].to_numpy(zero_copy_only=False)
-        cells = np.frombuffer(old["cells"][0].as_py(), np.uint16).reshape(-1, cuckoo.SLOTS) if old.num_rows else None
-        if take_out:
-            cells = cuckoo.remove(cells, ids)
-        else:
-            added = ids[flags] if flags.any() else ids[:0]
-            cells = cuckoo.add(cells if cells is not None else cuckoo.empty_cells(len(added)), added)
-            size = len(ids)
-            while cells is None:
-                size *= 2
-                cells = cuckoo.add(cuckoo.empty_cells(size), ids)
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([cells.tobytes()], pa.binary())})
-
-    return keys.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(run, "shard int, cells binary")
-
-
-def _may_be_known(index: LineIndex, counts: DataFrame) -> DataFrame:
-    """``counts`` with ``known``: false only for keys that the index surely doesn't hold."""
+        cells = _cells(old)
+        if new.num_rows:
+            cells = change(cells, new["key_a"].to_numpy().view(np.uint64))
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([[c.tobytes() for c in cells]], pa.list_(pa.binary()))})
+
+    keys = keys.select(_shard(shards).alias("shard"), "key_a")
+    return keys.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(run, FILTERS)
+
+
+def _marked(counts: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
+    """``counts`` with ``again``: false only for keys that the filters surely don't hold."""
     def run(key, new: pa.Table, old: pa.Table) -> pa.Table:
-        new = new.drop_columns(["shard"])
-        if not old.num_rows or not new.num_rows:
-            return new.append_column("known", pa.array(np.zeros(new.num_rows, bool)))
-        cells = np.frombuffer(old["cells"][0].as_py(), np.uint16).reshape(-1, cuckoo.SLOTS)
-        return new.append_column("known", pa.array(cuckoo.contains(cells, new["key_a"].to_numpy().view(np.uint64))))
+        ids = new["key_a"].to_numpy().view(np.uint64)
+        again = np.logical_or.reduce([np.zeros(len(ids), bool), *[cuckoo.contains(c, ids) for c in _cells(old)]])
+        return new.drop_columns(["shard"]).append_column("again", pa.array(again))
 
-    return counts.select(*KEY, "n_docs", "first_doc", _shard(index.shards).alias("shard")).groupBy("shard") \
-        .cogroup(index.filters.groupBy("shard")).applyInArrow(run, "key_a long, key_b long, n_docs long, first_doc long, known boolean")
+    return counts.select(*KEY, "n_docs", "first_doc", _shard(shards).alias("shard")).groupBy("shard") \
+        .cogroup(filters.groupBy("shard")).applyInArrow(run, ADDITIONS)
 
 
 def empty_index(spark: SparkSession, expected_lines: int) -> LineIndex:
     """An index without documents, with shards for about ``expected_lines`` distinct lines."""
-    return LineIndex(
-        spark.createDataFrame([], "doc_id long, key_a long, key_b long"),
-        spark.createDataFrame([], "key_a long, key_b long, n_docs long, first_doc long"),
-        spark.createDataFrame([], "shard int, cells binary"), max(1, 2 * expected_lines // SHARD_KEYS))
+    return LineIndex(spark.createDataFrame([], "doc_id long, key_a long, key_b long"), spark.createDataFrame([], ADDITIONS), None,
+                     max(1, 2 * expected_lines // SHARD_KEYS))
 
 
 def add_documents(index: LineIndex, references: DataFrame) -> LineIndex:
     """The index with further documents, none of which it holds yet."""
-    new = staged(_may_be_known(index, _counted(references)), "new-lines")
-    maybe = new.where("known").drop("known")
-    touched = index.counts.join(maybe.select(*KEY), KEY, "left_semi")
-    old = index.counts.join(maybe.select(*KEY), KEY, "left_anti")
-    merged = touched.unionByName(maybe).groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
-    counts = staged(old.unionByName(merged).unionByName(new.where("NOT known").drop("known")), "line-counts")
-    # Keys that the filter wrongly took for known are new as well.
-    added = new.where("NOT known").select(*KEY).unionByName(maybe.select(*KEY).join(touched.select(*KEY), KEY, "left_anti"))
-    filters = staged(_update_filters(index.filters, added, index.shards, old.select(*KEY).unionByName(touched.select(*KEY))), "line-filters")
-    return LineIndex(index.references.unionByName(references), counts, filters, index.shards)
+    counts = _counted(references)
+    if index.filters is None:
+        filters = references.sparkSession.createDataFrame([], FILTERS)
+        new = staged(counts.withColumn("again", F.lit(False)), "new-lines")
+    else:
+        filters = staged(index.filters, "line-filters")
+        new = staged(_marked(counts, filters, index.shards), "new-lines")
+    # The filters are built when something is to be looked up in them.
+    grown = _update_filters(filters, new.where("NOT again"), index.shards, _enter)
+    return LineIndex(index.references.unionByName(references), index.additions.unionByName(new), grown, index.shards)
 
 
 def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     """The index without the documents in column ``doc_id``; ids that it doesn't hold change nothing."""
+    if index.filters is None:
+        return index
     doc_ids = doc_ids.select("doc_id").distinct()
-    gone = index.references.join(doc_ids, "doc_id", "left_semi").select(*KEY).distinct()
+    gone = staged(index.references.join(doc_ids, "doc_id", "left_semi").select(*KEY).distinct(), "removed-lines")
     references = staged(index.references.join(doc_ids, "doc_id", "left_anti"), "line-references")
-    # Only lines of the removed documents are counted anew.
-    recounted = _counted(references.join(gone, KEY, "left_semi"))
-    counts = staged(index.counts.join(gone, KEY, "left_anti").unionByName(recounted), "line-counts")
-    unheld = gone.join(counts.select(*KEY), KEY, "left_anti")
-    left = _update_filters(index.filters, unheld, index.shards, None, take_out=True)
-    return LineIndex(references, counts, staged(left, "line-filters"), index.shards)
+    # Only lines of the removed documents are counted anew. Those that were never entered into the filters can't be taken out.
+    entered = index.additions.where("NOT again").join(gone, KEY, "left_semi").select(*KEY).distinct()
+    recounted = _counted(references.join(gone, KEY, "left_semi")).join(entered.withColumn("again", F.lit(False)), KEY, "left").na.fill(True, ["again"])
+    additions = staged(index.additions.join(gone, KEY, "left_anti").unionByName(recounted), "line-counts")
+    unheld = entered.join(additions.select(*KEY), KEY, "left_anti")
+    filters = _update_filters(index.filters, unheld, index.shards, _take_out)
+    return LineIndex(references, additions, staged(filters, "line-filters"), index.shards)
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, text: str = "text") -> DataFrame:
@@ -159,7 +194,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, text: str = "text") -
     replaced. The lines left are joined by a line feed. A null or empty text is
     one empty line and comes back empty. Short lines always stay.
     """
-    repeated = index.counts.where("n_docs > 1").select(*KEY, "first_doc")
+    repeated = index.repeated().select(*KEY, "first_doc")
     doc, drop_a, drop_b = (free_name(docs, n) for n in ("dropped_from", "drop_a", "drop_b"))
     drops = index.references.join(repeated, KEY).where("doc_id != first_doc").groupBy(F.col("doc_id").alias(doc)) \
         .agg(F.collect_list("key_a").alias(drop_a), F.collect_list("key_b").alias(drop_b))  # at most the lines of one document
@@ -198,7 +233,9 @@ def _without_lines(texts: pa.Array, drop_a: pa.Array, drop_b: pa.Array) -> tuple
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, any further columns) without lines that a document with a smaller id holds too."""
     references = staged(line_references(docs), "line-references")
-    index = add_documents(empty_index(docs.sparkSession, references.count()), references)
+    index = empty_index(docs.sparkSession, references.count())
+    for load in range(LOADS):
+        index = add_documents(index, references.where(F.pmod(F.xxhash64("doc_id"), F.lit(LOADS)) == load))
     return drop_repeated_lines(docs, index)
 
 

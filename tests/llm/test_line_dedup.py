@@ -54,11 +54,28 @@ def test_documents_come_and_go(spark):
     before = sorted(map(tuple, index.counts.collect()))
     both = add_documents(index, line_references(second))
     assert result(drop_repeated_lines(docs, both)) == plain(ROWS)
+    # Of the second load's lines, only those that the first holds too are looked up.
+    known = {(r["key_a"], r["key_b"]) for r in index.counts.collect()}
+    looked_up = {(r["key_a"], r["key_b"]) for r in both.additions.where("again").collect()}
+    held = {(r["key_a"], r["key_b"]) for r in line_references(second).collect()}
+    assert looked_up == known & held and looked_up != held
     again = remove_documents(both, second.select("doc_id"))
     assert sorted(map(tuple, again.counts.collect())) == before
     assert result(drop_repeated_lines(first, again)) == plain([r for r in ROWS if r[0] > 4])
 
 
+def test_many_small_loads_equal_one(spark):
+    docs = spark.createDataFrame(ROWS, SCHEMA)
+    index = empty_index(spark, 10)
+    for ids in ((7, 8), (5, 2, 10), (9, 11), (1, 3, 4)):
+        index = add_documents(index, line_references(docs.where(docs["doc_id"].isin(*ids))))
+    assert result(drop_repeated_lines(docs, index)) == plain(ROWS)
+    # Documents that went and come back count as before.
+    gone = docs.where("doc_id IN (2, 10, 3)")
+    index = add_documents(remove_documents(index, gone), line_references(gone))
+    assert result(drop_repeated_lines(docs, index)) == plain(ROWS)
+
+
 @pytest.mark.parametrize("n", [0, 1, 1000, 50_000])
 def test_cuckoo_filter(n):
     keys = np.random.default_rng(n).integers(0, 1 << 63, 2 * n, dtype=np.uint64)
