@@ -194,7 +194,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, text: str = "text") -
     replaced. The lines left are joined by a line feed. A null or empty text is
     one empty line and comes back empty. Short lines always stay.
     """
-    repeated = index.repeated().select(*KEY, "first_doc")
+    # Written first, so that the join can split the references of a very common line over tasks.
+    repeated = staged(index.repeated().select(*KEY, "first_doc"), "repeated-lines")
     doc, drop_a, drop_b = (free_name(docs, n) for n in ("dropped_from", "drop_a", "drop_b"))
     drops = index.references.join(repeated, KEY).where("doc_id != first_doc").groupBy(F.col("doc_id").alias(doc)) \
         .agg(F.collect_list("key_a").alias(drop_a), F.collect_list("key_b").alias(drop_b))  # at most the lines of one document
