@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roastery.functions import payloads
-from roastery.operators import audit, decoding, joins, producer, publish, routing, windows
-from roastery.session import job_dir
-from roastery.sources import feed_log, feeds, menu_csv, product_table, sinks
+from roastery.operators import audit, decoding, joins, producer, product_names, publish, repair, results, routing, totals, windows
+from roastery.session import job_dir, materialize
+from roastery.sources import feed_log, feeds, menu_csv, product_history, product_table, sinks
 from roastery.streaming.queries import REPORT_LINES, results_report_query
 
 DEFAULT_PRODUCER_ID = "drink-producer"
+HIGH_TOPIC, LOW_TOPIC = "high-calorie-nutrition", "low-calorie-nutrition"
 OWN_COMMITS = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp, metadata string"
 
 
@@ -76,29 +77,59 @@ def _nutrition_feed_job(spark: SparkSession, folder: str, topic: str, high: bool
 
 def nutrition_high(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Append nutrition records of 200 calories or more to high-calorie-nutrition."""
-    return _nutrition_feed_job(spark, folder, "high-calorie-nutrition", True, out_dir)
+    return _nutrition_feed_job(spark, folder, HIGH_TOPIC, True, out_dir)
 
 
 def nutrition_low(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Append nutrition records under 200 calories to low-calorie-nutrition."""
-    return _nutrition_feed_job(spark, folder, "low-calorie-nutrition", False, out_dir)
+    return _nutrition_feed_job(spark, folder, LOW_TOPIC, False, out_dir)
 
 
 def nutrition_join_app(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The join application: publish both halves of the nutrition feed, then
     every high/low pair of one product within five minutes as joined records."""
-    out = _out(spark, "nutrition-join", out_dir)
-    nf = feeds.read_nutrition_feed(spark, folder)
-    split = routing.nutrition_split(nf).select(
-        F.when(F.col("high"), F.lit("high-calorie-nutrition")).otherwise(F.lit("low-calorie-nutrition"))
-        .alias("topic"), "key", "value", "partition", "offset", "ts")
-    sinks.append_to_feeds(split, f"{out}/feeds")
-    joined = joins.joined_payload(joins.calorie_pairs(nf))
-    sinks.append_to_feeds(joined, f"{out}/feeds")
-    return sinks.read_feeds(spark, f"{out}/feeds", joined.schema, ["joined-nutrition-info"]).select(
+    return publish_pairs(feeds.read_nutrition_feed(spark, folder), f"{_out(spark, 'nutrition-join', out_dir)}/feeds")
+
+
+def publish_pairs(nutrition: DataFrame, path: str) -> DataFrame:
+    """Append nutrition records to their high- and low-calorie feed under ``path`` and their pairs to a third; returns the pairs."""
+    split = routing.nutrition_split(nutrition).select(
+        F.when(F.col("high"), F.lit(HIGH_TOPIC)).otherwise(F.lit(LOW_TOPIC)).alias("topic"), "key", "value", "partition", "offset", "ts")
+    sinks.append_to_feeds(split, path)
+    joined = joins.joined_payload(joins.calorie_pairs(nutrition))
+    sinks.append_to_feeds(joined, path)
+    return sinks.read_feeds(nutrition.sparkSession, path, joined.schema, [results.JOINED_TOPIC]).select(
         "high_partition", "high_offset", "low_partition", "low_offset", "topic", "key", "value", "ts")
 
 
+MENU_PARTITIONS = 8
+SEND_EVERY_MS = 100
+
+
+def menu_to_pairs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The nutrition side of the system on the product table: (topic, total) of records that each feed received.
+
+    Products are published in the order of their ids, as a drink and a nutrition record each, as if
+    one were sent every 100 ms. The join application splits and joins the nutrition records, and
+    each pair gets a line under ``report``.
+    """
+    out = _out(spark, "menu-to-pairs", out_dir)
+    started_ms = time.time_ns() // 1_000_000
+    rows = product_table.reload_rows(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS))
+    sent = publish.menu_split_feeds(rows).withColumns({
+        "partition": feed_log.partition_of(F.col("key"), MENU_PARTITIONS), "ts": F.timestamp_millis(F.lit(started_ms) + F.col("id") * SEND_EVERY_MS)})
+    feed_log.append_batch(sent, f"{out}/published", 0, "id")
+    published = feed_log.read_log(spark, f"{out}/published")
+    pairs = publish_pairs(published.where(F.col("topic") == publish.NUTRITION_INFO_TOPIC), f"{out}/feeds")
+    read = results.joined_result_decode(pairs.withColumnsRenamed({"high_partition": "partition", "high_offset": "offset"}))
+    read.select(F.format_string("%s: a reading of %d calories and one of %d within five minutes", "key", "high_calorie_value", "low_calorie_value")) \
+        .write.mode("overwrite").text(f"{out}/report")
+    received = published.select("topic").union(sinks.read_feeds(spark, f"{out}/feeds", feeds.ENVELOPE).select("topic"))
+    names = [publish.DRINKS_INFO_TOPIC, publish.NUTRITION_INFO_TOPIC, HIGH_TOPIC, LOW_TOPIC, results.JOINED_TOPIC]
+    nothing = spark.createDataFrame([(n, 0) for n in names], "topic string, total bigint")
+    return received.groupBy("topic").agg(F.count("*").alias("total")).union(nothing).groupBy("topic").agg(F.max("total").alias("total"))
+
+
 def _quarantined(spark: SparkSession, parsed: DataFrame, out: str, strict: bool) -> DataFrame:
     """The valid ones of ``parsed`` menu lines, after the others were written to ``out``/quarantine."""
     sinks.write_table(parsed.where(F.col("reason").isNotNull())
@@ -164,6 +195,33 @@ def menu_refresh(spark: SparkSession, folder: str, strict: bool = False, out_dir
     return product_table.read_parquet_table(spark, f"{out}/coffee_products")
 
 
+def menu_history(spark: SparkSession, folder: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Every version of every drink: the product table first, then each menu export in the order of file names.
+
+    Invalid lines go to a quarantine table. Each export makes a new version of the stored history
+    under ``menu_history``; a repeated run with the same ``out_dir`` goes on behind the last one.
+    """
+    out = _out(spark, "menu-history", out_dir)
+    table = f"{out}/menu_history"
+    lines = feeds.read_table(spark, folder, feeds.MENU_CSV)
+    valid = _quarantined(spark, menu_csv.parse_menu_lines(lines), out, strict)
+    if not product_table.table_versions(spark, table):
+        product_table.write_parquet_table(product_history.start_history(feeds.read_table(spark, folder, feeds.MENU_PRODUCTS)), table)
+    applied = product_table.read_parquet_table(spark, table).agg(F.max("as_of")).first()[0]
+    # One name for each export file.
+    for export in sorted(r["file_name"] for r in lines.select("file_name").distinct().collect()):
+        if applied is None or export > applied:
+            history = product_table.read_parquet_table(spark, table)
+            product_table.write_parquet_table(product_history.apply_export(history, valid.where(F.col("file_name") == export), export), table)
+    return product_table.read_parquet_table(spark, table).select(*product_history.HISTORY_COLUMNS)
+
+
+def product_name_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a product name in the feeds and the product table, with the name that stands for all of them."""
+    return product_names.name_catalog(feeds.read_drink_feed(spark, folder).select("key"), feeds.read_nutrition_feed(spark, folder).select("key"),
+                                      feeds.read_table(spark, folder, feeds.MENU_PRODUCTS).select("product_name"))
+
+
 def menu_table_publish(spark: SparkSession, folder: str, out_dir: str | None = None,
                        producer_id: str = "db-publisher") -> DataFrame:
     """Publish every product row on coffee_products, and the publisher's
@@ -234,18 +292,47 @@ def producer_metrics_job(spark: SparkSession, folder: str, out_dir: str | None =
         .select("producer", "total_messages", "is_final", "topic", "key", "value")
 
 
+def window_records(drinks: DataFrame, producer_id: str) -> DataFrame:
+    """Tumbling, hopping and session results as records of their three metric feeds."""
+    return (payloads.tumbling_records(windows.tumbling_count(drinks), producer_id)
+            .unionByName(payloads.hopping_records(windows.hopping_avg_calories(drinks), producer_id))
+            .unionByName(payloads.session_records(windows.session_calorie_stats(drinks), producer_id)))
+
+
 def window_feed_payloads(spark: SparkSession, folder: str, producer_id: str = DEFAULT_PRODUCER_ID,
                          out_dir: str | None = None) -> DataFrame:
     """Append tumbling, hopping and session window results to their three metric feeds."""
     out = _out(spark, "window-feeds", out_dir)
-    d = feeds.read_drink_feed(spark, folder)
-    recs = (payloads.tumbling_records(windows.tumbling_count(d), producer_id)
-            .unionByName(payloads.hopping_records(windows.hopping_avg_calories(d), producer_id))
-            .unionByName(payloads.session_records(windows.session_calorie_stats(d), producer_id)))
+    recs = window_records(feeds.read_drink_feed(spark, folder), producer_id)
     sinks.append_to_feeds(recs, f"{out}/feeds")
     return sinks.read_feeds(spark, f"{out}/feeds", recs.schema).select("topic", "key", "value")
 
 
+def result_feed_repair(spark: SparkSession, folder: str, producer_id: str = DEFAULT_PRODUCER_ID, out_dir: str | None = None) -> DataFrame:
+    """Bring the two running totals and three window feeds in line with the drink feed; returns what was wrong.
+
+    Correcting records are numbered behind those of the result feed and go to a feed log beside
+    it, with a null value where a result is withdrawn. A further run with the same ``out_dir``
+    reads both and finds nothing to do.
+    """
+    log = f"{_out(spark, 'result-repair', out_dir)}/{feeds.RESULT_FEED}"
+    feed_log.ensure_log(spark, log)
+    # Five results are taken from the feed, so it is decoded once.
+    drinks = materialize(decoding.decode_drinks(feeds.read_drink_feed(spark, folder), ["ts"]))
+    count, total = totals.high_calorie_count(drinks), totals.no_milk_calories_sum(drinks)
+    right = (window_records(drinks, producer_id)
+             .union(count.select(F.lit("high_calorie_count"), "key", F.col("count").cast("string")))
+             .union(total.where("total_calories IS NOT NULL").select(F.lit("no_milk_calories_sum"), "key", F.col("total_calories").cast("string"))))
+    feed = feeds.read_result_feed(spark, folder).select(*feeds.ENVELOPE.names)
+    found = materialize(repair.feed_repairs(right, feed.union(feed_log.read_log(spark, log))))
+    # A record must be later than the one it replaces, also where clocks differ.
+    sent = F.greatest(F.current_timestamp(), F.col("ts") + F.expr("INTERVAL 1 MILLISECOND"))
+    records = found.select("topic", F.coalesce("partition", F.lit(0)).alias("partition"), "key", "value", sent.alias("ts"),
+                           F.pmod(F.xxhash64("key"), F.lit(1 << 30)).alias("place"))
+    feed_log.append_batch(records, log, feed_log.next_batch(spark, log), "place", feed_log.next_offsets(feed))
+    return found.select("topic", "key", "action", "value", "published_value")
+
+
 def resume_from_offsets(spark: SparkSession, folder: str, group: str = "drink-analytics",
                         out_dir: str | None = None) -> DataFrame:
     """Read the drink feed as a consumer group, from its committed offsets on.

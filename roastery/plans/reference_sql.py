@@ -309,3 +309,11 @@ ORACLE_SQL["result_feed_current"] = """WITH l AS (SELECT DISTINCT ON (topic, "pa
             'producer_metrics_tumbling', 'producer_metrics_hopping', 'producer_metrics_session')
       ORDER BY topic, "partition", key, "offset" DESC)
 SELECT topic, "partition", key, value, "offset", ts FROM l WHERE value IS NOT NULL"""
+
+ORACLE_SQL["menu_to_pairs"] = """WITH p AS (SELECT *, row_number() OVER (ORDER BY id) AS n FROM menu_products)
+SELECT 'drinks-info' AS topic, count(*) AS total FROM p
+UNION ALL SELECT 'nutrition-info', count(*) FROM p
+UNION ALL SELECT 'high-calorie-nutrition', count(*) FROM p WHERE calories >= 200
+UNION ALL SELECT 'low-calorie-nutrition', count(*) FROM p WHERE calories < 200
+UNION ALL SELECT 'joined-nutrition-info', count(*)
+FROM p h JOIN p l ON h.product_name = l.product_name AND h.calories >= 200 AND l.calories < 200 AND abs(h.n - l.n) <= 3000"""

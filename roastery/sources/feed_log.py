@@ -83,6 +83,14 @@ def append_batch(records: DataFrame, path: str, batch_id: int, order: str, start
         .write.mode("overwrite").parquet(positions)
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number of the first batch that the log at ``path`` doesn't hold in full."""
+    batch_id = 0
+    while is_written(spark, f"{path}/positions/batch_id={batch_id}"):
+        batch_id += 1
+    return batch_id
+
+
 def read_log(spark: SparkSession, path: str, schema=ENVELOPE) -> DataFrame:
     """All records published to the log so far."""
     return spark.read.schema(schema).parquet(f"{path}/records").select(*schema.names)
