@@ -9,6 +9,7 @@ batch DataFrame.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,30 @@ from roastery.streaming.live_windows import current_results, live_windows_query
 from roastery.streaming.producer_runs import producer_runs_query, run_reports
 
 DEFAULT_PRODUCER_ID = "drink-producer"
+# Files of a feed that one micro-batch takes in, where the order of records doesn't matter.
+BATCH_BYTES = 16 << 30
 
 
-def _drink_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return feeds.read_table_stream(spark, folder, feeds.DRINK_FEED, feeds.DRINK_FEED_SCHEMA, max_files)
+def _drink_stream(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    return feeds.read_table_stream(spark, folder, feeds.DRINK_FEED, feeds.DRINK_FEED_SCHEMA, batch_bytes)
+
+
+def _growing_drink_feed(spark: SparkSession, folder: str, out: str, slices: int) -> Iterator[DataFrame]:
+    """The drink feed as a stream that is longer by one of ``slices`` offset ranges each time.
+
+    A query that runs on each in turn reads the feed in offset order, a range as a micro-batch, whatever
+    files it comes in. Ranges that an earlier run with the same ``out`` has landed stay as they are.
+    One range is the feed itself, with any files that arrive later.
+    """
+    if slices == 1:
+        yield _drink_stream(spark, folder)
+        return
+    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
+    for i in range(slices):
+        landed = f"{out}/landed/range={i}"
+        if not feed_log.is_written(spark, landed):
+            sliced.where(F.col("_slice") == i).drop("_slice").write.mode("overwrite").parquet(landed)
+        yield feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA).select(*feeds.DRINK_FEED_SCHEMA.names)
 
 
 def _nutrition_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,27 +64,27 @@ def _run(*qs) -> None:
         q.awaitTermination()
 
 
-def drink_feed_stage(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def drink_feed_stage(spark: SparkSession, folder: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stage the drink feed into a decoded table partitioned by event hour,
     quarantining records whose value is not a JSON object."""
     out = out_dir or job_dir(spark, "drink-stage")
-    _run(Q.staging_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/staged", f"{out}/quarantine"))
+    _run(Q.staging_query(_drink_stream(spark, folder, batch_bytes), f"{out}/checkpoint", f"{out}/staged", f"{out}/quarantine"))
     return _read_or_empty(spark, f"{out}/staged/batch_id=*",
                           "hour timestamp, partition int, offset bigint, ts timestamp, key string, producer string, "
                           "product_name string, size string, milk int, whip int, serv_size_m_l int, calories int")
 
 
-def high_calorie_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def high_calorie_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The high-calorie count kept up to date over the streamed feed; the final value."""
     out = out_dir or job_dir(spark, "high-calorie-count")
-    _run(Q.high_calorie_count_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/updates"))
+    _run(Q.high_calorie_count_query(_drink_stream(spark, folder, batch_bytes), f"{out}/checkpoint", f"{out}/updates"))
     return _final(spark, f"{out}/updates", "key, count bigint")
 
 
-def no_milk_sum_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def no_milk_sum_stream(spark: SparkSession, folder: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The no-milk calorie sum kept up to date over the streamed feed; the final value."""
     out = out_dir or job_dir(spark, "no-milk-sum")
-    _run(Q.no_milk_sum_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/updates"))
+    _run(Q.no_milk_sum_query(_drink_stream(spark, folder, batch_bytes), f"{out}/checkpoint", f"{out}/updates"))
     return _final(spark, f"{out}/updates", "key, total_calories bigint")
 
 
@@ -78,10 +99,10 @@ def _final(spark: SparkSession, path: str, cols: str) -> DataFrame:
     return latest.select(*names)
 
 
-def milk_routing_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def milk_routing_stream(spark: SparkSession, folder: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """High-calorie records appended to the three milk feeds as the feed streams in."""
     out = out_dir or job_dir(spark, "milk-routing-stream")
-    _run(Q.milk_routing_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/feeds"))
+    _run(Q.milk_routing_query(_drink_stream(spark, folder, batch_bytes), f"{out}/checkpoint", f"{out}/feeds"))
     return _read_or_empty(spark, f"{out}/feeds", "topic string, key string, value string, source_partition int, "
                           "source_offset bigint, ts timestamp")
 
@@ -119,17 +140,21 @@ def nutrition_join_stream(spark: SparkSession, folder: str, out_dir: str | None
                           "key string, ts timestamp, high_calorie_value int, low_calorie_value int")
 
 
-def tumbling_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """30-second message counts over the streamed feed, zero grace; closed windows."""
+def tumbling_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 1) -> DataFrame:
+    """30-second message counts over the streamed feed, zero grace; closed windows.
+
+    The feed is read in ``slices`` offset ranges, each a micro-batch; records behind the time of earlier ones are late."""
     out = out_dir or job_dir(spark, "tumbling-stream")
-    _run(Q.tumbling_count_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/windows"))
+    for stream in _growing_drink_feed(spark, folder, out, slices):
+        _run(Q.tumbling_count_query(stream, f"{out}/checkpoint", f"{out}/windows"))
     return _read_or_empty(spark, f"{out}/windows", "window_start bigint, window_end bigint, message_count bigint")
 
 
-def hopping_avg_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Hopping calorie averages over the streamed feed with a 5-second grace; closed windows."""
+def hopping_avg_stream(spark: SparkSession, folder: str, out_dir: str | None = None, slices: int = 1) -> DataFrame:
+    """Hopping calorie averages over the feed, streamed in ``slices`` offset ranges, with a 5-second grace; closed windows."""
     out = out_dir or job_dir(spark, "hopping-stream")
-    _run(Q.hopping_avg_query(_drink_stream(spark, folder), f"{out}/checkpoint", f"{out}/windows"))
+    for stream in _growing_drink_feed(spark, folder, out, slices):
+        _run(Q.hopping_avg_query(stream, f"{out}/checkpoint", f"{out}/windows"))
     return _read_or_empty(spark, f"{out}/windows",
                           "window_start bigint, window_end bigint, total_calories double, message_count int, "
                           "avg_calories_per_drink double")
@@ -154,10 +179,7 @@ def session_merge_late(spark: SparkSession, folder: str, out_dir: str | None = N
     The feed lands one offset range at a time, and each landing is one
     micro-batch, whatever the number of files it comes in."""
     out = out_dir or job_dir(spark, "session-merge-late")
-    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
-    for i in range(slices):
-        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
-        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+    for stream in _growing_drink_feed(spark, folder, out, slices):
         _run(Q.session_stats_query(stream, f"{out}/checkpoint", f"{out}/sessions"))
     return _read_or_empty(spark, f"{out}/sessions", _SESSION_COLS)
 
@@ -169,10 +191,7 @@ def live_window_feeds(spark: SparkSession, folder: str, out_dir: str | None = No
     The feed lands one offset range at a time. The query stops after each and
     starts again on its checkpoint, as an application does that is restarted."""
     out = out_dir or job_dir(spark, "live-windows")
-    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
-    for i in range(slices):
-        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
-        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+    for stream in _growing_drink_feed(spark, folder, out, slices):
         _run(live_windows_query(stream, f"{out}/checkpoint", f"{out}/feeds", f"{out}/windows", producer_id))
     feed_log.ensure_log(spark, f"{out}/feeds")
     return current_results(feed_log.read_log(spark, f"{out}/feeds"))
@@ -184,10 +203,7 @@ def late_record_feed(spark: SparkSession, folder: str, out_dir: str | None = Non
     The feed is read in offset order, one range after the other, each as a
     micro-batch of its own; the result doesn't depend on the ranges."""
     out = out_dir or job_dir(spark, "late-records")
-    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
-    for i in range(slices):
-        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
-        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+    for stream in _growing_drink_feed(spark, folder, out, slices):
         _run(late_records_query(stream, f"{out}/checkpoint", out))
     return _read_or_empty(spark, f"{out}/late/batch_id=*", LATE)
 
@@ -202,11 +218,8 @@ def running_totals_lookup(spark: SparkSession, folder: str, out_dir: str | None
     The queries stop and restart between the ``slices`` of the feed. Each has its
     state in a folder named after its store; looking it up changes nothing there."""
     out = out_dir or job_dir(spark, "totals-lookup")
-    sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
     publishers = {"high_calorie_count": Q.publish_high_calorie_count, "no_milk_calories_sum": Q.publish_no_milk_sum}
-    for i in range(slices):
-        sliced.where(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(f"{out}/landed")
-        stream = feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA)
+    for stream in _growing_drink_feed(spark, folder, out, slices):
         _run(*[publish(stream, f"{out}/{TOTAL_STORES[topic]}", f"{out}/feeds/{topic}") for topic, publish in publishers.items()])
     return reduce(DataFrame.unionByName, [stored_total(spark, f"{out}/{store}", store, f"{out}/feeds/{topic}") for topic, store in TOTAL_STORES.items()])
 
@@ -249,7 +262,7 @@ def result_feed_current(spark: SparkSession, folder: str, out_dir: str | None =
     """The current totals and window results: a table to which the updates and
     deletions of the result feeds are applied as they stream in."""
     out = out_dir or job_dir(spark, "current-results")
-    src = feeds.read_table_stream(spark, folder, feeds.RESULT_FEED, feeds.RESULT_FEED_SCHEMA)
+    src = feeds.read_table_stream(spark, folder, feeds.RESULT_FEED, feeds.RESULT_FEED_SCHEMA, BATCH_BYTES)
     _run(keyed_table_query(src.where(F.col("topic").isin(REPLACING_TOPICS)), f"{out}/checkpoint", f"{out}/table"))
     return current_records(spark, f"{out}/table")
 

@@ -65,16 +65,17 @@ def read_result_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      batch_bytes: int | None = None) -> DataFrame:
     """Read table ``<folder>/<name>.parquet`` as a stream: existing files first, new files as they land.
 
     A table stored as one file is picked out of its folder with a file-name
-    filter; a table stored as a folder of files is streamed directly.
+    filter; a table stored as a folder of files is streamed directly. With
+    ``batch_bytes``, a micro-batch takes files up to that size, and one at least.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(batch_bytes))
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if store.getFileStatus(hadoop_path).isFile():
