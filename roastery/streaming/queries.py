@@ -24,6 +24,8 @@ from roastery.operators.windows import round_half_up_2
 from roastery.sources.feed_log import append_batch
 from roastery.sources.sinks import idempotent_batch_writer
 
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 # Turns window rows into the records to write, for queries that publish to a feed.
 Encode = Callable[[DataFrame], DataFrame] | None
 
@@ -152,8 +154,6 @@ def session_stats_query(stream: DataFrame, checkpoint: str, path: str, gap: str
                         delay: str = "0 seconds", trigger: dict | None = None, encode: Encode = None) -> StreamingQuery:
     """Per milk type sessions; late records may bridge and merge open sessions,
     records behind the watermark are dropped, and closed sessions are emitted once."""
-    # Sessions are merged before the shuffle, so no task gets all records of a milk type.
-    stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     d = decode_drinks(stream.withWatermark("ts", delay), ["ts"]).where(F.col("milk").isNotNull() & F.col("calories").isNotNull())
     d = d.select(milk_type(F.col("milk")).alias("milk_type"), "ts", "calories")
     agg = (d.groupBy("milk_type", F.session_window("ts", gap).alias("s"))
@@ -163,7 +163,15 @@ def session_stats_query(stream: DataFrame, checkpoint: str, path: str, gap: str
                      epoch_ms(F.col("last_ts")).alias("session_end"),
                      (epoch_ms(F.col("last_ts")) - epoch_ms(F.col("first_ts"))).alias("session_duration_ms"),
                      "message_count", "min_calories", "max_calories")
-    return _start(encode(out) if encode else out, checkpoint, path, trigger=trigger)
+    # Sessions are merged before the shuffle, so no task gets all records of a milk type. A query keeps the
+    # settings it was started with, so the session's own is put back.
+    conf = stream.sparkSession.conf
+    before = conf.get(MERGE_SESSIONS_EARLY)
+    conf.set(MERGE_SESSIONS_EARLY, "true")
+    try:
+        return _start(encode(out) if encode else out, checkpoint, path, trigger=trigger)
+    finally:
+        conf.set(MERGE_SESSIONS_EARLY, before)
 
 
 def nutrition_join_query(high_stream: DataFrame, low_stream: DataFrame, checkpoint: str, path: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from roastery.operators import windows
 from roastery.plans import batch, stream_jobs
 from roastery.sources import feeds
+from roastery.streaming.queries import MERGE_SESSIONS_EARLY, session_stats_query
 
 
 def batches(out):
@@ -37,3 +38,18 @@ def test_windows_over_offset_ranges(spark, data_dir, scratch):
     assert batches(f"{scratch}/5") >= 5
     again = stream_jobs.tumbling_count_stream(spark, scratch, f"{scratch}/5", 5).collect()
     assert sorted(map(tuple, again)) == sorted(got)
+
+
+def test_a_session_query_leaves_the_settings_alone(spark, data_dir, scratch):
+    before = spark.conf.get(MERGE_SESSIONS_EARLY)
+    spark.conf.set(MERGE_SESSIONS_EARLY, "false")
+    try:
+        stream = feeds.read_table_stream(spark, f"{data_dir}/sf0.001", feeds.DRINK_FEED, feeds.DRINK_FEED_SCHEMA)
+        query = session_stats_query(stream, f"{scratch}/checkpoint", f"{scratch}/sessions")
+        assert spark.conf.get(MERGE_SESSIONS_EARLY) == "false"
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False)
+        # One merge before the shuffle, one after it.
+        assert plan.count("MergingSessions") == 2, plan
+    finally:
+        spark.conf.set(MERGE_SESSIONS_EARLY, before)
