@@ -53,3 +53,14 @@ def test_a_session_query_leaves_the_settings_alone(spark, data_dir, scratch):
         assert plan.count("MergingSessions") == 2, plan
     finally:
         spark.conf.set(MERGE_SESSIONS_EARLY, before)
+
+
+def test_cutting_a_large_feed_shuffles_no_records(spark, data_dir):
+    """Without automatic broadcasts, as with a feed too large for them."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = feeds.cut_slices(feeds.read_drink_feed(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
