@@ -28,7 +28,8 @@ def judged_records(rows: DataFrame, clocks: DataFrame) -> DataFrame:
 
     ``clocks`` has the largest time of each partition before these rows.
     """
-    timed = with_stream_time(rows).join(clocks, "partition", "left").withColumn("stream_ms", F.greatest("stream_ms", "latest")).drop("latest")
+    # One row per partition: sent to all tasks, so that records with their payload are not shuffled a second time.
+    timed = with_stream_time(rows).join(F.broadcast(clocks), "partition", "left").withColumn("stream_ms", F.greatest("stream_ms", "latest")).drop("latest")
     missed = lambda end, grace: F.coalesce((end <= F.col("stream_ms") - grace).cast("int"), F.lit(0))
     pane = floor_to(F.col("ms"), HOP_ADVANCE_MS)
     hops = [missed(pane - back + HOP_SIZE_MS, HOPPING_GRACE_MS) for back in range(0, HOP_SIZE_MS, HOP_ADVANCE_MS)]

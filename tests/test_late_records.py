@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roastery.operators import lateness, totals
 from roastery.plans import stream_jobs
 from roastery.sources import feeds
-from roastery.streaming.late_records import hopping_windows, tumbling_windows
+from roastery.streaming.late_records import hopping_windows, judged_records, tumbling_windows
 
 
 def same(a, b):
@@ -37,6 +37,20 @@ def test_late_feed_and_windows(spark, data_dir, scratch, tables, slices):
     assert same(hopping_windows(spark, scratch).select("window_start", "window_end", "total_calories", "message_count", "avg_calories_per_drink"), lateness.hopping_grace(feed))
 
 
+def test_payloads_are_shuffled_once(spark, data_dir):
+    """Without automatic broadcasts, as where the size of the kept times isn't known."""
+    feed = feeds.read_drink_feed(spark, f"{data_dir}/sf0.001")
+    clocks = feed.groupBy("partition").agg(F.max(F.unix_millis("ts")).alias("latest"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = judged_records(feed, clocks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The records meet their blocks' totals where they are, and the kept times come to them.
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1, plan
+
+
 def test_totals_are_looked_up_in_state(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     feed = feeds.read_drink_feed(spark, folder)
