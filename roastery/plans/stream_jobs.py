@@ -37,22 +37,23 @@ def _drink_stream(spark: SparkSession, folder: str, batch_bytes: int | None = No
     return feeds.read_table_stream(spark, folder, feeds.DRINK_FEED, feeds.DRINK_FEED_SCHEMA, batch_bytes)
 
 
-def _growing_drink_feed(spark: SparkSession, folder: str, out: str, slices: int) -> Iterator[DataFrame]:
+def _growing_drink_feed(spark: SparkSession, folder: str, out: str, slices: int,
+                        columns: tuple[str, ...] = tuple(feeds.DRINK_FEED_SCHEMA.names)) -> Iterator[DataFrame]:
     """The drink feed as a stream that is longer by one of ``slices`` offset ranges each time.
 
     A query that runs on each in turn reads the feed in offset order, a range as a micro-batch, whatever
     files it comes in. Ranges that an earlier run with the same ``out`` has landed stay as they are.
-    One range is the feed itself, with any files that arrive later.
+    One range is the feed itself, with any files that arrive later. Ranges hold only ``columns``.
     """
     if slices == 1:
-        yield _drink_stream(spark, folder)
+        yield _drink_stream(spark, folder).select(*columns)
         return
     sliced = feeds.cut_slices(feeds.read_drink_feed(spark, folder), slices)
     for i in range(slices):
         landed = f"{out}/landed/range={i}"
         if not feed_log.is_written(spark, landed):
-            sliced.where(F.col("_slice") == i).drop("_slice").write.mode("overwrite").parquet(landed)
-        yield feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA).select(*feeds.DRINK_FEED_SCHEMA.names)
+            sliced.where(F.col("_slice") == i).select(*columns).write.mode("overwrite").parquet(landed)
+        yield feeds.read_feed_stream(spark, f"{out}/landed", feeds.DRINK_FEED_SCHEMA).select(*columns)
 
 
 def _nutrition_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +192,7 @@ def live_window_feeds(spark: SparkSession, folder: str, out_dir: str | None = No
     The feed lands one offset range at a time. The query stops after each and
     starts again on its checkpoint, as an application does that is restarted."""
     out = out_dir or job_dir(spark, "live-windows")
-    for stream in _growing_drink_feed(spark, folder, out, slices):
+    for stream in _growing_drink_feed(spark, folder, out, slices, ("ts", "value")):
         _run(live_windows_query(stream, f"{out}/checkpoint", f"{out}/feeds", f"{out}/windows", producer_id))
     feed_log.ensure_log(spark, f"{out}/feeds")
     return current_results(feed_log.read_log(spark, f"{out}/feeds"))

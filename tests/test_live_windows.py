@@ -46,6 +46,8 @@ def test_equals_plain_version(spark, data_dir, scratch, tables):
         .select("_slice", epoch_ms("ts").alias("ms"), milk_type(F.col("milk")).alias("milk"), "calories").collect()
     want = plain([[tuple(r)[1:] for r in rows if r["_slice"] == i] for i in range(4)])
     assert {r["key"]: json.loads(r["value"])["message_count"] for r in got} == want
+    # Only what windows are made of is written again.
+    assert set(spark.read.parquet(f"{scratch}/landed").columns) == {"ts", "value", "range"}
     published = feed_log.read_log(spark, f"{scratch}/feeds")
     # Windows appear while they grow, and offsets have no gaps.
     assert published.count() > len(got)
