@@ -1,6 +1,8 @@
 """Accuracy on documents whose labels the models have not seen, and the pipeline on odd rows."""
 
 import corpus_pipeline
+import numpy as np
+from pyspark.sql import functions as F
 from roastery.llm.language_id import fit_language_model, identify_languages, predicted_languages
 from roastery.llm.staging import staged
 from roastery.llm.toxicity import fit_toxicity_model, score_toxicity, toxicity_scores
@@ -20,6 +22,18 @@ def test_toxicity(spark, data_dir):
     assert right[held["toxic"] == 1].mean() > 0.85 and right[held["toxic"] == 0].mean() > 0.98
 
 
+def test_every_labelled_text_trains_the_toxicity_model(spark):
+    # Made-up texts of five words; one in ten is labelled toxic.
+    toxic = (F.col("id") % 10 == 0).cast("int")
+    text = F.concat(F.when(toxic == 1, "you vile ").otherwise("you kind "), F.concat_ws(" ", F.lit("old"), F.concat(F.lit("w"), F.col("id") % 97), F.lit("friend")))
+    docs = spark.range(8_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), toxic.alias("toxic"))
+    model = fit_toxicity_model(docs, docs.select("doc_id", "toxic"), shard_bytes=60_000)
+    # A word that no text holds counts once among all words and buckets.
+    buckets = model.language_words.shape[1]
+    assert abs(np.exp(-float(model.language_words.min())) - buckets - 5 * 8_000) < 5
+    assert score_toxicity(docs, model).where("predicted != toxic").count() == 0
+
+
 def test_odd_rows(spark, odd_docs):
     found = identify_languages(odd_docs, fit_language_model(odd_docs)).collect()
     assert {r["lang_pred"] for r in found if r["doc_id"] in (3, 4, 5, 8)} == {"und"}
